@@ -2,7 +2,9 @@
 
 import math
 import os
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,27 @@ from tillhouse.feeds import Feed
 from tillhouse.sources.inputs import SCHEMAS
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and give its physical plan as adaptive execution left it."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
@@ -24,10 +47,13 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def table(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
+def arrow_table(schema: StructType | str, rows) -> pa.Table:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
+def table(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def raw_table(spark: SparkSession, feed: Feed, rows) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, splittable_join
-from tillhouse.operators.rows import top_per_key
+from tillhouse.operators.rows import spread, top_per_key
 from tillhouse.session import materialize
 
 
@@ -35,12 +35,11 @@ def _count_pairs(contents: DataFrame, block_size: int) -> DataFrame:
         "basket", block_count.alias("blocks"), F.pmod(F.xxhash64("item"), block_count).alias("block")
     ).agg(F.collect_list("item").alias("items"))
     meeting = ["basket", "lower_block", "upper_block"]
-    # A fixed number of partitions: these rows are small and would be coalesced, but they expand a lot.
-    partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    invited = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+        {"lower_block": F.least("block", "other"), "upper_block": F.greatest("block", "other")}
+    )
     meetings = (
-        blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"lower_block": F.least("block", "other"), "upper_block": F.greatest("block", "other")})
-        .repartition(partitions, *meeting)
+        spread(invited, *meeting)
         .groupBy(*meeting)
         .agg(F.min_by("items", "block").alias("lower"), F.max_by("items", "block").alias("upper"))
         .withColumn("two_blocks", F.col("lower_block") != F.col("upper_block"))

@@ -1,12 +1,21 @@
 """Checks on the landing folder, to be run before a load reads it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import csv_files
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.notices import announcements
 
 
+def check_folder(spark: SparkSession, root: str) -> DataFrame:
+    """``check_files`` for everything below a landing folder."""
+    folders = {name: path for name, path in csv_files.feed_folders(root).items() if Folder(spark, path).exists()}
+    if not folders:
+        raise FileNotFoundError(f"{root} holds none of the feeds' folders")
+    return check_files(csv_files.list_files(spark, root), csv_files.folder_lines(spark, folders))
+
+
 def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """A verdict on each ``file_path`` in ``files``, and for readable ones the data lines and ragged lines.
 

@@ -10,8 +10,9 @@ task's share began) and ``line``. It can be a batch or a stream.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,14 @@ def folder_lines(spark: SparkSession, folders: Mapping[str, str], streaming: boo
     return _without_blank_lines(union_all(lines_of(name, folder) for name, folder in folders.items()))
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` below ``root`` of every file in Spark's listing, which unlike a scan has the empty ones."""
+    prefix = unquote(urlparse(Folder(spark, root).uri).path).rstrip("/")
+    listing = spark.read.text(root, recursiveFileLookup=True).inputFiles()
+    paths = [unquote(urlparse(uri).path).removeprefix(f"{prefix}/") for uri in listing]
+    return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+
+
 def text_lines(files: DataFrame) -> DataFrame:
     """The lines of feed files that are held in a table of ``file_path``, ``arrived_at`` and ``content``."""
     path = F.col("file_path")

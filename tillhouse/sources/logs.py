@@ -39,12 +39,13 @@ class Log:
         writer = rows.write.format(self.format).options(**_OPTIONS.get(self.format, {}))
         Folder(self.spark, self.path).add_once(f"batch={batch}", writer.save)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches; none if nothing was appended yet."""
-        if not Folder(self.spark, self.path).exists():
+    def read(self, batch: str | None = None) -> DataFrame:
+        """The rows of all batches or of the named one; none if they were not appended yet."""
+        path = f"{self.path}/batch={batch}" if batch else self.path
+        if not Folder(self.spark, path).exists():
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.format(self.format).options(**_OPTIONS.get(self.format, {}))
-        return reader.schema(self.schema).load(self.path).drop("batch")
+        return reader.schema(self.schema).load(path).drop("batch")
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -7,9 +7,11 @@ of two competing writers can do it. Nothing is ever deleted, so a reader's table
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -59,6 +61,22 @@ class Snapshot:
         """This snapshot and those before it, newest first."""
         return (Snapshot.at(self.spark, self.root, version) for version in range(self.version, 0, -1))
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The written folders that none of the last ``keep_versions`` snapshots needs, for an operator to remove.
+
+        They hold older versions, or the work of attempts that failed. Writes for the next version are left out.
+        """
+        kept = islice(self.and_earlier(), max(keep_versions, 1))
+        used = {
+            f"{table}/{folder.partition('/')[0]}"
+            for snapshot in kept
+            for table, folders in snapshot.folders.items()
+            for folder in folders
+        }
+        written = Folder(self.spark, self.root).names("*/write=v*")
+        past = [name for name in written if int(re.search(r"/write=v(\d+)", name)[1]) <= self.version]
+        return [f"{self.root}/{name}" for name in past if name not in used]
+
     def has(self, table: str) -> bool:
         return table in self.schemas
 
