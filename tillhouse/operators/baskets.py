@@ -41,8 +41,13 @@ def _count_pairs(contents: DataFrame, block_size: int) -> DataFrame:
     meetings = (
         spread(invited, *meeting)
         .groupBy(*meeting)
-        .agg(F.min_by("items", "block").alias("lower"), F.max_by("items", "block").alias("upper"))
-        .withColumn("two_blocks", F.col("lower_block") != F.col("upper_block"))
+        .agg(
+            F.min_by("items", "block").alias("lower"),
+            F.max_by("items", "block").alias("upper"),
+            (F.count("*") == 2).alias("two_blocks"),
+        )
+        # A block that no item hashed to doesn't come to its meetings.
+        .filter(F.col("two_blocks") | (F.col("lower_block") == F.col("upper_block")))
     )
     return (
         meetings.select("two_blocks", "upper", F.explode("lower").alias("one"))
