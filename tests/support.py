@@ -2,7 +2,7 @@
 
 import math
 import os
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
 from pathlib import Path
@@ -17,19 +17,6 @@ from tillhouse.feeds import Feed
 from tillhouse.sources.inputs import SCHEMAS
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def final_plan(result: DataFrame) -> str:
     """Run a query and give its physical plan as adaptive execution left it."""
     result.collect()

@@ -1,9 +1,10 @@
 """Reading delivered CSV files. The damaged files are made up for the tests."""
 
 from tests.shop import HEADERS, write_file
-from tests.support import at, rows_of, settings
+from tests.support import at, rows_of
 from tillhouse.feeds import FEEDS, PAYMENTS, PRODUCTS
 from tillhouse.quality.deliveries import check_folder
+from tillhouse.session import settings
 from tillhouse.sources.csv_files import feed_folders, folder_lines, read_deliveries
 from tillhouse.sources.inputs import read_raw
 

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, settings, table
+from tests.support import at, table
 from tillhouse.functions.csv_text import field_value, split_fields
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import money_sum, round_money
 from tillhouse.functions.parsing import parse_date, parse_integer, parse_number
+from tillhouse.session import settings
 
 INTEGERS = {"7": 7, " +7 ": 7, "007": 7, "-0": 0, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
 NO_INTEGERS = ["2147483648", "2.0", "1e2", "1,000", "7\t", "7\n", "٧", "+", " ", "1 2"]

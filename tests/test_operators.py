@@ -8,13 +8,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_any_order, rows_of, settings, table
+from tests.support import in_any_order, rows_of, table
 from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import as_of, find_hot_keys, one_to_many, rows_with_keys
 from tillhouse.operators.windows import with_preceding, with_running_totals
 from tillhouse.quality.profiling import frequent_keys
 from tillhouse.reports.stock import transfer_plan
+from tillhouse.session import settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import final_plan
 from tillhouse.operators import queries as operators
 from tillhouse.operators.joins import lookup, one_to_many
 from tillhouse.operators.rows import first_per_key
@@ -13,6 +13,7 @@ from tillhouse.plans.queries import fact_orders
 from tillhouse.quality import queries as quality
 from tillhouse.reports import kpis
 from tillhouse.reports import queries as reports
+from tillhouse.session import settings
 
 # No table counts as small, and a few kilobytes count as a skewed partition.
 AS_IF_LARGE = {

@@ -14,7 +14,7 @@ from tillhouse.plans.load import run_load
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.deliveries import check_folder
 from tillhouse.run import JOB_NAME, Run
-from tillhouse.session import build_session
+from tillhouse.session import build_session, settings
 from tillhouse.sources.csv_files import feed_folders, folder_lines
 from tillhouse.sources.tables import Snapshot, publish_table
 from tillhouse.streaming import arrivals
@@ -33,7 +33,8 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest new CSV files, each once, and load the warehouse after every batch of them."""
     lines = folder_lines(spark, feed_folders(args.landing), streaming=True)
     job = arrivals.ingest if args.ingest_only else arrivals.load_on_arrival
-    job(lines, Warehouse(spark, args.warehouse), every=args.every).awaitTermination()
+    with settings(spark, arrivals.small_file_settings(spark)):
+        job(lines, Warehouse(spark, args.warehouse), every=args.every).awaitTermination()
 
 
 def update_fact(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,8 +1,7 @@
-"""Splitting CSV lines whose columns are known only from their own file's header.
+"""Splitting a CSV line into however many fields it has, to read a header or to find ragged lines.
 
-``from_csv`` needs one schema for all rows and can't tell how many fields a line had, so neither reordered
-columns nor ragged lines could be seen with it. The dialect is Spark's default: commas, optional double
-quotes, and a backslash before a quote or a backslash inside them.
+``from_csv`` does neither, because it has to be told the number of fields. The dialect is the same: commas,
+optional double quotes, and a backslash before a quote or a backslash inside them.
 """
 
 from pyspark.sql import Column

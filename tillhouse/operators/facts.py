@@ -92,7 +92,13 @@ def with_payment_summary(orders: DataFrame, payments: DataFrame, **measures: Col
     summary = payments.groupBy("order_id").agg(
         F.count("*").alias("payment_count"), *[measure.alias(name) for name, measure in measures.items()]
     )
-    return orders.join(summary, "order_id", "left").fillna({"payment_count": 0})
+    return orders.join(summary.hint("merge"), "order_id", "left").fillna({"payment_count": 0})
+
+
+def with_fact_rows(orders: DataFrame, payments: DataFrame, **measures: Column) -> DataFrame:
+    """Instead of repeating each order, tell in ``fact_rows`` how many rows the order fact has for it."""
+    summarised = with_payment_summary(orders, payments, **measures)
+    return summarised.withColumn("fact_rows", F.greatest("payment_count", F.lit(1)))
 
 
 def one_payment_per_order(orders: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:

@@ -66,15 +66,16 @@ def one_to_many(
 
     Adaptive execution can't split the right side of a left join, so the children of ``hot_keys`` are
     salted. A parent is copied only to salts that hold a child, so no copy comes out as a childless row.
+    Children are at least as many as parents, so they are never broadcast, however well their files compress.
     """
     if not hot_keys:
-        return parents.join(children, on, "left")
+        return parents.join(children.hint("merge"), on, "left")
     is_hot = F.col(on).isin(*hot_keys)
     salted = children.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(child_id), _SALTS)).otherwise(0))
     # At most one row per hot key and salt, whatever the size of the tables.
     salts_in_use = F.broadcast(salted.filter(is_hot).select(on, "_salt").distinct())
     copies = parents.join(salts_in_use, on, "left").fillna({"_salt": 0})
-    return copies.join(salted, [on, "_salt"], "left").drop("_salt")
+    return copies.join(salted.hint("merge"), [on, "_salt"], "left").drop("_salt")
 
 
 def as_of(days: DataFrame, versions: DataFrame, key: str, day: str, since: str) -> DataFrame:

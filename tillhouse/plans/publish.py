@@ -1,7 +1,5 @@
 """Serving a warehouse: its tables as SQL views, its reports for dashboards, its alerts for the people on call."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,8 @@ from tillhouse.operators.rows import union_all
 from tillhouse.plans.warehouse import CURATED_TABLES, DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_ORDERS, Warehouse
 from tillhouse.quality.monitoring import run_alerts
 from tillhouse.reports import kpis
-from tillhouse.session import concurrently
+from tillhouse.session import concurrent_map, materialize
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Draft, Snapshot, publish_table
 
 
@@ -30,10 +29,16 @@ def register_views(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 def publish_reports(snapshot: Snapshot, report_folder: str) -> Snapshot:
     """Write every business report of one load to a folder of its own, and replace them all at once."""
-    views = register_views(snapshot)
-    reports = kpis.all_reports(views[FACT_ORDERS], views[FACT_INVENTORY], views["products"], views["customers"])
-    draft = Draft.begin(snapshot.spark, report_folder)
-    concurrently(snapshot.spark, [partial(draft.replace, name, rows) for name, rows in reports.items()])
+    spark, views = snapshot.spark, register_views(snapshot)
+    draft = Draft.begin(spark, report_folder)
+    with Folder.temporary(spark, "roll-ups") as staging:
+
+        def store(name: str) -> DataFrame:
+            return materialize(kpis.roll_up(views[FACT_ORDERS], *kpis.ROLL_UPS[name]), f"{staging.path}/{name}")
+
+        roll_ups = concurrent_map(spark, store, kpis.ROLL_UPS)
+        reports = kpis.all_reports(roll_ups, views[FACT_INVENTORY], views["products"], views["customers"])
+        concurrent_map(spark, lambda name: draft.replace(name, reports[name]), reports)
     return draft.publish(warehouse_version=snapshot.version)
 
 

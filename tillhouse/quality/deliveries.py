@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.csv_text import split_fields
 from tillhouse.sources import csv_files
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.notices import announcements
@@ -23,11 +24,11 @@ def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     fields than its header.
     """
     headers = csv_files.file_headers(lines)
+    is_ragged = F.size(split_fields(F.col("line"))) != F.col("width")
     counts = (
-        csv_files.Deliveries(lines, headers)
-        .fields(width=F.size("names"))
+        csv_files.data_lines(lines, headers, {"width": F.size("names")})
         .groupBy("file_path")
-        .agg(F.count("*").alias("data_lines"), F.count_if(F.size("fields") != F.col("width")).alias("ragged_lines"))
+        .agg(F.count("*").alias("data_lines"), F.count_if(is_ragged).alias("ragged_lines"))
     )
     path = F.col("file_path")
     verdict = (

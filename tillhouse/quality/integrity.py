@@ -97,8 +97,8 @@ def history_problems(history: DataFrame, key: str) -> DataFrame:
 
 def revenue_reconciliation(orders: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
     """Per month, how much of the fact's revenue repeats an order, and how much was successfully paid."""
-    settled = facts.with_payment_summary(orders, payments, is_paid=F.bool_or(F.col("payment_status") == PAID))
-    amount, fact_rows = F.col("total_amount"), F.greatest("payment_count", F.lit(1))
+    settled = facts.with_fact_rows(orders, payments, is_paid=F.bool_or(F.col("payment_status") == PAID))
+    amount, fact_rows = F.col("total_amount"), F.col("fact_rows")
     revenues = {
         "reported_revenue": amount * fact_rows,
         "order_revenue": amount,

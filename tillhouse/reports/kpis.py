@@ -4,14 +4,32 @@ They take the order fact as it is: an order counts once per payment, whatever it
 unpaid. A fact is published together with its dimensions and carries their names, categories and addresses,
 so only brand and gender need a join, and that follows an aggregate. Ties are broken by the group's name,
 and nulls sort last.
+
+In place of the fact, each report also takes a *roll-up* of it that has the columns it groups by. There a row
+stands for ``fact_rows`` rows of the fact, and ``total_amount`` is their sum.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, round_money
 from tillhouse.operators.facts import PERIOD
 
+# Three roll-ups answer all seventeen reports on orders, so publishing them takes three scans of the fact.
+ROLL_UPS = {
+    "by_month": (*PERIOD, "payment_mode", "payment_status"),
+    "by_customer": ("customer_id", "customer_name", "city", "state"),
+    "by_product": ("product_id", "product_name", "category"),
+}
+
+
+def roll_up(fact: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add up the rows that agree in ``keys``. Those without an amount stay apart, so means remain right."""
+    groups = fact.groupBy(*keys, F.isnull("total_amount").alias("_unpriced"))
+    return groups.agg(_amount(), _orders(fact, "fact_rows")).drop("_unpriced")
+
 
 def total_revenue(fact: DataFrame) -> DataFrame:
     """The revenue of all orders."""
@@ -20,13 +38,13 @@ def total_revenue(fact: DataFrame) -> DataFrame:
 
 def total_orders(fact: DataFrame) -> DataFrame:
     """The number of rows in the fact."""
-    return fact.agg(_orders())
+    return fact.agg(_orders(fact))
 
 
 def average_order_value(fact: DataFrame) -> DataFrame:
     """The mean amount of the rows that have one."""
-    mean = F.try_divide(money_sum("total_amount"), F.count("total_amount"))
-    return fact.agg(round_money(mean).alias("average_order_value"))
+    mean = F.try_divide(money_sum("total_amount"), _orders(fact))
+    return fact.filter(F.isnotnull("total_amount")).agg(round_money(mean).alias("average_order_value"))
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
@@ -41,7 +59,7 @@ def highest_revenue_month(fact: DataFrame) -> DataFrame:
 
 def orders_by_year(fact: DataFrame) -> DataFrame:
     """Orders year by year, with undated orders last."""
-    return fact.groupBy("year").agg(_orders()).orderBy(F.asc_nulls_last("year"))
+    return fact.groupBy("year").agg(_orders(fact)).orderBy(F.asc_nulls_last("year"))
 
 
 def top_customers(fact: DataFrame, count: int = 10) -> DataFrame:
@@ -57,8 +75,8 @@ def revenue_by_city(fact: DataFrame) -> DataFrame:
 
 def city_revenue_share(fact: DataFrame) -> DataFrame:
     """Each city's percentage of all revenue. The total is added up from the cities, not from the fact."""
-    cities = fact.groupBy("city").agg(money_sum("total_amount").alias("amount"))
-    share = F.try_divide(100 * F.col("amount"), cities.agg(money_sum("amount")).scalar())
+    cities = fact.groupBy("city").agg(_amount())
+    share = F.try_divide(100 * F.col("total_amount"), cities.agg(_amount()).scalar())
     shares = cities.select("city", round_money(share).alias("revenue_percentage"))
     return _highest_first(shares, "revenue_percentage", "city")
 
@@ -71,7 +89,7 @@ def revenue_by_state(fact: DataFrame) -> DataFrame:
 
 def customer_demographics(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Known buyers and their revenue by gender."""
-    buyers = fact.groupBy("customer_id").agg(money_sum("total_amount").alias("total_amount"))
+    buyers = fact.groupBy("customer_id").agg(_amount())
     genders = buyers.join(customers.select("customer_id", "gender").distinct(), "customer_id").groupBy("gender")
     return _highest_first(genders.agg(F.count("*").alias("total_customers"), _revenue()), "revenue", "gender")
 
@@ -79,37 +97,37 @@ def customer_demographics(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def revenue_by_category(fact: DataFrame) -> DataFrame:
     """Revenue and orders of known products by their current category."""
     categories = fact.filter(F.isnotnull("category")).groupBy("category")
-    return _highest_first(categories.agg(_revenue(), _orders()), "revenue", "category")
+    return _highest_first(categories.agg(_revenue(), _orders(fact)), "revenue", "category")
 
 
 def revenue_by_brand(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and orders of known products by their current brand."""
-    sold = fact.groupBy("product_id").agg(money_sum("total_amount").alias("total_amount"), _orders())
+    sold = fact.groupBy("product_id").agg(_amount(), _orders(fact, "fact_rows"))
     brands = sold.join(products.select("product_id", "brand"), "product_id").groupBy("brand")
-    return _highest_first(brands.agg(_revenue(), F.sum("total_orders").alias("total_orders")), "revenue", "brand")
+    return _highest_first(brands.agg(_revenue(), _orders(sold)), "revenue", "brand")
 
 
 def top_products(fact: DataFrame, count: int = 10) -> DataFrame:
     """The product names with the highest revenue. Products that share a name count as one."""
     names = fact.filter(F.isnotnull("product_name")).groupBy("product_name")
-    return _highest_first(names.agg(_orders(), _revenue()), "revenue", "product_name").limit(count)
+    return _highest_first(names.agg(_orders(fact), _revenue()), "revenue", "product_name").limit(count)
 
 
 def revenue_by_product(fact: DataFrame) -> DataFrame:
     """Unrounded revenue by product name; unknown products fall under the null name."""
-    names = fact.groupBy("product_name").agg(money_sum("total_amount").alias("revenue"))
+    names = fact.groupBy("product_name").agg(_amount("revenue"))
     return _highest_first(names, "revenue", "product_name")
 
 
 def revenue_by_payment_method(fact: DataFrame) -> DataFrame:
     """Orders and revenue by payment mode; unpaid orders fall under the null method."""
     methods = fact.groupBy(F.col("payment_mode").alias("payment_method"))
-    return _highest_first(methods.agg(_orders(), _revenue()), "revenue", "payment_method")
+    return _highest_first(methods.agg(_orders(fact), _revenue()), "revenue", "payment_method")
 
 
 def orders_by_payment_status(fact: DataFrame) -> DataFrame:
     """Orders by payment status; unpaid orders fall under the null status."""
-    return fact.groupBy("payment_status").agg(_orders())
+    return fact.groupBy("payment_status").agg(_orders(fact))
 
 
 def low_stock(inventory_fact: DataFrame) -> DataFrame:
@@ -119,37 +137,43 @@ def low_stock(inventory_fact: DataFrame) -> DataFrame:
 
 
 def all_reports(
-    fact: DataFrame, inventory_fact: DataFrame, products: DataFrame, customers: DataFrame
+    roll_ups: Mapping[str, DataFrame], inventory_fact: DataFrame, products: DataFrame, customers: DataFrame
 ) -> dict[str, DataFrame]:
-    """Every report by name. ``customers`` are the current customer versions."""
+    """Every report by name, from the ``ROLL_UPS`` of the order fact. ``customers`` are the current versions."""
+    by_month, by_customer, by_product = (roll_ups[name] for name in ROLL_UPS)
     return {
-        "total_revenue": total_revenue(fact),
-        "total_orders": total_orders(fact),
-        "average_order_value": average_order_value(fact),
-        "monthly_revenue": monthly_revenue(fact),
-        "highest_revenue_month": highest_revenue_month(fact),
-        "orders_by_year": orders_by_year(fact),
-        "top_customers": top_customers(fact),
-        "revenue_by_city": revenue_by_city(fact),
-        "city_revenue_share": city_revenue_share(fact),
-        "revenue_by_state": revenue_by_state(fact),
-        "customer_demographics": customer_demographics(fact, customers),
-        "revenue_by_category": revenue_by_category(fact),
-        "revenue_by_brand": revenue_by_brand(fact, products),
-        "top_products": top_products(fact),
-        "revenue_by_product": revenue_by_product(fact),
-        "revenue_by_payment_method": revenue_by_payment_method(fact),
-        "orders_by_payment_status": orders_by_payment_status(fact),
+        "total_revenue": total_revenue(by_month),
+        "total_orders": total_orders(by_month),
+        "average_order_value": average_order_value(by_month),
+        "monthly_revenue": monthly_revenue(by_month),
+        "highest_revenue_month": highest_revenue_month(by_month),
+        "orders_by_year": orders_by_year(by_month),
+        "revenue_by_payment_method": revenue_by_payment_method(by_month),
+        "orders_by_payment_status": orders_by_payment_status(by_month),
+        "top_customers": top_customers(by_customer),
+        "revenue_by_city": revenue_by_city(by_customer),
+        "city_revenue_share": city_revenue_share(by_customer),
+        "revenue_by_state": revenue_by_state(by_customer),
+        "customer_demographics": customer_demographics(by_customer, customers),
+        "revenue_by_category": revenue_by_category(by_product),
+        "revenue_by_brand": revenue_by_brand(by_product, products),
+        "top_products": top_products(by_product),
+        "revenue_by_product": revenue_by_product(by_product),
         "low_stock": low_stock(inventory_fact),
     }
 
 
+def _amount(name: str = "total_amount") -> Column:
+    return money_sum("total_amount").alias(name)
+
+
 def _revenue(name: str = "revenue") -> Column:
     return round_money(money_sum("total_amount")).alias(name)
 
 
-def _orders() -> Column:
-    return F.count("*").alias("total_orders")
+def _orders(fact: DataFrame, name: str = "total_orders") -> Column:
+    is_roll_up = "fact_rows" in fact.columns
+    return (F.coalesce(F.sum("fact_rows"), F.lit(0)) if is_roll_up else F.count("*")).alias(name)
 
 
 def _highest_first(groups: DataFrame, measure: str, *keys: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The reports, computed straight from a folder of input tables without loading a warehouse.
 
-Each builds only those parts of the order fact that it reads.
+Each builds only those parts of the order fact that it reads, rolled up as early as it can be.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.operators import facts
@@ -21,17 +22,17 @@ LAST_STOCK_MONTH = date(2025, 12, 1)
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of all orders."""
-    return kpis.total_revenue(_priced(spark, data_dir))
+    return kpis.total_revenue(_by_product(spark, data_dir))
 
 
 def total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the order fact."""
-    return kpis.total_orders(read_order_payments(spark, data_dir))
+    return kpis.total_orders(_by_order(spark, data_dir))
 
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean amount of an order."""
-    return kpis.average_order_value(_priced(spark, data_dir))
+    return kpis.average_order_value(_by_product(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def highest_revenue_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per calendar year."""
-    return kpis.orders_by_year(facts.with_period(read_order_payments(spark, data_dir)))
+    return kpis.orders_by_year(facts.with_period(_by_order(spark, data_dir)))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +57,17 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the customer's current city."""
-    return kpis.revenue_by_city(_located(spark, data_dir))
+    return kpis.revenue_by_city(_by_customer(spark, data_dir))
 
 
 def city_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's percentage of all revenue."""
-    return kpis.city_revenue_share(_located(spark, data_dir))
+    return kpis.city_revenue_share(_by_customer(spark, data_dir))
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the customer's current state."""
-    return kpis.revenue_by_state(_located(spark, data_dir))
+    return kpis.revenue_by_state(_by_customer(spark, data_dir))
 
 
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,27 +77,28 @@ def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders by the product's current category."""
-    return kpis.revenue_by_category(_priced(spark, data_dir))
+    return kpis.revenue_by_category(_by_product(spark, data_dir))
 
 
 def revenue_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders by the product's current brand."""
-    return kpis.revenue_by_brand(_priced(spark, data_dir), read_clean(spark, data_dir, PRODUCTS))
+    return kpis.revenue_by_brand(_by_product(spark, data_dir), read_clean(spark, data_dir, PRODUCTS))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product names with the highest revenue."""
-    return kpis.top_products(_priced(spark, data_dir))
+    return kpis.top_products(_by_product(spark, data_dir))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every product name."""
-    return kpis.revenue_by_product(_priced(spark, data_dir))
+    return kpis.revenue_by_product(_by_product(spark, data_dir))
 
 
 def revenue_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by payment method."""
-    return kpis.revenue_by_payment_method(_priced(spark, data_dir))
+    fact = facts.with_product(read_order_payments(spark, data_dir), read_clean(spark, data_dir, PRODUCTS))
+    return kpis.revenue_by_payment_method(fact)
 
 
 def orders_by_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,12 +184,27 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.order_value_quantiles(read_sales(spark, data_dir))
 
 
+def _by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rolled up by order, without its lookups. ``quantity`` is added up over the order's rows."""
+    orders = facts.with_fact_rows(read_clean(spark, data_dir, ORDERS), read_clean(spark, data_dir, PAYMENTS))
+    return orders.withColumn("quantity", F.col("quantity") * F.col("fact_rows"))
+
+
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.with_product(read_order_payments(spark, data_dir), read_clean(spark, data_dir, PRODUCTS))
+    return facts.with_product(_by_order(spark, data_dir), read_clean(spark, data_dir, PRODUCTS))
+
+
+def _by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units are added up before they are priced, so a best seller is one row in the join."""
+    sums = [F.sum(name).alias(name) for name in ("quantity", "fact_rows")]
+    sold = _by_order(spark, data_dir).groupBy("product_id").agg(*sums)
+    return facts.with_product(sold, read_clean(spark, data_dir, PRODUCTS))
 
 
-def _located(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.with_customer(_priced(spark, data_dir), read_clean(spark, data_dir, CUSTOMERS))
+def _by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts are added up before they are located, so the guest account is one row in the join."""
+    spent = kpis.roll_up(_priced(spark, data_dir), "customer_id")
+    return facts.with_customer(spent, read_clean(spark, data_dir, CUSTOMERS))
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:

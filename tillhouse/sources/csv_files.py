@@ -2,13 +2,13 @@
 
 Spark's CSV source applies one header to all files by position, which misreads a file with reordered
 columns. Here files are read as *lines*, so that a large one is split over many tasks. One pass finds each
-file's header, and a second joins the lines to it and picks the fields by name.
+file's header. A second joins the lines to it, parses them with ``from_csv`` and picks the fields by name.
 
 A table of lines has the columns ``feed``, ``file_path``, ``arrived_at``, ``offset`` (where in the file the
 task's share began) and ``line``. It can be a batch or a stream.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
@@ -85,12 +85,13 @@ def file_headers(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One row per file that has a line: its ``header``, the column ``names`` in it, and a ``verdict``.
 
     The verdict is ``missing_columns`` if the file can't be read, ``drifted`` if its columns are not the
-    usual ones in their usual order, and otherwise ``ok``. ``header_lines`` counts the lines that equal the
-    header. Lines that don't even name the feed's key are no usable header, and collapse before the shuffle.
+    usual ones in their usual order, and otherwise ``ok``. ``positions`` maps the columns that the feed knows
+    to their place in the file, and ``header_lines`` counts the lines that equal the header. Lines that
+    don't even name the feed's key are no usable header, and collapse before the shuffle.
     """
 
-    def by_feed(value_of) -> Column:
-        return F.coalesce(*[F.when(F.col("feed") == feed.name, F.lit(value_of(feed))) for feed in feeds])
+    def by_feed(value_of: Callable[[Feed], str]) -> Column:
+        return F.coalesce(*[F.when(F.col("feed") == feed.name, value_of(feed)) for feed in feeds])
 
     possible_header = F.when(F.col("line").contains(by_feed(lambda feed: feed.key)), F.col("line"))
     headers = (
@@ -105,59 +106,66 @@ def file_headers(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         .select(*FILE_COLUMNS, "first.*")
         .withColumn("names", F.transform(split_fields(F.coalesce("header", F.lit(""))), field_value))
     )
-    missing = F.array_except(by_feed(lambda feed: feed.header_columns), "names")
-    is_usual = F.col("names") == by_feed(lambda feed: list(feed.columns))
-    verdict = F.when(F.size(missing) > 0, "missing_columns").when(is_usual, "ok").otherwise("drifted")
-    return headers.withColumn("verdict", verdict)
+    usual = F.split(by_feed(lambda feed: ",".join(feed.columns)), ",")
+    needed = F.split(by_feed(lambda feed: ",".join(feed.header_columns)), ",")
+    known = F.array_intersect("names", F.concat(usual, F.lit(list(DELIVERY_COLUMNS))))
+    positions = F.transform(known, lambda name: F.struct(name, F.array_position("names", name).cast("int")))
+    verdict = (
+        F.when(F.size(F.array_except(needed, "names")) > 0, "missing_columns")
+        .when(F.col("names") == usual, "ok")
+        .otherwise("drifted")
+    )
+    return headers.withColumns({"positions": F.map_from_entries(positions), "verdict": verdict})
+
+
+def data_lines(lines: DataFrame, headers: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    """One row per data ``line`` of a readable file, with further values that are computed from its header."""
+    readable = headers.filter(_is_readable()).withColumns(per_file)
+    joined = splittable_join(lines, readable.select("file_path", "header", *per_file), "file_path", "inner")
+    # A line's number differs from scan to scan, so the header is recognised by its text. Where that text is
+    # repeated further down it is data, and is put back.
+    plain = joined.filter(F.col("line") != F.col("header"))
+    repeats = readable.withColumn("line", F.explode(F.array_repeat("header", F.col("header_lines").cast("int") - 1)))
+    columns = [*FILE_COLUMNS, "line", *per_file]
+    return plain.select(*columns).union(repeats.select(*columns))
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """A batch of CSV files: their lines, and their rows of ``file_headers``."""
+    """A batch of CSV files: their lines, and their rows of ``file_headers``.
+
+    ``widths`` tells, for each feed that has a readable file, how many fields of a line need parsing at most.
+    """
 
     lines: DataFrame
     headers: DataFrame
+    widths: Mapping[str, int]
 
     def skipped_files(self) -> DataFrame:
         """The files that are not read because their header lacks a column."""
         return self.headers.filter(~_is_readable()).select(*FILE_COLUMNS, "verdict")
 
-    def fields(self, **per_file: Column) -> DataFrame:
-        """One row per data line of a readable file, with its ``fields`` and values computed from its header."""
-        readable = self.headers.filter(_is_readable()).withColumns(per_file)
-        joined = splittable_join(self.lines, readable.select("file_path", "header", *per_file), "file_path", "inner")
-        # A line's number differs from scan to scan, so the header is recognised by its text. Where that text
-        # is repeated further down it is data, and is put back.
-        plain = joined.filter(F.col("line") != F.col("header"))
-        repeats = F.explode(F.array_repeat("header", F.col("header_lines").cast("int") - 1))
-        columns = [*FILE_COLUMNS, *per_file, split_fields(F.col("line")).alias("fields")]
-        return plain.select(*columns).unionByName(readable.withColumn("line", repeats).select(*columns))
-
     def rows(self, feed: Feed, archived: bool = False) -> DataFrame:
         """A feed's raw rows. Fields that a line lacks are null; surplus fields and unknown columns are ignored.
 
         ``archived`` files gather earlier deliveries, whose names and times a copy would lose. They state them
         in the columns ``source_file`` and ``arrived_at``; where they don't, the file's own apply.
         """
-        wanted = feed.columns + (DELIVERY_COLUMNS if archived else ())
-        positions = F.array(*[F.array_position("names", name) for name in wanted]).cast("array<int>")
         in_feed = F.col("feed") == feed.name
-        rows = Deliveries(self.lines.filter(in_feed), self.headers.filter(in_feed)).fields(positions=positions)
-        value = {name: field_value(F.get("fields", F.col("positions")[i] - 1)) for i, name in enumerate(wanted)}
+        columns = feed.columns + (DELIVERY_COLUMNS if archived else ())
+        rows = _parsed(self.lines.filter(in_feed), self.headers.filter(in_feed), columns, self.widths.get(feed.name, 1))
         source_file, arrived_at = F.col("file_path"), F.col("arrived_at")
         if archived:
-            source_file = F.coalesce(value["source_file"], source_file)
-            arrived_at = F.coalesce(value["arrived_at"].try_cast("timestamp"), arrived_at)
-        return rows.select(
-            *[value[name].alias(name) for name in feed.columns],
-            source_file.alias("source_file"),
-            arrived_at.alias("arrived_at"),
-        )
+            source_file = F.coalesce("values.source_file", source_file)
+            arrived_at = F.coalesce(F.col("values.arrived_at").try_cast("timestamp"), arrived_at)
+        values = [F.col("values")[name].alias(name) for name in feed.columns]
+        return rows.select(*values, source_file.alias("source_file"), arrived_at.alias("arrived_at"))
 
     def all_rows(self) -> DataFrame:
         """The rows of all feeds in one table, each with its file and feed, and null in other feeds' columns."""
-        path = F.col("source_file").alias("file_path")
-        return union_all(self.rows(feed).select(path, F.lit(feed.name).alias("feed"), *feed.columns) for feed in FEEDS)
+        columns = list(dict.fromkeys(name for feed in FEEDS for name in feed.columns))
+        rows = _parsed(self.lines, self.headers, columns, max(self.widths.values(), default=1))
+        return rows.select("file_path", "feed", "values.*")
 
 
 def read_deliveries(lines: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str | None = None) -> Deliveries:
@@ -165,7 +173,19 @@ def read_deliveries(lines: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str
 
     Spark then knows the list's size, and where it is small joins it to the lines without shuffling them.
     """
-    return Deliveries(lines, materialize(file_headers(lines, feeds), folder))
+    headers = materialize(file_headers(lines, feeds), folder)
+    widths = headers.filter(_is_readable()).groupBy("feed").agg(F.max(F.array_max(F.map_values("positions"))))
+    return Deliveries(lines, headers, dict(widths.collect()))
+
+
+def _parsed(lines: DataFrame, headers: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+    """One row per data line, with a struct of its ``values`` in the named columns."""
+    positions = {f"position_{index}": F.col("positions")[name] for index, name in enumerate(columns)}
+    schema = ", ".join(f"field_{index} string" for index in range(width))
+    fields = [F.col(f"fields.field_{index}") for index in range(width)]
+    values = [F.elt(position, *fields).alias(name) for position, name in zip(positions, columns)]
+    parsed = data_lines(lines, headers, positions).withColumn("fields", F.from_csv("line", schema))
+    return parsed.select(*FILE_COLUMNS, F.struct(*values).alias("values"))
 
 
 def _is_readable() -> Column:
