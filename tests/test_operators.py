@@ -102,12 +102,13 @@ def test_a_basket_that_holds_everything_is_not_expanded(spark):
     assert rows_of(frequent_pairs(everything.unionByName(others), 5)) == [(1, 2, 5)]
 
 
-def test_frequent_keys_of_a_long_column_are_estimated_from_a_sample(spark):
+def test_frequent_keys_are_found_among_far_more_values_than_a_sketch_tracks(spark):
     number = F.col("id")
     key = F.when(number < 1_000_000, "third").when(number < 1_015_000, "enough").when(number < 1_026_999, "too rare")
     rows = spark.range(3_000_000).select(key.otherwise(number.cast("string")).alias("key"))
-    found = {row.key_value: row.approx_rows for row in frequent_keys(rows, ["key"], sample_rows=2_000_000).collect()}
-    assert found == pytest.approx({"third": 1_000_000, "enough": 15_000}, abs=3000)
+    for layout in (rows, rows.repartition(20)):
+        found = {row.key_value: row.approx_rows for row in frequent_keys(layout, ["key"]).collect()}
+        assert found == pytest.approx({"third": 1_000_000, "enough": 15_000}, abs=3000)
 
 
 def test_transfers_equal_filling_needs_one_unit_at_a_time(spark):

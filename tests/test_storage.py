@@ -10,12 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, table
+from tests.support import at, final_plan, rows_of, table
 from tillhouse.session import scratch_folder
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.logs import Log
 from tillhouse.sources.tables import Draft, PublishConflict, Snapshot, publish_table
-from tillhouse.sources.upserts import UpsertTable
+from tillhouse.sources.upserts import AppendTable, UpsertTable
 
 
 @pytest.fixture
@@ -116,6 +116,31 @@ def test_upserts_and_deletes_survive_compaction(spark, root):
     assert rows_of(stock.read(snapshot, matching=table(spark, "key string", zip("ac")))) == [("a", 5)]
 
 
+def test_compaction_leaves_a_large_old_folder_alone_and_its_deleted_keys_deleted(spark, root):
+    stock = UpsertTable("t", ("id",), compact_after=2)
+    draft = Draft.begin(spark, root)
+    stock.upsert(draft, spark.range(50_000))
+    (bulk,) = draft.publish().paths("t")
+    for key in range(4):
+        draft = Draft.begin(spark, root)
+        stock.upsert(draft, spark.range(key, key + 1), delete_if=F.lit(True))
+        snapshot = draft.publish()
+    assert bulk in snapshot.paths("t") and len(snapshot.paths("t")) <= 4
+    assert rows_of(stock.read(snapshot).agg(F.min("id"), F.count("*"))) == [(4, 49_996)]
+
+
+def test_an_appended_table_keeps_every_row_and_pushes_a_lookup_into_the_scan(spark, root):
+    events = AppendTable("t", ("key",), "key string, n int", compact_after=2)
+    for n in range(5):
+        draft = Draft.begin(spark, root)
+        events.append(draft, table(spark, events.schema, [(key, n) for key in "dcba"]))
+        snapshot = draft.publish()
+    found = events.read(snapshot, matching=table(spark, "key string", zip("bd")))
+    assert rows_of(found) == [(key, n) for key in "bd" for n in range(5)]
+    assert "GreaterThanOrEqual(key,b), LessThanOrEqual(key,d)" in final_plan(found)
+    assert len(snapshot.paths("t")) <= 3
+
+
 def test_a_log_stores_each_batch_whole_and_once(spark, root):
     log = Log(spark, root, "n int")
     assert rows_of(log.read()) == []

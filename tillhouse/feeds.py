@@ -102,6 +102,7 @@ INVENTORY = Feed(
 )
 
 FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS, INVENTORY)
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 # Payment statuses that the reports and models give a meaning to. The feed may hold any others.
 PAID = "SUCCESS"

@@ -38,13 +38,15 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, max_broadcast_bytes: int =
     """The rows whose key occurs in ``keys``, a one-column table that is cheap to read twice.
 
     Left to itself, Spark starts shuffling ``rows`` before it learns how few the keys are. So they are
-    measured first and broadcast if they fit; only more than that are joined by a shuffle.
+    measured first and broadcast if they fit; only more than that are joined by a shuffle. Their range is
+    pushed into the scan, which then skips the parts of sorted files that hold only older keys.
     """
     (key,) = keys.columns
-    size = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW)).first()[0] or 0
-    if size <= max_broadcast_bytes:
-        return rows.join(F.broadcast(keys), key, "semi").select(*rows.columns)
-    return splittable_join(rows, keys.distinct(), key, "semi").select(*rows.columns)
+    size, least, greatest = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW), F.min(key), F.max(key)).first()
+    in_range = rows.filter((F.col(key) >= least) & (F.col(key) <= greatest))
+    if (size or 0) <= max_broadcast_bytes:
+        return in_range.join(F.broadcast(keys), key, "semi").select(*rows.columns)
+    return splittable_join(in_range, keys.distinct(), key, "semi").select(*rows.columns)
 
 
 def find_hot_keys(rows: DataFrame, key: str, min_rows: int = _HOT_KEY_ROWS) -> list:

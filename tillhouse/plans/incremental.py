@@ -8,26 +8,32 @@ bookmark are published together.
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, Feed
+from tillhouse.feeds import CUSTOMERS, FEEDS_BY_NAME, ORDERS, PAYMENTS, PRODUCTS, Feed
 from tillhouse.operators import facts
-from tillhouse.operators.cleaning import clean
-from tillhouse.operators.joins import find_hot_keys, lookup, splittable_join
+from tillhouse.operators.cleaning import clean, valid_rows
+from tillhouse.operators.joins import find_hot_keys, lookup, rows_with_keys
 from tillhouse.operators.rows import EPOCH, time_range, union_all
 from tillhouse.plans.warehouse import FACT_ORDERS
 from tillhouse.run import Run
-from tillhouse.session import concurrently
+from tillhouse.session import concurrent_map
 from tillhouse.sources.tables import Draft, Snapshot
 from tillhouse.sources.upserts import UpsertTable
 
 ORDER_FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS)
 CHANGES = "fact_orders_changes"
 
-_CLEAN = {feed.name: UpsertTable(f"clean_{feed.name}", (feed.key,)) for feed in ORDER_FEEDS}
+_AFFECTED = "affected_orders"
+# Payments are stored under their order, so that a few orders' payments are found without sorting out all others.
+_CLEAN = {
+    "customers": UpsertTable("clean_customers", ("customer_id",)),
+    "products": UpsertTable("clean_products", ("product_id",)),
+    "orders": UpsertTable("clean_orders", ("order_id",)),
+    "payments": UpsertTable("clean_payments", ("order_id", "payment_id")),
+}
 
 
 def update_order_fact(root: str, raw: Mapping[str, DataFrame], run: Run, until: datetime | None = None) -> Snapshot:
@@ -49,10 +55,10 @@ def update_order_fact(root: str, raw: Mapping[str, DataFrame], run: Run, until:
     if since and until <= since:
         return before
 
-    def upsert(feed: Feed) -> DataFrame:
-        return _CLEAN[feed.name].upsert(draft, clean(raw[feed.name].filter(F.col("arrived_at") < until), feed))
+    def upsert(name: str) -> DataFrame:
+        return _upsert_clean(draft, raw[name].filter(F.col("arrived_at") < until), FEEDS_BY_NAME[name])
 
-    arrived = dict(zip(_CLEAN, concurrently(spark, [partial(upsert, feed) for feed in ORDER_FEEDS])))
+    arrived = concurrent_map(spark, upsert, _CLEAN)
     if since:
         _apply_changes(draft, before, arrived, run)
     else:
@@ -77,6 +83,16 @@ def last_changes(snapshot: Snapshot) -> DataFrame:
     return changes.select("key.*", "change_type", *amounts)
 
 
+def _upsert_clean(draft: Draft, raw: DataFrame, feed: Feed) -> DataFrame:
+    """Store a feed's new clean rows. A payment that now names another order is deleted from its old one."""
+    table, rows = _CLEAN[feed.name], clean(raw, feed)
+    if feed is not PAYMENTS or not draft.has(table.name):
+        return table.upsert(draft, rows)
+    replaced = table.read(draft, matching=valid_rows(raw, feed).select(feed.key))
+    moved = replaced.select(*table.key).join(rows, list(table.key), "anti")
+    return table.upsert(draft, union_all([rows, moved]), delete_if=F.isnull("payment_status"))
+
+
 def _fact_rows(draft: Draft, orders: DataFrame, payments: DataFrame, run: Run) -> DataFrame:
     customers, products = _CLEAN["customers"].read(draft), _CLEAN["products"].read(draft)
     hot_orders = find_hot_keys(draft.read(_CLEAN["payments"].name), "order_id")
@@ -85,11 +101,10 @@ def _fact_rows(draft: Draft, orders: DataFrame, payments: DataFrame, run: Run) -
 
 def _apply_changes(draft: Draft, before: Snapshot, arrived: Mapping[str, DataFrame], run: Run) -> None:
     stored = before.read(FACT_ORDERS)
-    draft.replace("affected_orders", _affected_orders(stored, before, arrived))
-    affected = draft.read("affected_orders")
-    payments = splittable_join(_CLEAN["payments"].read(draft), affected, "order_id", "semi")
-    rebuilt = _fact_rows(draft, _CLEAN["orders"].read(draft, matching=affected), payments, run)
-    draft.replace(CHANGES, _differences(splittable_join(stored, affected, "order_id", "semi"), rebuilt))
+    draft.replace(_AFFECTED, _affected_orders(stored, before, arrived))
+    affected = draft.read(_AFFECTED)
+    orders, payments = (_CLEAN[name].read(draft, matching=affected) for name in ("orders", "payments"))
+    draft.replace(CHANGES, _differences(rows_with_keys(stored, affected), _fact_rows(draft, orders, payments, run)))
 
     changes = draft.read(CHANGES)
     old_rows, new_rows = (changes.filter(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
@@ -113,13 +128,8 @@ def _affected_orders(fact: DataFrame, before: Snapshot, arrived: Mapping[str, Da
     references = fact.select("order_id", "customer_id", "product_id")
     references = lookup(references, changed_keys(CUSTOMERS, facts.CUSTOMER_DETAILS), "customer_id")
     references = lookup(references, changed_keys(PRODUCTS, facts.PRODUCT_DETAILS), "product_id")
-    sources = [
-        arrived["orders"],
-        arrived["payments"],
-        _CLEAN["payments"].read(before, matching=arrived["payments"].select("payment_id")),
-        references.filter(F.col("customers_changed") | F.col("products_changed")),
-    ]
-    return union_all(rows.select("order_id") for rows in sources).distinct()
+    restated = references.filter(F.col("customers_changed") | F.col("products_changed"))
+    return union_all(rows.select("order_id") for rows in (arrived["orders"], arrived["payments"], restated)).distinct()
 
 
 def _row_key() -> Column:

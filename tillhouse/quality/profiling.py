@@ -1,5 +1,6 @@
 """What the raw feeds hold, and what cleaning does to it. ``raw`` maps feed names to their raw rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from tillhouse.functions.parsing import PARSERS
 from tillhouse.operators.cleaning import any_null, is_valid, parsed, valid_rows
 from tillhouse.operators.rows import union_all
 
+# The sketches of the scan tasks are merged in two levels, so that no task receives them all.
+_SKETCH_MERGERS = 512
+
 
 def feed_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and column: rows, nulls, blank and padded values, distinct values and the greatest length.
@@ -136,28 +140,26 @@ def row_disposition(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def frequent_keys(
-    rows: DataFrame, columns: Sequence[str], min_share: float = 0.005, sample_rows: int = 20_000_000
-) -> DataFrame:
-    """The values that fill about ``min_share`` or more of a column's non-null rows, with their counts.
+def frequent_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
+    """The values that fill about ``min_share`` or more of a text column's non-null rows, with their counts.
 
-    Up to ``sample_rows`` values per column are counted exactly. A longer column is estimated from a random
-    sample of that size, which keeps the shuffle constant. The cut lies a tenth below ``min_share``; at the
-    defaults that is over thirty standard deviations of the estimate, so no value that reaches it is missed.
+    Every row is counted, in one pass, into frequent-items sketches, and only those are shuffled. A sketch
+    that tracks ``n`` values is never off by more than ``2.7 / n`` of the rows. That is kept below a tenth of
+    ``min_share``, and the cut lies a tenth below it, so no value that reaches the share can be missed.
     """
-    totals = rows.agg(*[F.count(name).alias(name) for name in columns]).first()
-
-    def frequent(name: str) -> DataFrame:
-        fraction = min(1.0, sample_rows / max(totals[name], 1))
-        sample = rows.select(F.col(name).alias("key_value")).dropna().sample(fraction, seed=0)
-        return (
-            sample.groupBy("key_value")
-            .agg(F.round(F.count("*") / fraction).cast("long").alias("approx_rows"))
-            .filter(F.col("approx_rows") >= 0.9 * min_share * totals[name])
-            .select(F.lit(name).alias("column_name"), "*", F.lit(totals[name]).cast("long").alias("total_rows"))
-        )
-
-    return union_all(map(frequent, columns))
+    cut, tracked = 0.9 * min_share, math.ceil(30 / min_share)
+    return (
+        rows.unpivot([], list(columns), "column_name", "value")
+        .dropna()
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("column_name", "merger")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("column_name")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select("column_name", F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")), "total_rows")
+        .toDF("column_name", "key_value", "approx_rows", "total_rows")
+        .filter(F.col("approx_rows") >= cut * F.col("total_rows"))
+    )
 
 
 def _feeds_in(raw: Mapping[str, DataFrame]) -> list[Feed]:

@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one header to all files by position, which misreads a file with reordered
 columns. Here files are read as *lines*, so that a large one is split over many tasks. One pass finds each
-file's header. A second joins the lines to it, parses them with ``from_csv`` and picks the fields by name.
+file's header. A second joins the lines to it, parses them and picks the fields by name.
 
 A table of lines has the columns ``feed``, ``file_path``, ``arrived_at``, ``offset`` (where in the file the
 task's share began) and ``line``. It can be a batch or a stream.
@@ -179,13 +179,23 @@ def read_deliveries(lines: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str
 
 
 def _parsed(lines: DataFrame, headers: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
-    """One row per data line, with a struct of its ``values`` in the named columns."""
+    """One row per data line, with a struct of its ``values`` in the named columns.
+
+    Only lines with a quote go through the CSV parser. The others are cut at their commas, which is faster.
+    """
     positions = {f"position_{index}": F.col("positions")[name] for index, name in enumerate(columns)}
     schema = ", ".join(f"field_{index} string" for index in range(width))
-    fields = [F.col(f"fields.field_{index}") for index in range(width)]
-    values = [F.elt(position, *fields).alias(name) for position, name in zip(positions, columns)]
-    parsed = data_lines(lines, headers, positions).withColumn("fields", F.from_csv("line", schema))
-    return parsed.select(*FILE_COLUMNS, F.struct(*values).alias("values"))
+    has_quote = F.col("line").contains('"')
+    values = [
+        F.nullif(F.try_element_at("fields", position), F.lit("")).alias(name)
+        for position, name in zip(positions, columns)
+    ]
+    return (
+        data_lines(lines, headers, positions)
+        .withColumn("quoted", F.when(has_quote, F.from_csv("line", schema)))
+        .withColumn("fields", F.when(has_quote, F.array("quoted.*")).otherwise(F.split("line", ",")))
+        .select(*FILE_COLUMNS, F.struct(*values).alias("values"))
+    )
 
 
 def _is_readable() -> Column:
@@ -197,10 +207,11 @@ def _path_below(folder: Folder) -> Column:
     uri = F.col("_metadata.file_path")
     encoded = F.substr(uri, F.instr(uri, prefix) + len(prefix))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    # Spark knows that a coalesce isn't null. Otherwise the join would compute each path again to test for it.
+    return F.coalesce(F.when(uri.contains("%"), decoded), encoded)
 
 
 def _without_blank_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.withColumn("line", without_return).filter(F.ltrim(line) != "")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+    return lines.filter(~F.ltrim(line).isin("", "\r")).withColumn("line", F.coalesce(without_return, line))

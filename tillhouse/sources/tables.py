@@ -9,9 +9,10 @@ of two competing writers can do it. Nothing is ever deleted, so a reader's table
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
+from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -44,13 +45,13 @@ class Snapshot:
     notes: dict = field(default_factory=dict)
 
     @classmethod
-    def latest(cls, spark: SparkSession, root: str):
+    def latest(cls, spark: SparkSession, root: str) -> Self:
         """What was published last; no tables if nothing was."""
         versions = Folder(spark, f"{root}/{_MANIFESTS}").names("[0-9]*")
         return cls.at(spark, root, max(map(int, versions), default=0))
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, version: int):
+    def at(cls, spark: SparkSession, root: str, version: int) -> Self:
         """What was published as the given version."""
         if version == 0:
             return cls(spark, root)
@@ -97,18 +98,21 @@ class Snapshot:
             if if_missing:
                 return empty_table(self.spark, if_missing)
             raise LookupError(f"No table {table} is published under {self.root}")
-        schema = StructType.fromJson(self.schemas[table])
-        if not self.folders[table]:
+        return self._read_folders(table, self.folders[table])
+
+    def _read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        home, schema = f"{self.root}/{table}", StructType.fromJson(self.schemas[table])
+        if not folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*self.paths(table)).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        return reader.parquet(*[f"{home}/{folder}" for folder in folders]).select(*schema.names)
 
 
 class Draft(Snapshot):
     """A snapshot that is being changed. It reads its own writes; others see them after ``publish``."""
 
     @classmethod
-    def begin(cls, spark: SparkSession, root: str) -> "Draft":
+    def begin(cls, spark: SparkSession, root: str) -> Self:
         """Start from what was published last.
 
         Tables without manifests are refused: taking them for an empty store would silently start anew.
@@ -129,7 +133,21 @@ class Draft(Snapshot):
         """Add ``rows`` to an unpartitioned table, and give just these back as they were written."""
         folder = self._write(table, rows, ())
         self.folders[table] = self.folders.get(table, {}) | self._sizes(table, [folder])
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{table}/{folder}")
+        return self._read_folders(table, [folder])
+
+    def merge_small_folders(self, table: str, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the last appended folders of a table by one, which holds their rows after ``rewrite``.
+
+        Old folders stay as long as each outweighs all later ones, so the bulk of a table is seldom rewritten.
+        """
+        kept, recent = {}, dict(self.folders[table])
+        for folder, size in self.folders[table].items():
+            if 2 * size <= sum(recent.values()):
+                break
+            kept[folder] = recent.pop(folder)
+        if recent:
+            merged = self._write(table, rewrite(self._read_folders(table, recent)), ())
+            self.folders[table] = kept | self._sizes(table, [merged])
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Sequence[Row]
@@ -175,9 +193,7 @@ class Draft(Snapshot):
         return {folder: home.size(folder) for folder in folders}
 
 
-def publish_table(
-    rows: DataFrame, table: str, root: str | None = None, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def publish_table(rows: DataFrame, table: str, root: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace one table under ``root``, or in a new scratch folder, and read it back."""
     spark = rows.sparkSession
     draft = Draft.begin(spark, root or scratch_folder(spark, table))

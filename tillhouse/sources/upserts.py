@@ -1,4 +1,4 @@
-"""Tables that take frequent small changes by key, without being rewritten for each of them."""
+"""Tables that take frequent small changes, without being rewritten for each of them."""
 
 from dataclasses import dataclass
 
@@ -11,12 +11,12 @@ from tillhouse.sources.tables import Draft, Snapshot
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """Changed rows are appended, and a reader takes the last one of each key.
+class AppendTable:
+    """A table that grows by one folder per batch.
 
-    An upsert thus writes only as much as it changes. Once more than ``compact_after`` have piled up, the
-    next one first rewrites the table without its outdated rows. Given a ``schema``, the table reads as
-    empty before its first upsert.
+    Files are sorted by ``key``, so Parquet's statistics let a lookup of recent keys skip the old ones. Once
+    more than ``compact_after`` folders have piled up, the small ones are merged. Given a ``schema``, the
+    table reads as empty before its first batch.
     """
 
     name: str
@@ -25,29 +25,48 @@ class UpsertTable:
     compact_after: int = 24
 
     def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows with a value that occurs in ``matching``, a table of one key column.
-
-        Matching rows are picked before outdated ones are sorted out, so a small lookup shuffles little.
-        """
+        """The table, or only its rows with a value that occurs in ``matching``, a table of one key column."""
         rows = snapshot.read(self.name, if_missing=self.schema)
+        return rows_with_keys(rows, matching) if matching is not None and snapshot.has(self.name) else rows
+
+    def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, and give them back as they were written, for further use."""
+        if draft.has(self.name) and len(draft.paths(self.name)) > self.compact_after:
+            draft.merge_small_folders(self.name, self._compacted)
+        return draft.append(self.name, rows.sortWithinPartitions(*self.key))
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        """The ranges go by all columns, so the rows of a hot key are spread over several files."""
+        others = [name for name in rows.columns if name not in self.key]
+        return rows.repartitionByRange(*self.key, *others).sortWithinPartitions(*self.key)
+
+
+class UpsertTable(AppendTable):
+    """A table with one row per ``key``. Changed rows are appended, and a reader takes each key's last one.
+
+    An upsert thus writes only as much as it changes. Outdated rows go away when their folders are merged.
+    """
+
+    def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
+        """Matching rows are picked before outdated ones are sorted out, so a small lookup shuffles little."""
+        rows = super().read(snapshot, matching)
         if not snapshot.has(self.name):
             return rows
-        if matching is not None:
-            rows = rows_with_keys(rows, matching)
         if len(snapshot.paths(self.name)) > 1:
-            rows = first_per_key(rows, self.key, [F.desc("_version")])
+            rows = self._last_written(rows)
         return rows.filter(~F.col("_deleted")).drop("_version", "_deleted")
 
     def upsert(self, draft: Draft, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         """Insert or overwrite ``rows``, one per key, and delete the keys of those that meet ``delete_if``.
 
-        Returns the rows as they were written, for further use. Call it at most once per table and draft.
+        Returns the rows as they were written. Call it at most once per table and draft.
         """
-        if draft.has(self.name) and len(draft.paths(self.name)) > self.compact_after:
-            draft.replace(self.name, _stamped(self.read(draft), draft.version, None))
-        return draft.append(self.name, _stamped(rows, draft.version + 1, delete_if)).select(*rows.columns)
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        stamped = rows.withColumns({"_version": F.lit(draft.version + 1).cast("long"), "_deleted": deleted})
+        return self.append(draft, stamped).select(*rows.columns)
 
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self._last_written(rows.repartitionByRange(*self.key))
 
-def _stamped(rows: DataFrame, version: int, delete_if: Column | None) -> DataFrame:
-    deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-    return rows.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted})
+    def _last_written(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, [F.desc("_version")])

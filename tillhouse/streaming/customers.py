@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.feeds import CUSTOMERS
 from tillhouse.operators import scd2
 from tillhouse.operators.cleaning import valid_rows
-from tillhouse.operators.joins import rows_with_keys
 from tillhouse.operators.rows import time_range, union_all
 from tillhouse.run import Run
 from tillhouse.sources.tables import Draft
-from tillhouse.sources.upserts import UpsertTable
+from tillhouse.sources.upserts import AppendTable, UpsertTable
 from tillhouse.streaming.batches import maintain_tables, with_quarantine
 
 CUSTOMER_VERSIONS = UpsertTable(
@@ -23,7 +22,7 @@ CUSTOMER_VERSIONS = UpsertTable(
     " record_hash string, effective_start_date date, effective_end_date date, current_flag string,"
     " processed_timestamp timestamp",
 )
-_DELIVERIES = "customer_deliveries"
+_DELIVERIES = AppendTable("customer_deliveries", ("customer_id",))
 
 
 def track_customers(raw_customers: DataFrame, root: str, run: Run, every: str | None = None) -> StreamingQuery:
@@ -35,7 +34,7 @@ def track_customers(raw_customers: DataFrame, root: str, run: Run, every: str |
 
 
 def _update_versions(batch: DataFrame, draft: Draft) -> None:
-    arrived = draft.append(_DELIVERIES, valid_rows(batch, CUSTOMERS))
+    arrived = _DELIVERIES.append(draft, valid_rows(batch, CUSTOMERS).distinct())
     earliest, latest = time_range(arrived, "arrived_at")
     if earliest is None:
         return
@@ -45,7 +44,7 @@ def _update_versions(batch: DataFrame, draft: Draft) -> None:
     if seen_until is None or earliest > seen_until:
         versions = _continued(stored, arrived)
     else:
-        versions = _rewritten(stored, rows_with_keys(draft.read(_DELIVERIES), touched))
+        versions = _rewritten(stored, _DELIVERIES.read(draft, matching=touched))
     CUSTOMER_VERSIONS.upsert(draft, versions, delete_if=F.isnull("current_flag"))
     draft.notes["seen_until"] = max(latest, seen_until or latest).isoformat()
 

@@ -19,7 +19,8 @@ CLEAN_ORDERS = UpsertTable("clean_orders", ("order_id",), _ORDER)
 # What each order has added to the totals, so that exactly that can be taken back.
 _BOOKED_ORDERS = UpsertTable("booked_orders", ("order_id",), f"{_ORDER}, category string, total_amount double")
 _TOTALS = "daily_revenue"
-_TOTALS_SCHEMA = "order_date date, category string, total_orders bigint, units bigint, revenue double"
+# Whole amounts add up exactly. Kept apart, a huge mistyped order doesn't take the day's cents away with it.
+_TOTALS_SCHEMA = "order_date date, category string, total_orders bigint, units bigint, whole double, fraction double"
 
 
 def upsert_orders(raw_orders: DataFrame, root: str, run: Run, every: str | None = None) -> StreamingQuery:
@@ -41,9 +42,12 @@ def total_daily_revenue(
         booked = _BOOKED_ORDERS.upsert(draft, winners)
         taken_back = booked.filter(F.isnotnull("replaced")).select("replaced.*")
         totals = (
-            union_all([daily_revenue(draft), _as_totals(booked, 1), _as_totals(taken_back, -1)])
+            union_all([draft.read(_TOTALS, _TOTALS_SCHEMA), _as_totals(booked, 1), _as_totals(taken_back, -1)])
             .groupBy("order_date", "category")
-            .agg(*[F.sum(name).alias(name) for name in ("total_orders", "units")], money_sum("revenue").alias("revenue"))
+            .agg(
+                *[F.sum(name).alias(name) for name in ("total_orders", "units", "whole")],
+                money_sum("fraction").alias("fraction"),
+            )
         )
         draft.replace(_TOTALS, totals.filter(F.col("total_orders") > 0))
 
@@ -52,7 +56,8 @@ def total_daily_revenue(
 
 def daily_revenue(snapshot: Snapshot) -> DataFrame:
     """The stored totals. Undated orders have the null date, and unknown products the null category."""
-    return snapshot.read(_TOTALS, if_missing=_TOTALS_SCHEMA)
+    totals = snapshot.read(_TOTALS, if_missing=_TOTALS_SCHEMA)
+    return totals.withColumn("revenue", F.col("whole") + F.col("fraction")).drop("whole", "fraction")
 
 
 def _winners(batch: DataFrame, table: UpsertTable, snapshot: Snapshot) -> DataFrame:
@@ -71,10 +76,12 @@ def _winners(batch: DataFrame, table: UpsertTable, snapshot: Snapshot) -> DataFr
 
 
 def _as_totals(orders: DataFrame, sign: int) -> DataFrame:
+    amount = sign * F.col("total_amount")
     return orders.select(
         "order_date",
         "category",
         F.lit(sign).alias("total_orders"),
         (sign * F.col("quantity")).alias("units"),
-        (sign * F.col("total_amount")).alias("revenue"),
+        F.rint(amount).alias("whole"),
+        (amount - F.rint(amount)).alias("fraction"),
     )

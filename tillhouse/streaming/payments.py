@@ -7,17 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.feeds import ORDERS, PAID, PAYMENTS
 from tillhouse.functions.dates import MICROS_PER_SECOND
 from tillhouse.operators.cleaning import valid_rows
-from tillhouse.operators.joins import rows_with_keys, splittable_join
+from tillhouse.operators.joins import splittable_join
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.tables import Draft
-from tillhouse.sources.upserts import UpsertTable
+from tillhouse.sources.upserts import AppendTable, UpsertTable
 from tillhouse.streaming.batches import maintain_tables
 
 MATCH_MICROS = 168 * 3600 * MICROS_PER_SECOND
 MATCHES = UpsertTable(
     "order_payments", ("order_id",), "order_id string, ordered_at timestamp, paid_at timestamp, wait_seconds bigint"
 )
-_EVENTS = "order_events"
+_EVENTS = AppendTable("order_events", ("order_id",), "order_id string, ordered_at timestamp, paid_at timestamp")
 
 
 def match_payments(
@@ -35,8 +35,9 @@ def match_payments(
 
 
 def _match_touched_orders(batch: DataFrame, draft: Draft) -> None:
-    touched = draft.append(_EVENTS, batch).select("order_id")
-    events = rows_with_keys(draft.read(_EVENTS), touched)
+    """Match again every order that the batch names, from all of its events so far."""
+    earlier = _EVENTS.read(draft, matching=batch.select("order_id"))
+    events = _EVENTS.append(draft, batch.distinct()).unionByName(earlier)
     first_arrivals = events.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at")).dropna()
     wait = F.unix_micros("paid_at") - F.unix_micros("ordered_at")
     matches = (

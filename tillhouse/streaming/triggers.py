@@ -12,11 +12,12 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.csv_files import feed_of, is_feed_file
 from tillhouse.sources.notices import announcements
 from tillhouse.sources.tables import Draft, Snapshot
+from tillhouse.sources.upserts import AppendTable
 from tillhouse.streaming.batches import maintain_tables
 
 QUIET_MICROS = 10 * 60 * MICROS_PER_SECOND
 
-_NOTICES = "notices"
+_NOTICES = AppendTable("notices", ("noticed_at",))
 _REQUESTS = "load_requests"
 _REQUEST_SCHEMA = (
     "feed string, first_noticed_at timestamp, last_noticed_at timestamp, notice_count bigint, file_count bigint"
@@ -64,7 +65,8 @@ def bursts(notices: DataFrame) -> DataFrame:
 def _update_requests(batch: DataFrame, draft: Draft) -> None:
     """Count again, for each feed, from the first burst that the batch's earliest notice can touch."""
     requests = load_requests(draft)
-    earliest = draft.append(_NOTICES, batch).groupBy("feed").agg(F.min(F.unix_micros("noticed_at")).alias("earliest"))
+    arrived = _NOTICES.append(draft, batch.distinct())
+    earliest = arrived.groupBy("feed").agg(F.min(F.unix_micros("noticed_at")).alias("earliest"))
     in_reach = F.unix_micros("last_noticed_at") >= F.col("earliest") - QUIET_MICROS
     start = F.least("earliest", F.when(in_reach, F.unix_micros("first_noticed_at")))
     starts = earliest.join(requests, "feed", "left").groupBy("feed").agg(F.min(start)).collect()
@@ -73,5 +75,5 @@ def _update_requests(batch: DataFrame, draft: Draft) -> None:
         per_feed = ((F.col("feed") == feed) & (F.col(time) >= F.timestamp_micros(F.lit(at))) for feed, at in starts)
         return reduce(or_, per_feed, F.lit(False))
 
-    recounted = bursts(draft.read(_NOTICES).filter(is_reopened("noticed_at")))
+    recounted = bursts(_NOTICES.read(draft).filter(is_reopened("noticed_at")))
     draft.replace(_REQUESTS, requests.filter(~is_reopened("first_noticed_at")).unionByName(recounted))
