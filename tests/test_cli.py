@@ -2,8 +2,12 @@
 
 import pytest
 
-from tests.shop import HEADERS, open_shop, write_file
-from tillhouse.cli import main
+from tests.shop import HEADERS, deliver, open_shop, write_file
+from tests.support import rows_of
+from tillhouse.cli import QUERIES, STREAMS, main
+from tillhouse.sources.inputs import read_input
+from tillhouse.sources.tables import Snapshot
+from tillhouse.streaming import customers, orders, payments, stock, triggers
 
 
 @pytest.fixture
@@ -15,19 +19,62 @@ def run(spark, capsys):
     return printed
 
 
+@pytest.fixture(scope="module")
+def ingested(spark, awkward_data, tmp_path_factory):
+    """A warehouse that has ingested two deliveries without loading them, with some notices beside its raw tables."""
+    landing, warehouse = open_shop(tmp_path_factory.mktemp("landing")), tmp_path_factory.mktemp("warehouse")
+    for _ in range(2):
+        main(["watch", str(landing), str(warehouse), "--ingest-only"])
+        deliver(landing, "orders", ["O1,C1,P1,3,2026-01-15"], "2026-06-02")
+    read_input(spark, awkward_data, "arrival_notices").write.parquet(f"{warehouse}/raw/arrival_notices.parquet")
+    return warehouse
+
+
 def test_load_query_and_report(run, awkward_data, tmp_path):
     landing, warehouse = open_shop(tmp_path / "landing"), tmp_path / "warehouse"
     write_file(landing, "customers/tiers.csv", f"{HEADERS['customers']},tier\nC99,Eve,eve@example.com,Ely,NV,F,gold")
     assert "|drifted|1|" in run("check-files", landing, tmp_path / "checks")
-    run("adopt-history", f"{awkward_data}/customer_history.parquet", warehouse)
+    run("adopt-history", f"{awkward_data}/customer_history.parquet", warehouse, "--repair")
     loaded = run("load", landing, warehouse, "--run-time", "2026-06-01", "--extra-column", "customers", "tier")
     assert "|products|5|2|1|2|PASS|" in loaded
     assert "|C99|" in run("sql", warehouse, "SELECT customer_id FROM customers WHERE tier = 'gold'")
+    assert "|true|" in run("sql", warehouse, "SELECT count(*) = count(DISTINCT customer_id) FROM customers")
     assert "|low_stock|3|6.0|" in run("report", warehouse, tmp_path / "reports")
     assert "RECONCILIATION_FAILED" in run("alerts", warehouse, tmp_path / "alerts")
+    assert "|fact_orders|7|" in run("status", warehouse)
+    assert "|2026|1|1|1|1|1|20.0|" in run("status", warehouse, "--of", "months")
     assert "dim_customer_scd2/write=v1-" in run("unused", warehouse, "--keep", 1)
 
 
-def test_ingest_and_update_the_fact(run, tmp_path):
-    run("watch", open_shop(tmp_path / "landing"), tmp_path / "warehouse", "--ingest-only")
-    assert "2026-06-01T00:00:00.000001" in run("update-fact", tmp_path / "warehouse", tmp_path / "fact")
+def test_ingested_files_are_listed_and_update_the_fact(run, ingested, tmp_path):
+    assert "|orders/2026-06-01/batch.csv|orders|2026-06-0100:00:00|9|2|" in run("status", ingested, "--of", "files")
+    assert "2026-06-02T00:00:00.000001" in run("update-fact", ingested, tmp_path)
+
+
+def test_a_ready_made_query_runs_on_the_ingested_tables(spark, run, ingested, tmp_path):
+    assert "|172.0|" in run("query", "total_revenue", ingested / "raw", tmp_path)
+    assert rows_of(Snapshot.latest(spark, str(tmp_path)).read("total_revenue")) == [(172.0,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "read", "measure", "expected"),
+    [
+        ("clean_orders", orders.CLEAN_ORDERS.read, "sum(quantity)", 11),
+        ("customer_versions", customers.CUSTOMER_VERSIONS.read, "count(*)", 3),
+        ("daily_revenue", orders.daily_revenue, "sum(revenue)", 146.5),
+        ("order_payments", payments.MATCHES.read, "count(paid_at)", 2),
+        ("low_stock", stock.LOW_STOCK.read, "count(*)", 2),
+        ("load_requests", triggers.load_requests, "count(DISTINCT feed)", 5),
+    ],
+)
+def test_a_stream_runs_on_the_ingested_tables(spark, run, ingested, tmp_path, name, read, measure, expected):
+    run("stream", name, ingested / "raw", tmp_path)
+    assert read(Snapshot.latest(spark, str(tmp_path))).selectExpr(measure).first()[0] == expected
+
+
+@pytest.mark.parametrize(("command", "jobs"), [("query", QUERIES), ("stream", STREAMS)])
+def test_help_says_what_each_named_job_does(capsys, command, jobs):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    printed = capsys.readouterr().out
+    assert all(name in printed and job.__doc__ in printed for name, job in jobs.items())

@@ -114,6 +114,25 @@ def test_a_replayed_history_is_sound(spark, awkward_data):
     assert rows_of(history_problems(history, "customer_id")) == []
 
 
+def test_a_daily_replay_misses_a_price_that_is_taken_back_the_same_day(spark):
+    prices = {"01T08": "5", "02T08": "50", "02T09": "5.0", "03T08": "60", "03T09": "6"}
+    rows = [("P1", "Lamp", "Home", price, None, f"2025-01-{when}:00") for when, price in prices.items()]
+    history = scd2.replay(valid_rows(raw_table(spark, PRODUCTS, rows), PRODUCTS), scd2.PRICE, daily=True)
+    assert rows_of(history.select(F.day(START), F.day(END), "price")) == [(1, 3, 5.0), (3, None, 6.0)]
+
+
+def test_a_repaired_history_is_sound_and_has_every_customer(spark, awkward_data):
+    damaged = scd2.adopt(read_input(spark, awkward_data, "customer_history"), CUSTOMER)
+    repaired = materialize(scd2.repair(damaged, CUSTOMER))
+    assert history_problems(damaged, "customer_id").select("problem").distinct().count() == 6
+    assert rows_of(history_problems(repaired, "customer_id")) == []
+    assert rows_of(scd2.current(repaired).select("customer_id")) == rows_of(damaged.select("customer_id").distinct())
+
+
+def test_repair_leaves_a_sound_history_alone(replayed):
+    assert rows_of(scd2.repair(replayed, CUSTOMER)) == rows_of(replayed)
+
+
 def test_upsert_overwrites_whole_rows_and_can_be_repeated(spark):
     def products(*rows):
         return clean(raw_table(spark, PRODUCTS, [(key, "Lamp", "Home", *rest) for key, *rest in rows]), PRODUCTS)

@@ -37,6 +37,7 @@ UNSORTED = [
     (plans.scd2_replay, operator_sql.REPLAYED_CUSTOMERS),
     (plans.scd1_refresh, plan_sql.REFRESHED_PRODUCTS),
     (plans.scd1_upsert, plan_sql.UPSERTED_PRODUCTS),
+    (operators.product_price_history, operator_sql.PRICE_HISTORY),
     (plans.fact_orders, operator_sql.ORDER_FACT),
     (plans.fact_inventory, operator_sql.INVENTORY_FACT),
     (plans.fact_orders_incremental, plan_sql.ORDER_FACT_CHANGES),
@@ -46,11 +47,15 @@ UNSORTED = [
     (quality.feed_profile, quality_sql.FEED_PROFILE),
     (quality.duplicate_keys, quality_sql.DUPLICATE_KEYS),
     (quality.row_disposition, quality_sql.ROW_DISPOSITION),
+    (quality.unloaded_keys, quality_sql.UNLOADED_KEYS),
     (quality.scd2_validate, quality_sql.HISTORY_PROBLEMS),
+    (plans.scd2_repair, operator_sql.REPAIRED_CUSTOMERS),
     (quality.grain_violations, quality_sql.GRAIN_VIOLATIONS),
     (quality.orphan_keys, quality_sql.ORPHAN_KEYS),
+    (quality.misspelled_keys, quality_sql.MISSPELLED_KEYS),
     (quality.revenue_reconciliation, quality_sql.REVENUE_RECONCILIATION),
     (quality.revenue_restatement, quality_sql.REVENUE_RESTATEMENT),
+    (quality.late_orders, quality_sql.LATE_ORDERS),
     (quality.load_volume_anomalies, quality_sql.VOLUME_ANOMALIES),
     (quality.customer_identity_groups, quality_sql.IDENTITY_GROUPS),
     (reports.total_revenue, report_sql.TOTAL_REVENUE),
@@ -64,12 +69,15 @@ UNSORTED = [
     (reports.top_products_by_state, report_sql.TOP_PRODUCTS_BY_STATE),
     (reports.customer_rfm, report_sql.RFM_SCORES),
     (reports.cohort_retention, report_sql.COHORT_RETENTION),
+    (reports.customer_moves, report_sql.STATE_MOVES),
     (reports.product_abc_classes, report_sql.ABC_CLASSES),
     (reports.product_affinity, report_sql.PRODUCT_AFFINITY),
     (reports.unpaid_order_ageing, report_sql.UNPAID_ORDER_AGEING),
+    (reports.payment_recovery, report_sql.PAYMENT_RECOVERY),
     (reports.stock_days_of_cover, report_sql.DAYS_OF_COVER),
     (reports.month_end_stock, report_sql.MONTH_END_STOCK),
     (reports.stock_transfer_plan, report_sql.TRANSFER_PLAN),
+    (reports.replenishment_plan, report_sql.REPLENISHMENT_PLAN),
 ]
 SORTED = [
     (reports.top_customers, report_sql.TOP_CUSTOMERS),

@@ -1,31 +1,61 @@
 """The command line: one subcommand for each job that a scheduler or an operator starts."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
-from tillhouse.feeds import FEEDS
-from tillhouse.plans import incremental, publish
-from tillhouse.plans.curate import adopt_customer_history
+from tillhouse.feeds import FEEDS_BY_NAME
+from tillhouse.models import queries as model_queries
+from tillhouse.operators import queries as operator_queries
+from tillhouse.plans import curate, incremental, publish
+from tillhouse.plans import queries as plan_queries
 from tillhouse.plans.load import run_load
+from tillhouse.plans.status import fact_coverage, ingested_files, stored_rows
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.deliveries import check_folder
+from tillhouse.reports import queries as report_queries
 from tillhouse.run import JOB_NAME, Run
 from tillhouse.session import build_session, settings
 from tillhouse.sources.csv_files import feed_folders, folder_lines
 from tillhouse.sources.tables import Snapshot, publish_table
 from tillhouse.streaming import arrivals
+from tillhouse.streaming import jobs as stream_jobs
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _public_functions(operator_queries, plan_queries, quality_queries, report_queries, model_queries)
+STREAMS = _public_functions(stream_jobs)
+SUMMARIES = {"rows": stored_rows, "files": ingested_files, "months": fact_coverage}
+
+
+def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a verdict on every file in the landing folder."""
+    publish_table(check_folder(spark, args.landing), "file_check", args.output).groupBy("verdict").count().show()
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the five CSV feed folders into the warehouse. Repeat it with the same --run-time to restart it."""
+    feeds = dict(FEEDS_BY_NAME)
+    for name, column in args.extra_column:
+        feeds[name] = feeds[name].with_columns(column)
     run = Run.at(args.run_time, args.job_name)
     print(f"Run {run.id} at {run.time.isoformat()}")
-    feeds = [feed.with_columns(*[name for owner, name in args.extra_column if owner == feed.name]) for feed in FEEDS]
-    warehouse = run_load(spark, feed_folders(args.landing), args.warehouse, run, feeds=feeds, archived=args.archived)
+    folders = feed_folders(args.landing)
+    warehouse = run_load(spark, folders, args.warehouse, run, feeds=list(feeds.values()), archived=args.archived)
     warehouse.reconciliation.read(run.label).show(truncate=False)
 
 
@@ -41,13 +71,13 @@ def update_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update an order fact in the output folder from the rows that were ingested since its bookmark."""
     warehouse = Warehouse(spark, args.warehouse)
     raw = {feed.name: warehouse.raw(feed).read() for feed in incremental.ORDER_FEEDS}
-    snapshot = incremental.update_order_fact(args.output, raw, Run.at(datetime.now(timezone.utc)), args.until)
+    snapshot = incremental.update_order_fact(args.output, raw, Run.now(), args.until)
     print(f"Arrivals before {incremental.bookmark(snapshot).isoformat()} are applied")
 
 
 def adopt_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a new warehouse from an existing Type 2 customer dimension in Parquet."""
-    adopt_customer_history(Warehouse(spark, args.warehouse), spark.read.parquet(args.history))
+    curate.adopt_customer_history(Warehouse(spark, args.warehouse), spark.read.parquet(args.history), args.repair)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,15 +92,21 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.sql(args.query).show(args.rows, truncate=False)
 
 
+def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point the views in a database of Spark's catalog at the last load, for other sessions and dashboards."""
+    publish.publish_to_catalog(Warehouse(spark, args.warehouse).snapshot(), args.database)
+
+
 def alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the failed loads, failed reconciliations and silently dead loads found in the logs."""
     raised = publish.publish_alerts(Warehouse(spark, args.warehouse), args.output)
     raised.orderBy("alert_timestamp", ascending=False).show(truncate=False)
 
 
-def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a verdict on every file in the landing folder."""
-    publish_table(check_folder(spark, args.landing), "file_check", args.output).groupBy("verdict").count().show()
+def status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sum up what the warehouse holds: rows per table and log, ingested files, or the months of the order fact."""
+    summary = SUMMARIES[args.of](Warehouse(spark, args.warehouse))
+    summary.orderBy(*summary.columns).show(args.rows, truncate=False)
 
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,32 +115,56 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made check, report or model on a folder of input tables, and publish its result."""
+    publish_table(QUERIES[args.name](spark, args.inputs), args.name, args.output).show(args.rows)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep tables in the output folder up to date with a folder of growing input tables."""
+    STREAMS[args.name](spark, args.inputs, args.output, args.every).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(job, *positionals: str) -> argparse.ArgumentParser:
+    def command(job: Callable, *positionals: str, names: dict[str, Callable] | None = None) -> argparse.ArgumentParser:
         options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
+        if names:
+            options.add_argument("name", choices=names, metavar="name", help="one of those below")
+            options.formatter_class = argparse.RawDescriptionHelpFormatter
+            options.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in names.items())
         for name in positionals:
             options.add_argument(name)
         return options
 
+    rows = {"type": int, "default": 50, "help": "how many rows to print"}
+    every = {"help": "keep running and look this often, such as '5 minutes'"}
+
+    command(check_files, "landing", "output")
     loading = command(load, "landing", "warehouse")
-    loading.add_argument("--run-time", type=_instant, default=datetime.now(timezone.utc), help="ISO time; default now")
+    loading.add_argument("--run-time", type=_instant, default=Run.now().time, help="ISO time; default now")
     loading.add_argument("--job-name", default=JOB_NAME, help="the name in the logs")
     loading.add_argument("--archived", action="store_true", help="files may state source_file and arrived_at")
     loading.add_argument("--extra-column", nargs=2, action="append", default=[], metavar=("FEED", "COLUMN"))
     watching = command(watch, "landing", "warehouse")
-    watching.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+    watching.add_argument("--every", **every)
     watching.add_argument("--ingest-only", action="store_true", help="fill the raw tables without loading")
     command(update_fact, "warehouse", "output").add_argument("--until", type=_instant, help="the new bookmark")
-    command(adopt_history, "history", "warehouse")
+    adopting = command(adopt_history, "history", "warehouse")
+    adopting.add_argument("--repair", action="store_true", help="mend copies, flags, gaps and overlaps")
     command(report, "warehouse", "output")
-    command(sql, "warehouse", "query").add_argument("--rows", type=int, default=50, help="how many rows to print")
+    command(sql, "warehouse", "query").add_argument("--rows", **rows)
+    command(catalog, "warehouse", "database")
     command(alerts, "warehouse", "output")
-    command(check_files, "landing", "output")
+    summing_up = command(status, "warehouse")
+    summing_up.add_argument("--of", choices=SUMMARIES, default="rows")
+    summing_up.add_argument("--rows", **rows)
     command(unused, "warehouse").add_argument("--keep", type=int, default=3, help="how many versions to keep")
+    command(query, "inputs", "output", names=QUERIES).add_argument("--rows", **rows)
+    command(stream, "inputs", "output", names=STREAMS).add_argument("--every", **every)
     return parser
 
 

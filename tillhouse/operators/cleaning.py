@@ -36,12 +36,18 @@ def parsed(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.withColumns({name: PARSERS[kind](F.col(name)) for name, kind in feed.types.items()})
 
 
+def column_checks(feed: Feed) -> dict[str, Column]:
+    """For each essential column of a parsed row, whether it has a value and that passes its range check."""
+    return (
+        {name: F.isnotnull(name) for name in feed.essential}
+        | {name: F.col(name) > 0 for name in feed.positive}
+        | {name: F.col(name) >= 0 for name in feed.non_negative}
+    )
+
+
 def is_valid(feed: Feed) -> Column:
-    """Whether a parsed row has every essential value and passes the range checks."""
-    checks = [F.isnotnull(name) for name in feed.essential if name not in feed.positive + feed.non_negative]
-    checks += [F.col(name) > 0 for name in feed.positive]
-    checks += [F.col(name) >= 0 for name in feed.non_negative]
-    return reduce(and_, checks)
+    """Whether a parsed row passes the checks of all its columns."""
+    return reduce(and_, column_checks(feed).values())
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:

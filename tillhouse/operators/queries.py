@@ -59,6 +59,12 @@ def scd2_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select(*orders.columns, *details)
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price that a product had at the end of a day and for how long, which the dimension forgets."""
+    prices = scd2.replay(read_valid(spark, data_dir, PRODUCTS), scd2.PRICE, daily=True)
+    return prices.select("product_id", "price", scd2.START, scd2.END)
+
+
 def one_payment_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once, with its amount, its decisive payment and its number of payments."""
     payments = latest_rows(read_valid(spark, data_dir, PAYMENTS), PAYMENTS)

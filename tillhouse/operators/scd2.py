@@ -1,7 +1,7 @@
 """Type 2 dimensions: one row per version of a key, valid from its start date up to its end date.
 
-A stored history may be damaged: a key can have several current versions or none. The operators keep such
-rows as they are, and reduce a key's versions by aggregation, so none needs them together in one task.
+A stored history may be damaged: a key can have several current versions or none. Only ``repair`` changes
+such rows. No operator needs all versions of a key together in one task.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, Feed
+from tillhouse.feeds import CUSTOMERS, PRODUCTS, Feed
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.cleaning import survivor_order
 from tillhouse.operators.joins import as_of, lookup
@@ -34,6 +34,8 @@ class Dimension:
 
 
 CUSTOMER = Dimension(CUSTOMERS, tracked=("customer_name", "email", "city", "state"))
+HOME_STATE = Dimension(CUSTOMERS, tracked=("state",))
+PRICE = Dimension(PRODUCTS, tracked=("price",))
 
 
 def with_record_hash(rows: DataFrame, dimension: Dimension) -> DataFrame:
@@ -120,23 +122,54 @@ def merge(history: DataFrame, snapshot: DataFrame, dimension: Dimension, run: Ru
     return merge_actions(history, snapshot, dimension, run).drop("merge_action")
 
 
-def replay(valid: DataFrame, dimension: Dimension) -> DataFrame:
+def replay(valid: DataFrame, dimension: Dimension, daily: bool = False) -> DataFrame:
     """The history that a load at every arrival of these valid feed rows would have built.
 
-    A key's deliveries are first compared within each day. A change between a day's first and last is a
-    version that ends that same day, so at most two rows a day go on to be compared across days.
+    With ``daily`` there is one load at the end of each day, which doesn't see a change that was undone by then.
     """
-    key, digest = dimension.key, F.col("record_hash")
-    deliveries = first_per_key(valid, [key, "arrived_at"], survivor_order(valid, dimension.feed))
-    dated = with_record_hash(deliveries, dimension).withColumn(START, utc_date("arrived_at"))
+    dated = valid.withColumn(START, utc_date("arrived_at"))
+    load = START if daily else "arrived_at"
+    deliveries = first_per_key(dated, [dimension.key, load], survivor_order(valid, dimension.feed))
+    return _chained(deliveries.withColumnRenamed("arrived_at", "processed_timestamp"), dimension)
+
+
+def repair(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """A sound history from a damaged one, trusting only when each version started and was opened.
+
+    Every version ends where the next one starts, and the last is current, since no load closes a version
+    without opening another. One that changes nothing is dropped. Of rivals opened at the same moment, the
+    one with the smallest values stays. A sound history without such idle versions comes out as it was.
+    """
+    openings = history.drop(END, "current_flag")
+    moment = [dimension.key, START, "processed_timestamp"]
+    return _chained(first_per_key(openings, moment, list(map(F.asc_nulls_last, openings.columns))), dimension)
+
+
+def version_on(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+    """Add to each row the version of its key that was valid on its ``day``, or nulls if there was none.
+
+    The history's versions must not overlap. Each distinct key and day is resolved once.
+    """
+    lasting = history.filter(F.col(END).isNull() | (F.col(END) > F.col(START)))
+    resolved = as_of(rows.select(key, day).distinct(), lasting, key, day, since=START)
+    return lookup(rows, resolved.filter(F.col(END).isNull() | (F.col(END) > F.col(day))), [key, day])
 
-    within_day = Window.partitionBy(key, START).orderBy("arrived_at")
+
+def _chained(openings: DataFrame, dimension: Dimension) -> DataFrame:
+    """Turn rows that are unique by key, start date and ``processed_timestamp`` into a history of their changes.
+
+    A key's rows are first compared within each day. A change between a day's first and last is a version
+    that ends that same day, so at most two rows a day go on to be compared across days.
+    """
+    key, digest = dimension.key, F.col("record_hash")
+    within_day = Window.partitionBy(key, START).orderBy("processed_timestamp")
     changes = (
-        dated.withColumn("previous", F.lag(digest).over(within_day))
+        with_record_hash(openings, dimension)
+        .withColumn("previous", F.lag(digest).over(within_day))
         .filter(~digest.eqNullSafe(F.col("previous")))
         .withColumn("mid_day", F.col("previous").isNotNull() & F.lead(digest).over(within_day).isNotNull())
     )
-    across_days = Window.partitionBy(key).orderBy("arrived_at")
+    across_days = Window.partitionBy(key).orderBy(START, "processed_timestamp")
     first_and_last = (
         changes.filter(~F.col("mid_day"))
         .withColumn("previous", F.coalesce("previous", F.lag(digest).over(across_days)))
@@ -144,21 +177,8 @@ def replay(valid: DataFrame, dimension: Dimension) -> DataFrame:
         .withColumn(END, F.lead(START).over(across_days))
     )
     versions = first_and_last.unionByName(changes.filter("mid_day").withColumn(END, F.col(START)))
-    return _in_stored_order(
-        versions.drop("previous", "mid_day")
-        .withColumn("current_flag", F.when(F.col(END).isNull(), "Y").otherwise("N"))
-        .withColumnRenamed("arrived_at", "processed_timestamp")
-    )
-
-
-def version_on(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
-    """Add to each row the version of its key that was valid on its ``day``, or nulls if there was none.
-
-    The history's versions must not overlap. Each distinct key and day is resolved once.
-    """
-    lasting = history.filter(F.col(END).isNull() | (F.col(END) > F.col(START)))
-    resolved = as_of(rows.select(key, day).distinct(), lasting, key, day, since=START)
-    return lookup(rows, resolved.filter(F.col(END).isNull() | (F.col(END) > F.col(day))), [key, day])
+    flag = F.when(F.col(END).isNull(), "Y").otherwise("N")
+    return _in_stored_order(versions.drop("previous", "mid_day").withColumn("current_flag", flag))
 
 
 def _current_hash_range() -> list[Column]:

@@ -177,6 +177,35 @@ SELECT * EXCLUDE (arrived_at), arrived_at::DATE AS effective_start_date,
        if(effective_end_date IS NULL, 'Y', 'N') AS current_flag, arrived_at AS processed_timestamp
 FROM changes"""
 
+REPAIRED_CUSTOMERS = f"""
+WITH openings AS (
+    SELECT * FROM ({STORED_CUSTOMER_VERSIONS})
+    QUALIFY row_number() OVER (PARTITION BY customer_id, effective_start_date, processed_timestamp
+                               ORDER BY customer_name, email, city, state, gender) = 1),
+changes AS (
+    SELECT * FROM openings
+    QUALIFY record_hash IS DISTINCT FROM lag(record_hash) OVER (
+        PARTITION BY customer_id ORDER BY effective_start_date, processed_timestamp))
+SELECT * REPLACE (lead(effective_start_date) OVER in_order AS effective_end_date,
+                  if(lead(effective_start_date) OVER in_order IS NULL, 'Y', 'N') AS current_flag)
+FROM changes WINDOW in_order AS (PARTITION BY customer_id ORDER BY effective_start_date, processed_timestamp)"""
+
+
+def daily_changes(valid: str, key: str, value: str, tie_order: str) -> str:
+    """The ``day`` on which a key's value at midnight differs from the ``previous`` one, and its ``first_day``."""
+    return f"""
+SELECT *, lag({value}) OVER in_order AS previous, row_number() OVER in_order = 1 AS first_day
+FROM (SELECT {key}, {value}, arrived_at::DATE AS day FROM ({valid})
+      QUALIFY row_number() OVER (PARTITION BY {key}, day ORDER BY arrived_at DESC, {tie_order}) = 1)
+WINDOW in_order AS (PARTITION BY {key} ORDER BY day)
+QUALIFY first_day OR {value} IS DISTINCT FROM previous"""
+
+
+PRICE_HISTORY = f"""
+SELECT product_id, price, day AS effective_start_date,
+       lead(day) OVER (PARTITION BY product_id ORDER BY day) AS effective_end_date
+FROM ({daily_changes(VALID_PRODUCTS, "product_id", "price", "product_name, category, price")})"""
+
 ORDERS_WITH_CUSTOMER_OF_THE_DAY = f"""
 SELECT order_id, o.customer_id, order_date, customer_name, city, state, effective_start_date
 FROM ({CLEAN_ORDERS}) o LEFT JOIN ({REPLAYED_CUSTOMERS}) v

@@ -12,12 +12,16 @@ from tillhouse.run import Run
 from tillhouse.sources.tables import Draft
 
 
-def adopt_customer_history(warehouse: Warehouse, history: DataFrame) -> None:
-    """Start a warehouse from a Type 2 customer dimension that was kept elsewhere."""
+def adopt_customer_history(warehouse: Warehouse, history: DataFrame, repair: bool = False) -> None:
+    """Start a warehouse from a Type 2 customer dimension that was kept elsewhere.
+
+    Without ``repair`` its faults stay, and a customer with two current versions has every order twice in the fact.
+    """
     draft = warehouse.begin()
     if draft.has(DIM_CUSTOMER):
         raise ValueError(f"{warehouse.root} already has a customer dimension")
-    draft.replace(DIM_CUSTOMER, scd2.adopt(history, CUSTOMER))
+    adopted = scd2.adopt(history, CUSTOMER)
+    draft.replace(DIM_CUSTOMER, scd2.repair(adopted, CUSTOMER) if repair else adopted)
     draft.publish()
 
 

@@ -1,5 +1,7 @@
 """Serving a warehouse: its tables as SQL views, its reports for dashboards, its alerts for the people on call."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillhouse.sources.tables import Draft, Snapshot, publish_table
 
 
 def register_views(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """Make the tables of one load available to SQL under their names, and return them by name.
+    """Make the tables of one load available to this session's SQL under their names, and return them by name.
 
     ``products`` is the product dimension. ``customers`` has only the current customer versions, so that
     joining it to a fact doesn't count revenue once per past address.
@@ -27,6 +29,18 @@ def register_views(snapshot: Snapshot) -> dict[str, DataFrame]:
     return views
 
 
+def publish_to_catalog(snapshot: Snapshot, database: str) -> None:
+    """Store the same views in an existing database of the catalog, where every session on its metastore finds them.
+
+    A view is switched to the new load in one step, and queries that are running go on reading the old files.
+    """
+    views = {table: _select_all(snapshot, table) for table in CURATED_TABLES}
+    views["products"] = views[DIM_PRODUCT]
+    views["customers"] = f"SELECT * FROM ({views[DIM_CUSTOMER]}) WHERE current_flag = 'Y'"
+    for name, query in views.items():
+        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
+
 def publish_reports(snapshot: Snapshot, report_folder: str) -> Snapshot:
     """Write every business report of one load to a folder of its own, and replace them all at once."""
     spark, views = snapshot.spark, register_views(snapshot)
@@ -62,3 +76,13 @@ def control_totals(reports: Snapshot) -> DataFrame:
 def publish_alerts(warehouse: Warehouse, alert_folder: str) -> DataFrame:
     """Write the alerts that the warehouse's logs raise to a folder, from which a notifier can deliver them."""
     return publish_table(run_alerts(warehouse.audit.read(), warehouse.reconciliation.read()), "alerts", alert_folder)
+
+
+def _select_all(snapshot: Snapshot, table: str) -> str:
+    """SQL that reads a curated table with its stored types, even one that has no file to take them from."""
+    columns, (path,) = snapshot.read(table).dtypes, snapshot.paths(table)
+    folder = Folder(snapshot.spark, path)
+    if folder.size() == 0:
+        return "SELECT " + ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns) + " LIMIT 0"
+    values = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns)
+    return f"SELECT {values} FROM parquet.`{unquote(folder.uri)}`"

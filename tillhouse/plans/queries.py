@@ -71,6 +71,13 @@ def scd2_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(scd2.replay(read_valid(spark, data_dir, CUSTOMERS), scd2.CUSTOMER), DIM_CUSTOMER)
 
 
+def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the earlier customer history without its copies, broken flags, gaps and overlaps."""
+    warehouse = _new_warehouse(spark)
+    curate.adopt_customer_history(warehouse, read_input(spark, data_dir, "customer_history"), repair=True)
+    return warehouse.snapshot().read(DIM_CUSTOMER)
+
+
 def scd1_refresh(spark: SparkSession, data_dir: str, run: Run = YEAR_END_RUN) -> DataFrame:
     """Rebuild the product dimension from the whole feed."""
     draft = _new_warehouse(spark).begin()

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.feeds import Feed
 from tillhouse.sources.csv_files import SKIPPED_FILES_SCHEMA
+from tillhouse.sources.inputs import input_path
 from tillhouse.sources.logs import AUDIT_SCHEMA, RECONCILIATION_SCHEMA, Log, reject_log
 from tillhouse.sources.tables import Draft, Snapshot
 
@@ -31,9 +32,14 @@ class Warehouse:
         """Start changing the curated tables."""
         return Draft.begin(self.spark, self.root)
 
+    @property
+    def raw_folder(self) -> str:
+        """The raw tables, laid out as the input of the ready-made queries and streams."""
+        return f"{self.root}/raw"
+
     def raw(self, feed: Feed) -> Log:
         """The rows of a feed that were ingested as their files arrived."""
-        return Log(self.spark, f"{self.root}/raw/{feed.name}", feed.raw_schema, "parquet")
+        return Log(self.spark, input_path(self.raw_folder, f"raw_{feed.name}"), feed.raw_schema, "parquet")
 
     def rejects(self, feed: Feed) -> Log:
         return reject_log(self.spark, self.root, feed)

@@ -1,10 +1,9 @@
 """Finding the accounts that belong to one person."""
 
-import string
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import folded
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup, splittable_join
 
@@ -17,8 +16,8 @@ def identity_groups(accounts: DataFrame) -> DataFrame:
     thousands of links and not millions. A group is named after its smallest id.
     """
     accounts = accounts.select("customer_id", "email").dropna()
-    address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
-    uses = accounts.filter(F.col("email").contains("@")).select("customer_id", address.alias("address")).distinct()
+    address = folded("email").alias("address")
+    uses = accounts.filter(F.col("email").contains("@")).select("customer_id", address).distinct()
     shared = (
         uses.groupBy("address")
         .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("accounts"))

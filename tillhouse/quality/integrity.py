@@ -39,24 +39,26 @@ def grain_violations(orders: DataFrame, payments: DataFrame, inventory: DataFram
 
 
 def orphan_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """References without a clean parent. ``in_raw_feed`` tells a parent lost in cleaning from one never sent."""
+    """The ``orphans`` of all relations."""
+    return union_all(orphans(raw, relation) for relation in RELATIONS)
 
-    def orphans(relation: str, child: Feed, parent: Feed) -> DataFrame:
-        references = clean(raw[child.name], child).groupBy(parent.key).count()
-        delivered = parsed(raw[parent.name], parent).groupBy(parent.key)
-        parents = delivered.agg((F.count_if(is_valid(parent)) > 0).alias("is_clean"))
-        return (
-            references.join(parents, parent.key, "left")
-            .filter(~F.col("is_clean").eqNullSafe(True))
-            .select(
-                F.lit(relation).alias("relation"),
-                F.col(parent.key).alias("missing_key"),
-                F.col("count").alias("row_count"),
-                F.isnotnull("is_clean").alias("in_raw_feed"),
-            )
-        )
 
-    return union_all(orphans(relation, *feeds) for relation, feeds in RELATIONS.items())
+def orphans(raw: Mapping[str, DataFrame], relation: str) -> DataFrame:
+    """References without a clean parent. ``in_raw_feed`` tells a parent lost in cleaning from one never sent."""
+    child, parent = RELATIONS[relation]
+    references = clean(raw[child.name], child).groupBy(parent.key).count()
+    delivered = parsed(raw[parent.name], parent).groupBy(parent.key)
+    parents = delivered.agg((F.count_if(is_valid(parent)) > 0).alias("is_clean"))
+    return (
+        references.join(parents.hint("merge"), parent.key, "left")
+        .filter(~F.col("is_clean").eqNullSafe(True))
+        .select(
+            F.lit(relation).alias("relation"),
+            F.col(parent.key).alias("missing_key"),
+            F.col("count").alias("row_count"),
+            F.isnotnull("is_clean").alias("in_raw_feed"),
+        )
+    )
 
 
 def history_problems(history: DataFrame, key: str) -> DataFrame:
@@ -143,3 +145,22 @@ def revenue_restatement(orders: DataFrame, valid_products: DataFrame) -> DataFra
             money_sum(F.col("units") * now).alias("revenue_now"),
         )
     )
+
+
+def late_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per month, the orders that arrived or were last sent again after its end, to decide when to close a month.
+
+    ``orders`` are clean orders with the ``arrived_at`` of their surviving row.
+    """
+    days_late = F.date_diff(utc_date("arrived_at"), F.last_day("order_date"))
+    return (
+        facts.with_period(facts.with_product(orders.filter(F.isnotnull("order_date")), products))
+        .groupBy(*facts.PERIOD)
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.count_if(days_late > 0).alias("late_orders"),
+            F.count_if(days_late > 7).alias("over_a_week_late"),
+            F.coalesce(money_sum(F.when(days_late > 0, F.col("total_amount"))), F.lit(0.0)).alias("late_revenue"),
+            F.greatest(F.max(days_late), F.lit(0)).alias("days_until_final"),
+        )
+    )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PAYMENTS, PRODUCTS
+from tillhouse.operators.cleaning import latest_rows
 from tillhouse.operators.rows import union_all
-from tillhouse.quality import deliveries, identity, integrity, monitoring, profiling
+from tillhouse.quality import deliveries, identity, integrity, monitoring, profiling, repairs
 from tillhouse.sources.csv_files import text_lines
 from tillhouse.sources.inputs import read_all_raw, read_clean, read_input, read_raw, read_valid
 
@@ -63,6 +64,16 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_keys(read_all_raw(spark, data_dir))
 
 
+def unloaded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys that never came in a usable row, with the file and the columns to ask their sender about."""
+    return repairs.unloaded_keys(read_all_raw(spark, data_dir))
+
+
+def misspelled_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the parent of each orphaned reference that differs from it only in case or padding."""
+    return repairs.misspelled_keys(read_all_raw(spark, data_dir))
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's reported revenue into orders, repeats of them, and what was paid."""
     orders, products, payments = (read_clean(spark, data_dir, feed) for feed in (ORDERS, PRODUCTS, PAYMENTS))
@@ -74,6 +85,12 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.revenue_restatement(read_clean(spark, data_dir, ORDERS), read_valid(spark, data_dir, PRODUCTS))
 
 
+def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each month's revenue arrived or changed after the month had ended."""
+    orders = latest_rows(read_valid(spark, data_dir, ORDERS), ORDERS)
+    return integrity.late_orders(orders, read_clean(spark, data_dir, PRODUCTS))
+
+
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the past loads whose feed suddenly shrank or swelled."""
     return monitoring.volume_anomalies(read_input(spark, data_dir, "reconciliation_history"))

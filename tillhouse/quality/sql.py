@@ -1,5 +1,7 @@
 """The quality checks, restated as plain DuckDB SQL over the input tables for the tests to compare."""
 
+import string
+
 from tillhouse.feeds import FEEDS
 from tillhouse.operators.sql import (
     CLEAN_CUSTOMERS,
@@ -8,6 +10,7 @@ from tillhouse.operators.sql import (
     CLEAN_PAYMENTS,
     CLEAN_PRODUCTS,
     INVENTORY_FACT,
+    LATEST_ORDERS,
     ORDER_FACT,
     PRICED_ORDERS,
     VALID_PRODUCTS,
@@ -125,19 +128,69 @@ UNION ALL
 SELECT 'fact_inventory', NULL, product_id, warehouse_id, count(*)
 FROM ({INVENTORY_FACT}) GROUP BY product_id, warehouse_id HAVING count(*) > 1"""
 
+_RELATIONS = [
+    ("order_customer", "customer_id", CLEAN_ORDERS, CLEAN_CUSTOMERS, "raw_customers"),
+    ("order_product", "product_id", CLEAN_ORDERS, CLEAN_PRODUCTS, "raw_products"),
+    ("payment_order", "order_id", CLEAN_PAYMENTS, CLEAN_ORDERS, "raw_orders"),
+    ("inventory_product", "product_id", CLEAN_INVENTORY, CLEAN_PRODUCTS, "raw_products"),
+]
+
 ORPHAN_KEYS = " UNION ALL ".join(
     f"""
 SELECT '{relation}' AS relation, {key} AS missing_key, count(*) AS row_count,
        {key} IN (SELECT {key} FROM {raw_parent} WHERE {key} IS NOT NULL) AS in_raw_feed
 FROM ({child}) ANTI JOIN ({parent}) USING ({key}) GROUP BY {key}"""
-    for relation, key, child, parent, raw_parent in [
-        ("order_customer", "customer_id", CLEAN_ORDERS, CLEAN_CUSTOMERS, "raw_customers"),
-        ("order_product", "product_id", CLEAN_ORDERS, CLEAN_PRODUCTS, "raw_products"),
-        ("payment_order", "order_id", CLEAN_PAYMENTS, CLEAN_ORDERS, "raw_orders"),
-        ("inventory_product", "product_id", CLEAN_INVENTORY, CLEAN_PRODUCTS, "raw_products"),
+    for relation, key, child, parent, raw_parent in _RELATIONS
+)
+
+
+def _folded(text: str) -> str:
+    return f"translate(trim({text}, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+MISSPELLED_KEYS = " UNION ALL ".join(
+    f"""
+SELECT '{relation}' AS relation, missing_key, min({key}) AS suggested_key, row_count
+FROM (SELECT {key} AS missing_key, count(*) AS row_count FROM ({child}) ANTI JOIN ({parent}) USING ({key}) GROUP BY 1)
+JOIN ({parent}) ON {_folded(key)} = {_folded("missing_key")}
+GROUP BY missing_key, row_count HAVING count(*) = 1"""
+    for relation, key, child, parent, _ in _RELATIONS
+)
+
+
+def _unloaded(feed: str, clean: str, present: str, **numbers: str) -> str:
+    checks = {name: f"{name} IS NOT NULL" for name in present.split()} | numbers
+    key, faults = next(iter(checks)), ", ".join(f"if({check}, NULL, '{name}')" for name, check in checks.items())
+    return f"""
+SELECT '{feed}' AS feed, {key} AS business_key, count(*) OVER (PARTITION BY {key}) AS row_count,
+       {utc("arrived_at")} AS arrived_at, source_file, concat_ws(',', {faults}) AS faulty_columns
+FROM raw_{feed} ANTI JOIN ({clean}) USING ({key}) WHERE {key} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY arrived_at DESC, source_file DESC, faulty_columns DESC) = 1"""
+
+
+UNLOADED_KEYS = " UNION ALL ".join(
+    [
+        _unloaded("customers", CLEAN_CUSTOMERS, "customer_id customer_name email"),
+        _unloaded("products", CLEAN_PRODUCTS, "product_id product_name category", price=f"{as_number('price')} > 0"),
+        _unloaded("orders", CLEAN_ORDERS, "order_id customer_id product_id", quantity=f"{as_integer('quantity')} > 0"),
+        _unloaded("payments", CLEAN_PAYMENTS, "payment_id order_id payment_status payment_mode"),
+        _unloaded(
+            "inventory",
+            CLEAN_INVENTORY,
+            "inventory_id product_id warehouse_id",
+            **{name: f"{as_integer(name)} >= 0" for name in ("stock_quantity", "reorder_level")},
+        ),
     ]
 )
 
+LATE_ORDERS = f"""
+SELECT year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month, count(*) AS total_orders,
+       count(*) FILTER (days > 0) AS late_orders, count(*) FILTER (days > 7) AS over_a_week_late,
+       coalesce({money("if(days > 0, quantity * price, NULL)")}, 0) AS late_revenue,
+       greatest(max(days), 0)::INTEGER AS days_until_final
+FROM (SELECT *, arrived_at::DATE - last_day(order_date) AS days FROM ({LATEST_ORDERS}) WHERE order_date IS NOT NULL)
+LEFT JOIN ({CLEAN_PRODUCTS}) USING (product_id) GROUP BY 1, 2"""
+
 REVENUE_RECONCILIATION = f"""
 SELECT year, month, coalesce({money("total_amount")}, 0) AS reported_revenue,
        coalesce({money("if(nth = 1, total_amount, NULL)")}, 0) AS order_revenue,

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import PAID, REFUNDED
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.money import money_sum, round_money
-from tillhouse.operators import facts
+from tillhouse.operators import scd2
 from tillhouse.operators.windows import with_running_totals
 from tillhouse.session import materialize
 
@@ -77,25 +76,13 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def unpaid_order_ageing(orders: DataFrame, products: DataFrame, payments: DataFrame, today: date) -> DataFrame:
-    """Each customer's orders that were neither paid nor refunded, by how many days old they are."""
-    is_settled = F.bool_or(F.col("payment_status").isin(PAID, REFUNDED))
-    summarised = facts.with_payment_summary(orders, payments, is_settled=is_settled)
-    age = F.date_diff(F.lit(today), "order_date")
-    age_band = (
-        F.when(age.isNull(), "undated")
-        .when(age < 0, "future")
-        .when(age <= 30, "0-30")
-        .when(age <= 90, "31-90")
-        .when(age <= 365, "91-365")
-        .otherwise("over_365")
-    )
-    return (
-        facts.with_product(summarised.filter(~F.col("is_settled").eqNullSafe(True)), products)
-        .groupBy("customer_id", age_band.alias("age_band"))
-        .agg(
-            F.count("*").alias("open_orders"),
-            F.count_if(F.col("payment_count") > 0).alias("attempted_orders"),
-            money_sum("total_amount").alias("open_amount"),
-        )
-    )
+def state_moves(valid_customers: DataFrame) -> DataFrame:
+    """How many moves led from one state to another in each year, from every delivery of the customer feed.
+
+    A state counts once it has lasted to the end of a day, so a slip that is corrected at once is no move.
+    """
+    homes = scd2.replay(valid_customers, scd2.HOME_STATE, daily=True)
+    previous = F.lag("state").over(Window.partitionBy("customer_id").orderBy(scd2.START))
+    moves = homes.select(F.year(scd2.START), previous, "state").toDF("year", "from_state", "to_state")
+    between_states = moves.filter(F.col("from_state") != F.col("to_state"))
+    return between_states.groupBy(*moves.columns).agg(F.count("*").alias("moves"))

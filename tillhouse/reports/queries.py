@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.operators import facts
-from tillhouse.reports import customers, kpis, sales, sketches, stock
+from tillhouse.reports import customers, kpis, payments, sales, sketches, stock
 from tillhouse.run import YEAR_END_RUN
 from tillhouse.sources.inputs import read_clean, read_order_payments, read_sales, read_valid
 from tillhouse.sources.tables import publish_table
@@ -148,10 +148,20 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(read_clean(spark, data_dir, ORDERS))
 
 
+def customer_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved from each state to each other one, year by year."""
+    return customers.state_moves(read_valid(spark, data_dir, CUSTOMERS))
+
+
 def unpaid_order_ageing(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each customer's unsettled orders by age."""
-    orders, products, payments = (read_clean(spark, data_dir, feed) for feed in (ORDERS, PRODUCTS, PAYMENTS))
-    return customers.unpaid_order_ageing(orders, products, payments, today)
+    tables = (read_clean(spark, data_dir, feed) for feed in (ORDERS, PRODUCTS, PAYMENTS))
+    return payments.unpaid_order_ageing(*tables, today)
+
+
+def payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each payment mode, how many of the orders in which it failed were paid after all."""
+    return payments.payment_recovery(*(read_clean(spark, data_dir, feed) for feed in (ORDERS, PRODUCTS, PAYMENTS)))
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -173,6 +183,11 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.transfer_plan(_positions(spark, data_dir))
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has to be bought for each low position once the transfers are made."""
+    return stock.replenishment_plan(_positions(spark, data_dir))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a buyer sketch per category and month in ``folder``, and estimate every period from those."""
     monthly = sketches.buyer_sketches(read_sales(spark, data_dir))

@@ -11,7 +11,9 @@ from tillhouse.operators.sql import (
     PRICED_ORDERS,
     RUN_DATE,
     STOCK_POSITIONS,
+    VALID_CUSTOMERS,
     VALID_INVENTORY,
+    daily_changes,
     exact_sum,
     money,
     rounded_money,
@@ -200,3 +202,27 @@ SELECT product_id, spare.warehouse_id AS from_warehouse, need.warehouse_id AS to
        (least(spare.upto, need.upto) - greatest(spare.upto - spare.size, need.upto - need.size))::BIGINT AS units
 FROM queued spare JOIN queued need USING (product_id)
 WHERE spare.side = 1 AND need.side = -1 AND units > 0"""
+
+REPLENISHMENT_PLAN = f"""
+SELECT product_id, warehouse_id, reorder_level - stock_quantity AS shortfall,
+       coalesce(moved, 0)::BIGINT AS transfer_units, shortfall - transfer_units AS purchase_units
+FROM ({STOCK_POSITIONS})
+LEFT JOIN (SELECT product_id, to_warehouse AS warehouse_id, sum(units) AS moved FROM ({TRANSFER_PLAN}) GROUP BY ALL)
+USING (product_id, warehouse_id)
+WHERE stock_quantity < reorder_level"""
+
+STATE_MOVES = f"""
+SELECT year(day)::INTEGER AS year, previous AS from_state, state AS to_state, count(*) AS moves
+FROM ({daily_changes(VALID_CUSTOMERS, "customer_id", "state", "customer_name, email, city, state")})
+WHERE previous <> state GROUP BY ALL"""
+
+PAYMENT_RECOVERY = f"""
+WITH payments AS ({CLEAN_PAYMENTS}), successes AS (SELECT * FROM payments WHERE payment_status = 'SUCCESS'),
+failures AS (
+    SELECT DISTINCT order_id, payment_mode, order_id IN (SELECT order_id FROM successes) AS paid,
+           EXISTS (FROM successes s WHERE s.order_id = f.order_id AND s.payment_mode = f.payment_mode) AS same
+    FROM payments f WHERE payment_status = 'FAILED')
+SELECT payment_mode, count(*) AS failed_orders, count(*) FILTER (same) AS paid_in_same_mode,
+       count(*) FILTER (paid AND NOT same) AS paid_in_other_mode, count(*) FILTER (NOT paid) AS unpaid_orders,
+       {money("if(paid, NULL, total_amount)")} AS unpaid_amount
+FROM failures JOIN ({PRICED_ORDERS}) USING (order_id) GROUP BY payment_mode"""

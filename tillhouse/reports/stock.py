@@ -72,18 +72,42 @@ def transfer_plan(positions: DataFrame) -> DataFrame:
     stretch between two neighbouring ends lies within one need and one spare, and is one transfer. That
     takes one row per warehouse of the product; givers and receivers are never paired up.
     """
-    balance = F.col("stock_quantity") - F.col("reorder_level")
-    unbalanced = positions.filter(balance != 0).withColumns({"gives": balance > 0, "size": F.abs(balance)})
-    queue = Window.partitionBy("product_id", "gives").orderBy(F.desc("size"), "warehouse_id")
-    ends = unbalanced.repartition("product_id").withColumn("end", F.sum("size").over(queue))
-
     # Walking down the line, the last end seen of each kind belongs to the warehouse that covers the stretch.
     downwards = Window.partitionBy("product_id").orderBy(F.desc("end"))
     giver, receiver = (F.when(kind, F.col("warehouse_id")) for kind in (F.col("gives"), ~F.col("gives")))
-    stretches = ends.select(
+    stretches = _needs_and_spares(positions).select(
         "product_id",
         F.last(giver, ignorenulls=True).over(downwards).alias("from_warehouse"),
         F.last(receiver, ignorenulls=True).over(downwards).alias("to_warehouse"),
         (F.col("end") - F.lead("end", default=0).over(downwards)).alias("units"),
     )
     return stretches.dropna().filter(F.col("units") > 0)
+
+
+def replenishment_plan(positions: DataFrame) -> DataFrame:
+    """For each low position, how much of its shortfall ``transfer_plan`` covers and how much has to be bought."""
+    need, needs_ahead = F.col("size"), F.col("end") - F.col("size")
+    all_spares = F.sum(F.when(F.col("gives"), F.col("size")).otherwise(0)).over(Window.partitionBy("product_id"))
+    transferred = F.least(need, F.greatest(F.col("all_spares") - needs_ahead, F.lit(0)))
+    return (
+        _needs_and_spares(positions)
+        .withColumn("all_spares", all_spares)
+        .filter(~F.col("gives"))
+        .select(
+            *POSITION,
+            need.alias("shortfall"),
+            transferred.alias("transfer_units"),
+            (need - transferred).alias("purchase_units"),
+        )
+    )
+
+
+def _needs_and_spares(positions: DataFrame) -> DataFrame:
+    """Queue each product's needs, and the spares that it ``gives``, by ``size``; ``end`` is the running total.
+
+    A product has one position per warehouse, however many counts were delivered for it.
+    """
+    balance = F.col("stock_quantity") - F.col("reorder_level")
+    unbalanced = positions.filter(balance != 0).withColumns({"gives": balance > 0, "size": F.abs(balance)})
+    queue = Window.partitionBy("product_id", "gives").orderBy(F.desc("size"), "warehouse_id")
+    return unbalanced.repartition("product_id").withColumn("end", F.sum("size").over(queue))

@@ -23,6 +23,11 @@ class Run:
         """The run that is identified by its time, in milliseconds since the epoch."""
         return cls(round(time.timestamp() * 1000), time, job_name)
 
+    @classmethod
+    def now(cls) -> "Run":
+        """A run that starts at this moment."""
+        return cls.at(datetime.now(timezone.utc))
+
     @property
     def label(self) -> str:
         """The name of this run's batch in the logs."""

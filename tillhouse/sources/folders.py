@@ -36,8 +36,8 @@ class Folder:
         matches = self._fs.globStatus(self._at(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def size(self, name: str) -> int:
-        """The bytes in all files below the named entry."""
+    def size(self, name: str = "") -> int:
+        """The bytes in all files below the folder, or below the named entry in it."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:

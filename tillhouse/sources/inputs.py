@@ -1,4 +1,7 @@
-"""The input tables of the ready-made queries: a folder with one ``<name>.parquet`` file or folder each."""
+"""The input tables of the ready-made queries: a folder with one ``<name>.parquet`` file or folder each.
+
+The ``raw`` folder of a warehouse that ingests its files on arrival is such a folder, with the five feeds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +25,13 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its known schema so that no job is spent on inferring it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name), recursiveFileLookup=True)
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
