@@ -56,6 +56,20 @@ def test_a_ready_made_query_runs_on_the_ingested_tables(spark, run, ingested, tm
     assert rows_of(Snapshot.latest(spark, str(tmp_path)).read("total_revenue")) == [(172.0,)]
 
 
+def test_a_ready_made_query_takes_other_dates(run, ingested, tmp_path):
+    ageing = ("query", "unpaid_order_ageing", ingested / "raw", tmp_path)
+    assert "|C9|future|" in run(*ageing)
+    assert "|C9|0-30|" in run(*ageing, "--set", "today", "2026-03-01")
+    with pytest.raises(SystemExit, match="it has: today"):
+        run(*ageing, "--set", "tomorrow", "2026-03-01")
+
+
+def test_only_a_warehouse_with_ingested_rows_is_reloaded(run, ingested, tmp_path):
+    assert "|orders|10|6|2|7|FAIL|" in run("reload", ingested)
+    with pytest.raises(SystemExit, match="ingested no files"):
+        run("reload", tmp_path)
+
+
 @pytest.mark.parametrize(
     ("name", "read", "measure", "expected"),
     [

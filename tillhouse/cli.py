@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from types import ModuleType
 
 from pyspark.sql import SparkSession
@@ -14,7 +14,7 @@ from tillhouse.models import queries as model_queries
 from tillhouse.operators import queries as operator_queries
 from tillhouse.plans import curate, incremental, publish
 from tillhouse.plans import queries as plan_queries
-from tillhouse.plans.load import run_load
+from tillhouse.plans.load import load_raw_tables, run_load
 from tillhouse.plans.status import fact_coverage, ingested_files, stored_rows
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import queries as quality_queries
@@ -23,6 +23,7 @@ from tillhouse.reports import queries as report_queries
 from tillhouse.run import JOB_NAME, Run
 from tillhouse.session import build_session, settings
 from tillhouse.sources.csv_files import feed_folders, folder_lines
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Snapshot, publish_table
 from tillhouse.streaming import arrivals
 from tillhouse.streaming import jobs as stream_jobs
@@ -52,9 +53,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     feeds = dict(FEEDS_BY_NAME)
     for name, column in args.extra_column:
         feeds[name] = feeds[name].with_columns(column)
-    run = Run.at(args.run_time, args.job_name)
-    print(f"Run {run.id} at {run.time.isoformat()}")
-    folders = feed_folders(args.landing)
+    run, folders = _announced_run(args), feed_folders(args.landing)
     warehouse = run_load(spark, folders, args.warehouse, run, feeds=list(feeds.values()), archived=args.archived)
     warehouse.reconciliation.read(run.label).show(truncate=False)
 
@@ -67,10 +66,17 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
         job(lines, Warehouse(spark, args.warehouse), every=args.every).awaitTermination()
 
 
+def reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the warehouse from the rows that it has ingested, without reading any CSV file again."""
+    run, warehouse = _announced_run(args), Warehouse(spark, args.warehouse)
+    if not Folder(spark, warehouse.raw_folder).exists():
+        raise SystemExit(f"{warehouse.root} has ingested no files; a reload would empty its tables")
+    load_raw_tables(warehouse, warehouse.raw_tables(), run).reconciliation.read(run.label).show(truncate=False)
+
+
 def update_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update an order fact in the output folder from the rows that were ingested since its bookmark."""
-    warehouse = Warehouse(spark, args.warehouse)
-    raw = {feed.name: warehouse.raw(feed).read() for feed in incremental.ORDER_FEEDS}
+    raw = Warehouse(spark, args.warehouse).raw_tables()
     snapshot = incremental.update_order_fact(args.output, raw, Run.now(), args.until)
     print(f"Arrivals before {incremental.bookmark(snapshot).isoformat()} are applied")
 
@@ -117,7 +123,9 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made check, report or model on a folder of input tables, and publish its result."""
-    publish_table(QUERIES[args.name](spark, args.inputs), args.name, args.output).show(args.rows)
+    function = QUERIES[args.name]
+    result = function(spark, args.inputs, **{name: _argument(function, name, text) for name, text in args.set})
+    publish_table(result, args.name, args.output).show(args.rows)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,17 +149,19 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     rows = {"type": int, "default": 50, "help": "how many rows to print"}
+    pairs = {"nargs": 2, "action": "append", "default": []}
     every = {"help": "keep running and look this often, such as '5 minutes'"}
 
     command(check_files, "landing", "output")
     loading = command(load, "landing", "warehouse")
-    loading.add_argument("--run-time", type=_instant, default=Run.now().time, help="ISO time; default now")
-    loading.add_argument("--job-name", default=JOB_NAME, help="the name in the logs")
     loading.add_argument("--archived", action="store_true", help="files may state source_file and arrived_at")
-    loading.add_argument("--extra-column", nargs=2, action="append", default=[], metavar=("FEED", "COLUMN"))
+    loading.add_argument("--extra-column", **pairs, metavar=("FEED", "COLUMN"), help="also read this column")
     watching = command(watch, "landing", "warehouse")
     watching.add_argument("--every", **every)
     watching.add_argument("--ingest-only", action="store_true", help="fill the raw tables without loading")
+    for options in (loading, command(reload, "warehouse")):
+        options.add_argument("--run-time", type=_instant, default=Run.now().time, help="ISO time; default now")
+        options.add_argument("--job-name", default=JOB_NAME, help="the name in the logs")
     command(update_fact, "warehouse", "output").add_argument("--until", type=_instant, help="the new bookmark")
     adopting = command(adopt_history, "history", "warehouse")
     adopting.add_argument("--repair", action="store_true", help="mend copies, flags, gaps and overlaps")
@@ -163,7 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     summing_up.add_argument("--of", choices=SUMMARIES, default="rows")
     summing_up.add_argument("--rows", **rows)
     command(unused, "warehouse").add_argument("--keep", type=int, default=3, help="how many versions to keep")
-    command(query, "inputs", "output", names=QUERIES).add_argument("--rows", **rows)
+    querying = command(query, "inputs", "output", names=QUERIES)
+    querying.add_argument("--set", **pairs, metavar=("PARAMETER", "VALUE"), help="such as: today 2026-06-01")
+    querying.add_argument("--rows", **rows)
     command(stream, "inputs", "output", names=STREAMS).add_argument("--every", **every)
     return parser
 
@@ -175,6 +187,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(build_session(), args)
 
 
+def _announced_run(args: argparse.Namespace) -> Run:
+    run = Run.at(args.run_time, args.job_name)
+    print(f"Run {run.id} at {run.time.isoformat()}")
+    return run
+
+
+def _argument(function: Callable, name: str, text: str) -> object:
+    """Read text as the value of a function's optional parameter."""
+    optional = dict(list(inspect.signature(function).parameters.items())[2:])
+    if name not in optional:
+        raise SystemExit(f"{function.__name__} has no parameter {name}; it has: {', '.join(optional) or 'none'}")
+    readers = {date: date.fromisoformat, datetime: _instant, Run: lambda time: Run.at(_instant(time))}
+    return readers.get(optional[name].annotation, str)(text)
+
+
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)

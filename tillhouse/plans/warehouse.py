@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import Feed
+from tillhouse.feeds import FEEDS, Feed
 from tillhouse.sources.csv_files import SKIPPED_FILES_SCHEMA
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.logs import AUDIT_SCHEMA, RECONCILIATION_SCHEMA, Log, reject_log
@@ -41,6 +41,10 @@ class Warehouse:
         """The rows of a feed that were ingested as their files arrived."""
         return Log(self.spark, input_path(self.raw_folder, f"raw_{feed.name}"), feed.raw_schema, "parquet")
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """All ingested rows, by feed name."""
+        return {feed.name: self.raw(feed).read() for feed in FEEDS}
+
     def rejects(self, feed: Feed) -> Log:
         return reject_log(self.spark, self.root, feed)
 

@@ -25,6 +25,8 @@ from tillhouse.sources.folders import Folder
 
 FILE_COLUMNS = ("feed", "file_path", "arrived_at")
 SKIPPED_FILES_SCHEMA = "feed string, file_path string, arrived_at timestamp, verdict string"
+# A stream takes a backlog in batches of this size, so that a stop loses only so much work.
+BATCH_BYTES = 256 * 2**30
 
 
 def feed_folders(root: str) -> dict[str, str]:
@@ -42,12 +44,18 @@ def is_feed_file(file_path: Column) -> Column:
     return file_path.endswith(".csv") & feed_of(file_path).isin([feed.name for feed in FEEDS])
 
 
-def folder_lines(spark: SparkSession, folders: Mapping[str, str], streaming: bool = False) -> DataFrame:
-    """The lines of all ``.csv`` files below each feed's folder. A file arrived when it was last modified."""
+def folder_lines(
+    spark: SparkSession, folders: Mapping[str, str], streaming: bool = False, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The lines of all ``.csv`` files below each feed's folder. A file arrived when it was last modified.
+
+    A batch of a stream holds whole files, up to about ``batch_bytes`` of each feed.
+    """
+    # By default a stream ignores files that are a week older than the newest one it has seen.
+    stream_options = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
 
     def lines_of(feed_name: str, folder: str) -> DataFrame:
-        # By default a stream ignores files that are a week older than the newest one it has seen.
-        reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
+        reader = spark.readStream.options(**stream_options) if streaming else spark.read
         text = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
         return text.select(
             F.lit(feed_name).alias("feed"),

@@ -27,6 +27,9 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._fs.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._at(name)).isFile()
+
     def create(self) -> None:
         self._fs.mkdirs(self._at(""))
 

@@ -119,7 +119,8 @@ class Draft(Snapshot):
         """
         folder = Folder(spark, root)
         if not folder.exists(_MANIFESTS):
-            unlisted = folder.names("*/{write=*,*.parquet}")
+            unlisted = folder.names("*/write=*") or list(filter(folder.is_file, folder.names("*/*.parquet")))
+            # Another writer may have begun meanwhile, and then the tables are its own.
             if unlisted and not folder.exists(_MANIFESTS):
                 raise RuntimeError(f"{root} holds tables, such as {unlisted[0]}, but no {_MANIFESTS} folder")
             Folder(spark, f"{root}/{_MANIFESTS}").create()

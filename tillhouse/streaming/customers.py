@@ -34,7 +34,7 @@ def track_customers(raw_customers: DataFrame, root: str, run: Run, every: str |
 
 
 def _update_versions(batch: DataFrame, draft: Draft) -> None:
-    arrived = _DELIVERIES.append(draft, valid_rows(batch, CUSTOMERS).distinct())
+    arrived = _DELIVERIES.append(draft, valid_rows(batch, CUSTOMERS))
     earliest, latest = time_range(arrived, "arrived_at")
     if earliest is None:
         return

@@ -37,7 +37,7 @@ def match_payments(
 def _match_touched_orders(batch: DataFrame, draft: Draft) -> None:
     """Match again every order that the batch names, from all of its events so far."""
     earlier = _EVENTS.read(draft, matching=batch.select("order_id"))
-    events = _EVENTS.append(draft, batch.distinct()).unionByName(earlier)
+    events = _EVENTS.append(draft, batch).unionByName(earlier)
     first_arrivals = events.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at")).dropna()
     wait = F.unix_micros("paid_at") - F.unix_micros("ordered_at")
     matches = (

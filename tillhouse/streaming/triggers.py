@@ -65,7 +65,7 @@ def bursts(notices: DataFrame) -> DataFrame:
 def _update_requests(batch: DataFrame, draft: Draft) -> None:
     """Count again, for each feed, from the first burst that the batch's earliest notice can touch."""
     requests = load_requests(draft)
-    arrived = _NOTICES.append(draft, batch.distinct())
+    arrived = _NOTICES.append(draft, batch)
     earliest = arrived.groupBy("feed").agg(F.min(F.unix_micros("noticed_at")).alias("earliest"))
     in_reach = F.unix_micros("last_noticed_at") >= F.col("earliest") - QUIET_MICROS
     start = F.least("earliest", F.when(in_reach, F.unix_micros("first_noticed_at")))
