@@ -22,7 +22,7 @@ DATES = [
 COUNTS = ["0", "1", "2", "3", "5", "5", "8", " 13 ", "+21", "-1", "2.0", "2147483648", "n/a"]
 VALUES = {
     "customer_id": [*(f"C{n}" for n in range(14)), *["C0"] * 7, "c1", "C1 "],
-    "customer_name": ["Ada", "Ada", "Ada", 'Bo "B", Jr', "Zoë", "Zoe\N{COMBINING DIAERESIS}", "\U0001f600", "ﬁ", " "],
+    "customer_name": [*["Ada"] * 3, 'Bo "B", Jr', "Zoë", "Zoe\N{COMBINING DIAERESIS}", "\U0001f600", "ﬁ", " "],
     "email": [*["a@example.com"] * 4, " A@Example.com", "none", "NULL"],
     "city": ["Reno", "Reno", "reno", "NV", "a\\b"],
     "state": ["NV", "NV", "TX"],
@@ -69,7 +69,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "reconciliation_history": [_reconciliation_row(random) for _ in range(400)],
         "arrival_notices": [_notice(random, number, random.choice(files)[0]) for number in range(150)],
     }
-    return {name: rows + random.sample(rows, len(rows) // 8) for name, rows in tables.items()} | {"landing_files": files}
+    with_copies = {name: rows + random.sample(rows, len(rows) // 8) for name, rows in tables.items()}
+    return with_copies | {"landing_files": files}
 
 
 def _values(random: Random, columns) -> list:
@@ -124,6 +125,7 @@ def _notice(random: Random, number: int, path: str) -> tuple:
     def payload(action="created", named=path) -> str:
         return json.dumps({"action": action, "object": {"path": named}})
 
-    odd = [payload("removed"), payload(named=7), payload(named="orders/gone.csv"), payload()[:-1], payload() + "x", "[]"]
+    odd = [payload("removed"), payload(named=7), payload(named="orders/gone.csv")]
+    malformed = [payload()[:-1], payload() + "x", "[]"]
     noticed_at = at("2026-01-02") + timedelta(minutes=5 * random.randrange(60), microseconds=random.randrange(2))
-    return number, noticed_at, random.choice([payload()] * 18 + odd)
+    return number, noticed_at, random.choice([payload()] * 18 + odd + malformed)

@@ -17,7 +17,8 @@ def read(spark, landing, feed):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     write_file(tmp_path, "products/a.csv", f"\N{BYTE ORDER MARK}\r\n  \r\n{HEADERS['products']}\r\nP1, A ,\"\",1\r\n")
-    write_file(tmp_path, "products/x y/b+%20é.csv", 'price,note,"category",product_name,product_id,price\n2,n,c,B,P2,9,9')
+    reordered = 'price,note,"category",product_name,product_id,price\n2,n,c,B,P2,9,9'
+    write_file(tmp_path, "products/x y/b+%20é.csv", reordered)
     write_file(tmp_path, "products/renamed.csv", "id,product_name,category,price\nP3,C,c,3")
     write_file(tmp_path, "products/late header.csv", f"P4,D,c,4\n{HEADERS['products']}\nP5,E,c,5")
     write_file(tmp_path, "products/uploading.csv.tmp", f"{HEADERS['products']}\nP6,F,c,6")

@@ -45,8 +45,9 @@ def test_an_undated_order_is_both_rejected_and_loaded_and_a_bad_quantity_is_neit
 
 
 def test_digest_skips_nulls(spark):
-    versions = scd2.initial_load(snapshot(spark, customer("a", None, "Zoë"), customer("b", "Zoë", None)), CUSTOMER, FIRST)
-    assert rows_of(versions.select("record_hash")) == [(sha256("Ada||ada@example.com||Zoë".encode()).hexdigest(),)] * 2
+    incoming = snapshot(spark, customer("a", None, "Zoë"), customer("b", "Zoë", None))
+    digest = sha256("Ada||ada@example.com||Zoë".encode()).hexdigest()
+    assert rows_of(scd2.initial_load(incoming, CUSTOMER, FIRST).select("record_hash")) == [(digest,)] * 2
 
 
 def test_merge_treats_each_kind_of_key(spark):
@@ -55,7 +56,8 @@ def test_merge_treats_each_kind_of_key(spark):
     history = scd2.initial_load(stored, CUSTOMER, FIRST).withColumns(
         {END: F.when(has_left, F.lit(FIRST.date)), "current_flag": F.when(has_left, "N").otherwise("Y")}
     )
-    incoming = [customer("moved", "Elko"), customer("regendered", gender="X"), customer("returning"), customer("unseen")]
+    incoming = [customer("moved", "Elko"), customer("regendered", gender="X")]
+    incoming += [customer("returning"), customer("unseen")]
     merged = scd2.merge_actions(history, snapshot(spark, *incoming), CUSTOMER, SECOND)
     shown = ["customer_id", "merge_action", "city", "gender", START, END, "current_flag", "processed_timestamp"]
     assert rows_of(merged.select(*shown)) == [
@@ -101,7 +103,8 @@ def test_replay_opens_a_version_for_every_change_within_a_day(replayed):
 
 
 def test_a_day_of_change_gets_its_last_version(spark, replayed):
-    days = table(spark, "customer_id string, day date", [("a", date(2024, 12, 31)), ("a", date(2025, 1, 2)), ("a", None)])
+    rows = [("a", day) for day in (date(2024, 12, 31), date(2025, 1, 2), None)]
+    days = table(spark, "customer_id string, day date", rows)
     assert rows_of(scd2.version_on(days, replayed, "customer_id", "day").select("day", "city", START)) == [
         (date(2024, 12, 31), None, None),
         (date(2025, 1, 2), "Reno", date(2025, 1, 2)),

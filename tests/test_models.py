@@ -59,7 +59,8 @@ def test_a_payment_is_scored_without_its_own_status(spark, tmp_path, failures):
     past = [("FAILED" if n < failures else "SUCCESS", "CARD", date(2025, 1, 1)) for n in range(20)]
     later = [(status, "NEVER SEEN", CUTOFF) for status in ("FAILED", "SUCCESS", "PENDING")]
     fact = table(spark, "payment_status string, payment_mode string, order_date date", past + later).withColumns(
-        dict.fromkeys(["payment_id", "order_id", "category"], F.lit("x")) | {"quantity": F.lit(1), "total_amount": F.lit(9.0)}
+        dict.fromkeys(["payment_id", "order_id", "category"], F.lit("x"))
+        | {"quantity": F.lit(1), "total_amount": F.lit(9.0)}
     )
     scored = rows_of(payment_failures(fact, CUTOFF, str(tmp_path / "model")).select("failed", "failure_probability"))
     assert dict(scored) == pytest.approx({False: failures / 20, True: failures / 20}, abs=0.01)

@@ -48,7 +48,8 @@ def test_as_of_takes_the_latest_version_so_far(spark):
         since = max((since for owner, since in versions if owner == key and day and since <= day), default=None)
         return key, day, since, versions.get((key, since))
 
-    version_table = table(spark, "key string, since date, value string", [(*at, value) for at, value in versions.items()])
+    version_rows = [(*at, value) for at, value in versions.items()]
+    version_table = table(spark, "key string, since date, value string", version_rows)
     result = as_of(table(spark, "key string, day date", days), version_table, "key", "day", "since")
     assert rows_of(result) == in_any_order(in_force(*row) for row in days)
 
