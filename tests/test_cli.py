@@ -33,10 +33,12 @@ def ingested(spark, awkward_data, tmp_path_factory):
 def test_load_query_and_report(run, awkward_data, tmp_path):
     landing, warehouse = open_shop(tmp_path / "landing"), tmp_path / "warehouse"
     write_file(landing, "customers/tiers.csv", f"{HEADERS['customers']},tier\nC99,Eve,eve@example.com,Ely,NV,F,gold")
+    write_file(landing, "orders/renamed.csv", "id,quantity\nO99,1")
     assert "|drifted|1|" in run("check-files", landing, tmp_path / "checks")
     run("adopt-history", f"{awkward_data}/customer_history.parquet", warehouse, "--repair")
     loaded = run("load", landing, warehouse, "--run-time", "2026-06-01", "--extra-column", "customers", "tier")
     assert "|products|5|2|1|2|PASS|" in loaded
+    assert "header:1," in loaded
     assert "|C99|" in run("sql", warehouse, "SELECT customer_id FROM customers WHERE tier = 'gold'")
     assert "|true|" in run("sql", warehouse, "SELECT count(*) = count(DISTINCT customer_id) FROM customers")
     assert "|low_stock|3|6.0|" in run("report", warehouse, tmp_path / "reports")

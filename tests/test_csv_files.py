@@ -1,7 +1,9 @@
 """Reading delivered CSV files. The damaged files are made up for the tests."""
 
+import pytest
+
 from tests.shop import HEADERS, write_file
-from tests.support import at, rows_of
+from tests.support import at, final_plan, rows_of
 from tillhouse.feeds import FEEDS, PAYMENTS, PRODUCTS
 from tillhouse.quality.deliveries import check_folder
 from tillhouse.session import settings
@@ -31,6 +33,21 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows_of(skipped) == [("products/late header.csv",), ("products/renamed.csv",)]
 
 
+@pytest.mark.parametrize(("max_broadcast_bytes", "join"), [(400, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_only_files_with_an_uncommon_header_are_looked_up(spark, tmp_path, monkeypatch, max_broadcast_bytes, join):
+    monkeypatch.setattr("tillhouse.operators.joins.MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    expected = [(f"Y{n}", "O1", "SUCCESS", "CARD") for n in range(10)]
+    for row in expected[1:]:
+        write_file(tmp_path, f"payments/{row[0]}.csv", f"{','.join(PAYMENTS.columns[::-1])}\n{','.join(row[::-1])}")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Exchange" not in final_plan(read(spark, tmp_path, PAYMENTS).rows(PAYMENTS))
+        write_file(tmp_path, "payments/uncommon.csv", f"{HEADER}\n{','.join(expected[0])}")
+        write_file(tmp_path, "payments/headless.csv", "Y98,O1,SUCCESS,CARD\nY99,O1,SUCCESS,CARD")
+        rows = read(spark, tmp_path, PAYMENTS).rows(PAYMENTS).select(*PAYMENTS.columns)
+        assert join in final_plan(rows)
+        assert rows_of(rows) == expected
+
+
 def test_a_large_file_is_split_over_tasks_and_keeps_repeats_of_its_header(spark, tmp_path):
     rows = [PAYMENTS.columns if n % 400 == 0 else (f"Y{n}", "O1", "SUCCESS", "CARD") for n in range(2000)]
     lines = [*[" "] * 5000, *(",".join(row[::-1]) for row in [PAYMENTS.columns, *rows])]

@@ -141,7 +141,8 @@ def test_upsert_overwrites_whole_rows_and_can_be_repeated(spark):
         return clean(raw_table(spark, PRODUCTS, [(key, "Lamp", "Home", *rest) for key, *rest in rows]), PRODUCTS)
 
     feed = products(("same", "1.0", None), ("unbranded", "1", None), ("unseen", "1", "Bolt"))
-    once = scd1.upsert(products(("old", "1", "Acme"), ("same", "1", None), ("unbranded", "1", "Acme")), feed, "product_id")
+    stored = products(("old", "1", "Acme"), ("same", "1", None), ("unbranded", "1", "Acme"))
+    once = scd1.upsert(stored, feed, "product_id")
     assert rows_of(once.select("product_id", "brand", "change_type")) == [
         ("old", "Acme", "kept"),
         ("same", None, "unchanged"),

@@ -34,10 +34,11 @@ def test_salting_changes_no_row(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
-def test_rows_with_keys_are_the_same_broadcast_or_shuffled(spark, max_broadcast_bytes):
+def test_rows_with_keys_are_the_same_broadcast_or_shuffled(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("tillhouse.operators.joins.MAX_BROADCAST_BYTES", max_broadcast_bytes)
     rows = table(spark, "value int, key string", [(1, "a"), (2, "a"), (3, "b"), (4, None)])
     keys = table(spark, "key string", zip(["a", "a", "c", None]))
-    assert rows_of(rows_with_keys(rows, keys, max_broadcast_bytes)) == [(1, "a"), (2, "a")]
+    assert rows_of(rows_with_keys(rows, keys)) == [(1, "a"), (2, "a")]
 
 
 def test_as_of_takes_the_latest_version_so_far(spark):

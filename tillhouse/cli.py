@@ -56,6 +56,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     run, folders = _announced_run(args), feed_folders(args.landing)
     warehouse = run_load(spark, folders, args.warehouse, run, feeds=list(feeds.values()), archived=args.archived)
     warehouse.reconciliation.read(run.label).show(truncate=False)
+    if skipped := warehouse.skipped_files.read(run.label).count():
+        print(f"Files skipped for their header: {skipped}, listed in {warehouse.skipped_files.path}")
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:

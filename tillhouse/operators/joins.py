@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+
 _HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _MAX_HOT_KEYS = 256
 _SALTS = 1024
-_BROADCAST_KEY_BYTES = 128 * 1024 * 1024
 _BYTES_PER_HASHED_ROW = 64
 
 
@@ -34,19 +35,31 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -> Da
     return splittable_join(rows, dimension, on, "left")
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, max_broadcast_bytes: int = _BROADCAST_KEY_BYTES) -> DataFrame:
+def hashed_bytes(*text_columns: str) -> Column:
+    """Aggregate: about how much memory the rows take in the hash table of a broadcast join."""
+    row = sum(F.zeroifnull(F.octet_length(name)) for name in text_columns) + _BYTES_PER_HASHED_ROW
+    return F.zeroifnull(F.sum(row))
+
+
+def measured_join(left: DataFrame, right: DataFrame, on: str, how: str, right_bytes: int) -> DataFrame:
+    """A join that broadcasts ``right`` if its measured ``hashed_bytes`` allow it, and otherwise shuffles.
+
+    Left to itself, Spark starts shuffling ``left`` before it learns how small a filtered ``right`` is.
+    """
+    if right_bytes <= MAX_BROADCAST_BYTES:
+        return left.join(F.broadcast(right), on, how)
+    return splittable_join(left, right.distinct() if how == "semi" else right, on, how)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key occurs in ``keys``, a one-column table that is cheap to read twice.
 
-    Left to itself, Spark starts shuffling ``rows`` before it learns how few the keys are. So they are
-    measured first and broadcast if they fit; only more than that are joined by a shuffle. Their range is
-    pushed into the scan, which then skips the parts of sorted files that hold only older keys.
+    The range of the keys is pushed into the scan, which skips the parts of sorted files that lie outside it.
     """
     (key,) = keys.columns
-    size, least, greatest = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW), F.min(key), F.max(key)).first()
+    size, least, greatest = keys.agg(hashed_bytes(key), F.min(key), F.max(key)).first()
     in_range = rows.filter((F.col(key) >= least) & (F.col(key) <= greatest))
-    if (size or 0) <= max_broadcast_bytes:
-        return in_range.join(F.broadcast(keys), key, "semi").select(*rows.columns)
-    return splittable_join(in_range, keys.distinct(), key, "semi").select(*rows.columns)
+    return measured_join(in_range, keys, key, "semi", size).select(*rows.columns)
 
 
 def find_hot_keys(rows: DataFrame, key: str, min_rows: int = _HOT_KEY_ROWS) -> list:

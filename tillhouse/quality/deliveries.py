@@ -21,14 +21,19 @@ def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """A verdict on each ``file_path`` in ``files``, and for readable ones the data lines and ragged lines.
 
     ``lines`` are the lines of those files, from ``csv_files``. A line is ragged if it has more or fewer
-    fields than its header.
+    fields than its header. Lines are counted by their number of fields first, so they are never shuffled.
     """
-    headers = csv_files.file_headers(lines)
-    is_ragged = F.size(split_fields(F.col("line"))) != F.col("width")
-    counts = (
-        csv_files.data_lines(lines, headers, {"width": F.size("names")})
-        .groupBy("file_path")
-        .agg(F.count("*").alias("data_lines"), F.count_if(is_ragged).alias("ragged_lines"))
+    widths = lines.groupBy("file_path", F.size(split_fields(F.col("line"))).alias("width")).count()
+    is_read = F.col("verdict").isin("ok", "drifted")
+    ragged = F.when(F.col("width") != F.size("names"), F.col("count")).otherwise(0)
+    with_lines = (
+        csv_files.file_headers(lines)
+        .join(widths, "file_path")
+        .groupBy("file_path", "verdict")
+        .agg(
+            F.when(is_read, F.sum("count") - 1).alias("data_lines"),
+            F.when(is_read, F.sum(ragged)).alias("ragged_lines"),
+        )
     )
     path = F.col("file_path")
     verdict = (
@@ -36,15 +41,7 @@ def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(~csv_files.is_feed_file(path), "unknown_feed")
         .otherwise(F.coalesce("verdict", F.lit("empty")))
     )
-    is_read = F.col("verdict").isin("ok", "drifted")
-    return (
-        files.select("file_path")
-        .join(headers.select("file_path", "verdict"), "file_path", "left")
-        .join(counts, "file_path", "left")
-        .fillna(0)
-        .withColumns({name: F.when(is_read, F.col(name)) for name in ("data_lines", "ragged_lines")})
-        .withColumn("verdict", verdict)
-    )
+    return files.select("file_path").join(with_lines, "file_path", "left").withColumn("verdict", verdict)
 
 
 def reconcile_notices(files: DataFrame, notices: DataFrame) -> DataFrame:

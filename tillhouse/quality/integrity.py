@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PAID, PAYMENTS, PRODUCTS, Feed
+from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PAID, PAYMENTS, PRODUCTS
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import money_sum
 from tillhouse.operators import facts

@@ -2,7 +2,8 @@
 
 Spark's CSV source applies one header to all files by position, which misreads a file with reordered
 columns. Here files are read as *lines*, so that a large one is split over many tasks. One pass finds each
-file's header. A second joins the lines to it, parses them and picks the fields by name.
+file's header. A second parses the lines and picks the fields by name. Only files that differ from their
+feed's most common header are looked up for that, so even the lines of millions of files need no shuffle.
 
 A table of lines has the columns ``feed``, ``file_path``, ``arrived_at``, ``offset`` (where in the file the
 task's share began) and ``line``. It can be a batch or a stream.
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import DELIVERY_COLUMNS, FEEDS, Feed
 from tillhouse.functions.csv_text import field_value, split_fields
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.joins import hashed_bytes, measured_join
 from tillhouse.operators.rows import union_all
 from tillhouse.session import materialize
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.logs import empty_table
 
 FILE_COLUMNS = ("feed", "file_path", "arrived_at")
 SKIPPED_FILES_SCHEMA = "feed string, file_path string, arrived_at timestamp, verdict string"
@@ -126,28 +128,29 @@ def file_headers(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return headers.withColumns({"positions": F.map_from_entries(positions), "verdict": verdict})
 
 
-def data_lines(lines: DataFrame, headers: DataFrame, per_file: dict[str, Column]) -> DataFrame:
-    """One row per data ``line`` of a readable file, with further values that are computed from its header."""
-    readable = headers.filter(_is_readable()).withColumns(per_file)
-    joined = splittable_join(lines, readable.select("file_path", "header", *per_file), "file_path", "inner")
-    # A line's number differs from scan to scan, so the header is recognised by its text. Where that text is
-    # repeated further down it is data, and is put back.
-    plain = joined.filter(F.col("line") != F.col("header"))
-    repeats = readable.withColumn("line", F.explode(F.array_repeat("header", F.col("header_lines").cast("int") - 1)))
-    columns = [*FILE_COLUMNS, "line", *per_file]
-    return plain.select(*columns).union(repeats.select(*columns))
+@dataclass(frozen=True)
+class FeedLayout:
+    """What a feed's readable files look like.
+
+    Attributes:
+        header, positions: Those of ``file_headers`` that most of the files have.
+        width: How many fields of a line need parsing at most, in any of the files.
+        exception_bytes: The size of the list of the feed's files with any other header, readable or not.
+    """
+
+    header: str
+    positions: Mapping[str, int]
+    width: int
+    exception_bytes: int
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """A batch of CSV files: their lines, and their rows of ``file_headers``.
-
-    ``widths`` tells, for each feed that has a readable file, how many fields of a line need parsing at most.
-    """
+    """A batch of CSV files: their lines, their ``file_headers``, and the layout of each feed with a readable file."""
 
     lines: DataFrame
     headers: DataFrame
-    widths: Mapping[str, int]
+    layouts: Mapping[str, FeedLayout]
 
     def skipped_files(self) -> DataFrame:
         """The files that are not read because their header lacks a column."""
@@ -159,51 +162,72 @@ class Deliveries:
         ``archived`` files gather earlier deliveries, whose names and times a copy would lose. They state them
         in the columns ``source_file`` and ``arrived_at``; where they don't, the file's own apply.
         """
-        in_feed = F.col("feed") == feed.name
-        columns = feed.columns + (DELIVERY_COLUMNS if archived else ())
-        rows = _parsed(self.lines.filter(in_feed), self.headers.filter(in_feed), columns, self.widths.get(feed.name, 1))
+        if feed.name not in self.layouts:
+            return empty_table(self.lines.sparkSession, feed.raw_schema)
+        columns = feed.columns + DELIVERY_COLUMNS
+
+        def value(name: str) -> Column:
+            return F.nullif(F.try_element_at("fields", F.col("places")[columns.index(name)]), F.lit(""))
+
         source_file, arrived_at = F.col("file_path"), F.col("arrived_at")
         if archived:
-            source_file = F.coalesce("values.source_file", source_file)
-            arrived_at = F.coalesce(F.col("values.arrived_at").try_cast("timestamp"), arrived_at)
-        values = [F.col("values")[name].alias(name) for name in feed.columns]
-        return rows.select(*values, source_file.alias("source_file"), arrived_at.alias("arrived_at"))
+            source_file = F.coalesce(value("source_file"), source_file)
+            arrived_at = F.coalesce(value("arrived_at").try_cast("timestamp"), arrived_at)
+        rows = _with_fields(self._data_lines(feed, columns), self.layouts[feed.name].width)
+        return rows.select(*map(value, feed.columns), source_file, arrived_at).toDF(*columns)
 
     def all_rows(self) -> DataFrame:
         """The rows of all feeds in one table, each with its file and feed, and null in other feeds' columns."""
-        columns = list(dict.fromkeys(name for feed in FEEDS for name in feed.columns))
-        rows = _parsed(self.lines, self.headers, columns, max(self.widths.values(), default=1))
-        return rows.select("file_path", "feed", "values.*")
+        file_path = F.col("source_file").alias("file_path")
+        return union_all(
+            self.rows(feed).select(file_path, F.lit(feed.name).alias("feed"), *feed.columns) for feed in FEEDS
+        )
 
+    def _data_lines(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
+        """One row per data ``line`` of a readable file, with the ``places`` of the columns in that file."""
+        usual = self.layouts[feed.name]
+        lines, headers = (rows.filter(F.col("feed") == feed.name) for rows in (self.lines, self.headers))
+        places = F.array(*[F.col("positions")[name] for name in columns]).alias("places")
+        usual_places = F.array(*[F.lit(usual.positions.get(name)) for name in columns]).alias("places")
+        layout = F.struct(F.lit(usual.header).alias("header"), usual_places)
+        if usual.exception_bytes:
+            # An unreadable file gets a null header, with which none of its lines passes the filter below.
+            own = F.struct(F.when(_is_readable(), F.col("header")).alias("header"), places).alias("own")
+            exceptions = headers.filter(~F.col("header").eqNullSafe(usual.header)).select("file_path", own)
+            lines = measured_join(lines, exceptions, "file_path", "left", usual.exception_bytes)
+            layout = F.coalesce("own", layout)
+
+        # A line's number differs from scan to scan, so the header is recognised by its text. Where that text is
+        # repeated further down it is data, and is put back.
+        plain = lines.filter(F.col("line") != layout["header"])
+        repeats = F.explode(F.array_repeat("header", F.col("header_lines").cast("int") - 1))
+        return plain.select(*FILE_COLUMNS, "line", layout["places"].alias("places")).union(
+            headers.filter(_is_readable()).select(*FILE_COLUMNS, repeats, places)
+        )
 
-def read_deliveries(lines: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str | None = None) -> Deliveries:
-    """Check every file's header, and write the list of files and verdicts to ``folder`` or a scratch folder.
 
-    Spark then knows the list's size, and where it is small joins it to the lines without shuffling them.
-    """
+def read_deliveries(lines: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str | None = None) -> Deliveries:
+    """Check every file's header, and write the list of files and verdicts to ``folder`` or a scratch folder."""
     headers = materialize(file_headers(lines, feeds), folder)
-    widths = headers.filter(_is_readable()).groupBy("feed").agg(F.max(F.array_max(F.map_values("positions"))))
-    return Deliveries(lines, headers, dict(widths.collect()))
-
+    kinds = headers.groupBy("feed", "header", "verdict").agg(
+        F.first("positions").alias("positions"), hashed_bytes("file_path", "header").alias("bytes")
+    )
+    readable_bytes = F.when(_is_readable(), F.col("bytes"))
+    per_feed = kinds.groupBy("feed").agg(
+        F.max_by(F.struct("header", "positions"), readable_bytes).alias("usual"),
+        F.max(F.array_max(F.map_values("positions"))).alias("width"),
+        (F.sum("bytes") - F.max(readable_bytes)).alias("exception_bytes"),
+    )
+    layouts = {feed: FeedLayout(*usual, *sizes) for feed, usual, *sizes in per_feed.collect() if usual}
+    return Deliveries(lines, headers, layouts)
 
-def _parsed(lines: DataFrame, headers: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
-    """One row per data line, with a struct of its ``values`` in the named columns.
 
-    Only lines with a quote go through the CSV parser. The others are cut at their commas, which is faster.
-    """
-    positions = {f"position_{index}": F.col("positions")[name] for index, name in enumerate(columns)}
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add each line's ``fields``. Only lines with a quote need the CSV parser; the others are cut at their commas."""
     schema = ", ".join(f"field_{index} string" for index in range(width))
     has_quote = F.col("line").contains('"')
-    values = [
-        F.nullif(F.try_element_at("fields", position), F.lit("")).alias(name)
-        for position, name in zip(positions, columns)
-    ]
-    return (
-        data_lines(lines, headers, positions)
-        .withColumn("quoted", F.when(has_quote, F.from_csv("line", schema)))
-        .withColumn("fields", F.when(has_quote, F.array("quoted.*")).otherwise(F.split("line", ",")))
-        .select(*FILE_COLUMNS, F.struct(*values).alias("values"))
-    )
+    parsed = lines.withColumn("quoted", F.when(has_quote, F.from_csv("line", schema)))
+    return parsed.withColumn("fields", F.when(has_quote, F.array("quoted.*")).otherwise(F.split("line", ",")))
 
 
 def _is_readable() -> Column:
