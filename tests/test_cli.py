@@ -72,6 +72,11 @@ def test_only_a_warehouse_with_ingested_rows_is_reloaded(run, ingested, tmp_path
         run("reload", tmp_path)
 
 
+def test_a_mistyped_warehouse_is_not_reported_as_free_of_alerts(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("alerts", tmp_path / "nowhere", tmp_path / "alerts")
+
+
 @pytest.mark.parametrize(
     ("name", "read", "measure", "expected"),
     [

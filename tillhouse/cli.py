@@ -24,7 +24,7 @@ from tillhouse.run import JOB_NAME, Run
 from tillhouse.session import build_session, settings
 from tillhouse.sources.csv_files import feed_folders, folder_lines
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import Snapshot, publish_table
+from tillhouse.sources.tables import publish_table
 from tillhouse.streaming import arrivals
 from tillhouse.streaming import jobs as stream_jobs
 
@@ -78,7 +78,7 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def update_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update an order fact in the output folder from the rows that were ingested since its bookmark."""
-    raw = Warehouse(spark, args.warehouse).raw_tables()
+    raw = _existing(spark, args.warehouse).raw_tables()
     snapshot = incremental.update_order_fact(args.output, raw, Run.now(), args.until)
     print(f"Arrivals before {incremental.bookmark(snapshot).isoformat()} are applied")
 
@@ -90,36 +90,36 @@ def adopt_history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the eighteen business reports of the last load."""
-    reports = publish.publish_reports(Warehouse(spark, args.warehouse).snapshot(), args.output)
+    reports = publish.publish_reports(_existing(spark, args.warehouse).snapshot(), args.output)
     publish.control_totals(reports).orderBy("report").show(truncate=False)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL query over the tables of the last load."""
-    publish.register_views(Warehouse(spark, args.warehouse).snapshot())
+    publish.register_views(_existing(spark, args.warehouse).snapshot())
     spark.sql(args.query).show(args.rows, truncate=False)
 
 
 def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Point the views in a database of Spark's catalog at the last load, for other sessions and dashboards."""
-    publish.publish_to_catalog(Warehouse(spark, args.warehouse).snapshot(), args.database)
+    publish.publish_to_catalog(_existing(spark, args.warehouse).snapshot(), args.database)
 
 
 def alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the failed loads, failed reconciliations and silently dead loads found in the logs."""
-    raised = publish.publish_alerts(Warehouse(spark, args.warehouse), args.output)
+    raised = publish.publish_alerts(_existing(spark, args.warehouse), args.output)
     raised.orderBy("alert_timestamp", ascending=False).show(truncate=False)
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sum up what the warehouse holds: rows per table and log, ingested files, or the months of the order fact."""
-    summary = SUMMARIES[args.of](Warehouse(spark, args.warehouse))
+    summary = SUMMARIES[args.of](_existing(spark, args.warehouse))
     summary.orderBy(*summary.columns).show(args.rows, truncate=False)
 
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the table folders that the last versions don't need and that may be removed."""
-    for folder in Snapshot.latest(spark, args.warehouse).unused_folders(args.keep):
+    for folder in _existing(spark, args.warehouse).snapshot().unused_folders(args.keep):
         print(folder)
 
 
@@ -189,6 +189,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(build_session(), args)
 
 
+def _existing(spark: SparkSession, root: str) -> Warehouse:
+    """A mistyped folder must not pass for a warehouse with nothing to report."""
+    if not Folder(spark, root).exists():
+        raise SystemExit(f"There is no warehouse at {root}")
+    return Warehouse(spark, root)
+
+
 def _announced_run(args: argparse.Namespace) -> Run:
     run = Run.at(args.run_time, args.job_name)
     print(f"Run {run.id} at {run.time.isoformat()}")

@@ -1,11 +1,14 @@
 """The layout of a warehouse folder: four curated tables, the rejects of each feed, and the control logs."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import FEEDS, Feed
+from tillhouse.run import Run
 from tillhouse.sources.csv_files import SKIPPED_FILES_SCHEMA
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.logs import AUDIT_SCHEMA, RECONCILIATION_SCHEMA, Log, reject_log
 from tillhouse.sources.tables import Draft, Snapshot
@@ -16,6 +19,9 @@ FACT_ORDERS = "fact_orders"
 FACT_INVENTORY = "fact_inventory"
 CURATED_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, FACT_INVENTORY)
 
+_STARTED = "_started"
+_TIME_IN_NAME = "%Y%m%dT%H%M%S.%f%z"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -32,6 +38,16 @@ class Warehouse:
         """Start changing the curated tables."""
         return Draft.begin(self.spark, self.root)
 
+    def note_start(self, run: Run) -> None:
+        """Let other loads know of this run."""
+        Folder(self.spark, f"{self.root}/{_STARTED}/{run.id}_{run.time:{_TIME_IN_NAME}}").create()
+
+    def started_runs(self) -> list[Run]:
+        """Every run that was ever started, finished or not, in order of time."""
+        names = (name.split("_") for name in Folder(self.spark, f"{self.root}/{_STARTED}").names())
+        runs = (Run(int(run_id), datetime.strptime(time, _TIME_IN_NAME)) for run_id, time in names)
+        return sorted(runs, key=lambda run: run.time)
+
     @property
     def raw_folder(self) -> str:
         """The raw tables, laid out as the input of the ready-made queries and streams."""

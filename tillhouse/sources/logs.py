@@ -32,7 +32,8 @@ class Log:
     format: str = "json"
 
     def has(self, batch: str) -> bool:
-        return Folder(self.spark, self.path).exists(f"batch={batch}")
+        """Whether a batch is stored whose name is, or matches the glob pattern, ``batch``."""
+        return bool(Folder(self.spark, self.path).names(f"batch={batch}"))
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Store ``rows``, unless a batch of this name is stored already."""

@@ -169,6 +169,11 @@ class Draft(Snapshot):
         fresh = partition_folders(self._write(table, rows, partition_by))
         self.folders[table] = self._sizes(table, kept + fresh)
 
+    def check_current(self) -> None:
+        """Raise the conflict that ``publish`` would, before more work is spent on the draft."""
+        if Folder(self.spark, f"{self.root}/{_MANIFESTS}").exists(str(self.version + 1)):
+            raise self._conflict()
+
     def publish(self, **notes) -> Snapshot:
         """Show all writes, and the notes, to readers at once. A draft can be published only once."""
         manifest = {"schemas": self.schemas, "folders": self.folders, "notes": {**self.notes, **notes}}
@@ -177,9 +182,12 @@ class Draft(Snapshot):
             lambda path: Folder(self.spark, path).write_text("manifest.json", json.dumps(manifest)),
         )
         if not published:
-            raise PublishConflict(f"Version {self.version + 1} of {self.root} was published by another writer")
+            raise self._conflict()
         return Snapshot(self.spark, self.root, self.version + 1, **manifest)
 
+    def _conflict(self) -> PublishConflict:
+        return PublishConflict(f"Version {self.version + 1} of {self.root} was published by another writer")
+
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         if partition_by:
