@@ -1,5 +1,7 @@
 """The command line, end to end. The customer is made up for the test."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.shop import HEADERS, deliver, open_shop, write_file
@@ -99,3 +101,8 @@ def test_help_says_what_each_named_job_does(capsys, command, jobs):
         main([command, "--help"])
     printed = capsys.readouterr().out
     assert all(name in printed and job.__doc__ in printed for name, job in jobs.items())
+
+
+def test_the_documentation_lists_every_query():
+    lines = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+    assert [line.split("`")[1] for line in lines if line.startswith("| `")] == list(QUERIES)

@@ -21,7 +21,10 @@ def small_feeds(spark):
     return {feed.name: raw_table(spark, feed, rows.get(feed.name, [])) for feed in ORDER_FEEDS}
 
 
-def test_updates_in_steps_equal_a_full_rebuild(spark, awkward_data, tmp_path):
+@pytest.mark.parametrize("changes_fit_a_broadcast", [True, False])
+def test_updates_in_steps_equal_a_full_rebuild(spark, awkward_data, tmp_path, monkeypatch, changes_fit_a_broadcast):
+    for module in () if changes_fit_a_broadcast else ("operators.joins", "plans.incremental"):
+        monkeypatch.setattr(f"tillhouse.{module}.MAX_BROADCAST_BYTES", 0)
     raw = read_all_raw(spark, awkward_data, ORDER_FEEDS)
     for until in (at("2020-01-01"), at("2025-01-01"), at("2025-12-01T01:30"), None):
         snapshot = update_order_fact(str(tmp_path), raw, RUN, until)

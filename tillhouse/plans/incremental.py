@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, FEEDS_BY_NAME, ORDERS, PAYMENTS, PRODUCTS, Feed
 from tillhouse.operators import facts
 from tillhouse.operators.cleaning import clean, valid_rows
-from tillhouse.operators.joins import find_hot_keys, lookup, rows_with_keys
+from tillhouse.operators.joins import MAX_BROADCAST_BYTES, find_hot_keys, hashed_bytes, lookup, rows_with_keys
 from tillhouse.operators.rows import EPOCH, time_range, union_all
 from tillhouse.plans.warehouse import FACT_ORDERS
 from tillhouse.run import Run
@@ -105,15 +105,24 @@ def _apply_changes(draft: Draft, before: Snapshot, arrived: Mapping[str, DataFra
     affected = draft.read(_AFFECTED)
     orders, payments = (_CLEAN[name].read(draft, matching=affected) for name in ("orders", "payments"))
     draft.replace(CHANGES, _differences(rows_with_keys(stored, affected), _fact_rows(draft, orders, payments, run)))
+    _rewrite_months(draft, stored, draft.read(CHANGES), run)
 
-    changes = draft.read(CHANGES)
+
+def _rewrite_months(draft: Draft, stored: DataFrame, changes: DataFrame, run: Run) -> None:
+    """Rewrite the months with a change. Unless too many rows go, those that stay are copied without a shuffle."""
     old_rows, new_rows = (changes.filter(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
     months = old_rows.unionByName(new_rows).select(*facts.PERIOD).distinct().collect()
     if not months:
         return
     in_months = F.concat_ws("-", *facts.PERIOD).isin([f"{year}-{month}" if year else "" for year, month in months])
-    unchanged = stored.filter(in_months).withColumn("key", _row_key()).join(changes.select("key"), "key", "anti")
-    rows = unchanged.drop("key").unionByName(new_rows.withColumn("processed_timestamp", F.lit(run.time)))
+    candidates, outgoing = stored.filter(in_months), old_rows.select(_row_key().alias("key"))
+    incoming = new_rows.withColumn("processed_timestamp", F.lit(run.time))
+    is_outgoing = _row_key() == F.col("key")
+    if old_rows.agg(hashed_bytes("order_id", "payment_id")).first()[0] <= MAX_BROADCAST_BYTES:
+        staying = candidates.join(F.broadcast(outgoing), is_outgoing, "anti")
+        rows = staying.unionByName(incoming.hint("rebalance", *facts.PERIOD))
+    else:
+        rows = candidates.join(outgoing, is_outgoing, "anti").unionByName(incoming).hint("rebalance", *facts.PERIOD)
     draft.replace_partitions(FACT_ORDERS, rows, facts.PERIOD, months)
 
 

@@ -128,6 +128,9 @@ class Draft(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
+        if partition_by:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *partition_by)
         self.folders[table] = self._sizes(table, [self._write(table, rows, partition_by)])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -153,7 +156,10 @@ class Draft(Snapshot):
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Sequence[Row]
     ) -> None:
-        """Put ``rows`` in place of the listed partitions, whose values are numbers; keep the other files."""
+        """Put ``rows`` in place of the listed partitions, whose values are numbers; keep the other files.
+
+        The rows are written where they lie, so each task should hold those of few partitions.
+        """
         stale = {
             "/".join(f"{name}={_NULL_PARTITION if row[name] is None else row[name]}" for name in partition_by)
             for row in partitions
@@ -190,9 +196,6 @@ class Draft(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        if partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=list(partition_by) or None)
         self.schemas[table] = rows.schema.jsonValue()
         return folder
