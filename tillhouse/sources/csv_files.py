@@ -23,7 +23,6 @@ from tillhouse.operators.joins import hashed_bytes, measured_join
 from tillhouse.operators.rows import union_all
 from tillhouse.session import materialize
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.logs import empty_table
 
 FILE_COLUMNS = ("feed", "file_path", "arrived_at")
 SKIPPED_FILES_SCHEMA = "feed string, file_path string, arrived_at timestamp, verdict string"
@@ -162,39 +161,48 @@ class Deliveries:
         ``archived`` files gather earlier deliveries, whose names and times a copy would lose. They state them
         in the columns ``source_file`` and ``arrived_at``; where they don't, the file's own apply.
         """
-        if feed.name not in self.layouts:
-            return empty_table(self.lines.sparkSession, feed.raw_schema)
-        columns = feed.columns + DELIVERY_COLUMNS
-
-        def value(name: str) -> Column:
-            return F.nullif(F.try_element_at("fields", F.col("places")[columns.index(name)]), F.lit(""))
-
+        rows = self._values([feed], feed.columns + (DELIVERY_COLUMNS if archived else ()))
         source_file, arrived_at = F.col("file_path"), F.col("arrived_at")
         if archived:
-            source_file = F.coalesce(value("source_file"), source_file)
-            arrived_at = F.coalesce(value("arrived_at").try_cast("timestamp"), arrived_at)
-        rows = _with_fields(self._data_lines(feed, columns), self.layouts[feed.name].width)
-        return rows.select(*map(value, feed.columns), source_file, arrived_at).toDF(*columns)
+            source_file = F.coalesce("values.source_file", source_file)
+            arrived_at = F.coalesce(F.col("values.arrived_at").try_cast("timestamp"), arrived_at)
+        values = [f"values.`{name}`" for name in feed.columns]
+        return rows.select(*values, source_file.alias("source_file"), arrived_at.alias("arrived_at"))
 
     def all_rows(self) -> DataFrame:
         """The rows of all feeds in one table, each with its file and feed, and null in other feeds' columns."""
-        file_path = F.col("source_file").alias("file_path")
-        return union_all(
-            self.rows(feed).select(file_path, F.lit(feed.name).alias("feed"), *feed.columns) for feed in FEEDS
-        )
-
-    def _data_lines(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
+        columns = list(dict.fromkeys(name for feed in FEEDS for name in feed.columns))
+        return self._values(FEEDS, columns).select("file_path", "feed", "values.*")
+
+    def _values(self, feeds: Sequence[Feed], columns: Sequence[str]) -> DataFrame:
+        """One row per data line of the feeds, with its file and a struct of its ``values`` in the named columns."""
+        layouts = {feed.name: self.layouts[feed.name] for feed in feeds if feed.name in self.layouts}
+        if not layouts:
+            nothing = F.struct(*[F.lit(None).cast("string").alias(name) for name in columns])
+            return self.headers.limit(0).select(*FILE_COLUMNS, nothing.alias("values"))
+        lines = _with_fields(self._data_lines(layouts, columns), max(layout.width for layout in layouts.values()))
+        values = [
+            F.nullif(F.try_element_at("fields", F.col("places")[index]), F.lit("")).alias(name)
+            for index, name in enumerate(columns)
+        ]
+        return lines.select(*FILE_COLUMNS, F.struct(*values).alias("values"))
+
+    def _data_lines(self, layouts: Mapping[str, FeedLayout], columns: Sequence[str]) -> DataFrame:
         """One row per data ``line`` of a readable file, with the ``places`` of the columns in that file."""
-        usual = self.layouts[feed.name]
-        lines, headers = (rows.filter(F.col("feed") == feed.name) for rows in (self.lines, self.headers))
+
+        def usual_in(feed_name: str) -> Column:
+            usual = layouts[feed_name]
+            usual_places = F.lit([usual.positions.get(name) for name in columns]).alias("places")
+            return F.when(F.col("feed") == feed_name, F.struct(F.lit(usual.header).alias("header"), usual_places))
+
+        lines, headers = (rows.filter(F.col("feed").isin(*layouts)) for rows in (self.lines, self.headers))
         places = F.array(*[F.col("positions")[name] for name in columns]).alias("places")
-        usual_places = F.array(*[F.lit(usual.positions.get(name)) for name in columns]).alias("places")
-        layout = F.struct(F.lit(usual.header).alias("header"), usual_places)
-        if usual.exception_bytes:
+        layout = F.coalesce(*map(usual_in, layouts))
+        if exception_bytes := sum(usual.exception_bytes for usual in layouts.values()):
             # An unreadable file gets a null header, with which none of its lines passes the filter below.
             own = F.struct(F.when(_is_readable(), F.col("header")).alias("header"), places).alias("own")
-            exceptions = headers.filter(~F.col("header").eqNullSafe(usual.header)).select("file_path", own)
-            lines = measured_join(lines, exceptions, "file_path", "left", usual.exception_bytes)
+            exceptions = headers.filter(~F.col("header").eqNullSafe(layout["header"])).select("file_path", own)
+            lines = measured_join(lines, exceptions, "file_path", "left", exception_bytes)
             layout = F.coalesce("own", layout)
 
         # A line's number differs from scan to scan, so the header is recognised by its text. Where that text is
