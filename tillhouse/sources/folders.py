@@ -4,9 +4,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import materialize, scratch_folder
 
 
 class Folder:
@@ -51,6 +51,10 @@ class Folder:
         with closing(self._fs.create(self._at(name), False)) as stream:
             stream.write(text.encode())
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` rows in a new subfolder."""
+        return materialize(rows, f"{self.path}/{uuid.uuid4().hex}")
+
     def add_once(self, name: str, write: Callable[[str], None]) -> bool:
         """Make the subfolder ``name`` appear complete or not at all; false if another writer got there first.
 
