@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, table
 from tillhouse.functions.csv_text import field_value, split_fields
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.money import money_sum, round_money
+from tillhouse.functions.money import money_sum, rounded_mean, rounded_sum
 from tillhouse.functions.parsing import parse_date, parse_integer, parse_number
 from tillhouse.session import settings
 
@@ -60,7 +60,7 @@ def test_lines_split_into_values(spark):
 @pytest.mark.parametrize("partitions", [1, 3, 7])
 def test_half_a_cent_rounds_up_in_any_partitioning(spark, partitions):
     amounts = spark.range(0, 1050, 1, partitions).select(F.lit(11.2537).alias("amount"))
-    assert amounts.agg(money_sum("amount"), round_money(money_sum("amount"))).first() == (11816.385, 11816.39)
+    assert amounts.agg(money_sum("amount"), rounded_sum("amount")).first() == (11816.385, 11816.39)
 
 
 @pytest.mark.parametrize(
@@ -70,6 +70,24 @@ def test_no_amount_is_too_large_or_too_fine(spark, amounts, total):
     assert table(spark, "amount double", zip(amounts)).agg(money_sum("amount")).first()[0] == total
 
 
+def test_sums_and_means_of_any_size_are_rounded_once(spark):
+    cases = [
+        ([6e12], 6e12, 6e12),
+        ([2.5e14], 2.5e14, 2.5e14),
+        ([100000.0049996], 100000.0, 100000.0),
+        ([6e12, 0.0049], 6e12, 3e12),
+        ([6e12, 0.005], 6000000000000.01, 3e12),
+        ([1.0, 1.01], 2.01, 1.01),
+        ([3 * 0.335], 1.01, 1.01),
+        ([1e300, 1.0], 1e300, 5e299),
+        ([float("inf")], float("inf"), float("inf")),
+        ([None], None, None),
+    ]
+    rows = table(spark, "n int, amount double", [(n, amount) for n, case in enumerate(cases) for amount in case[0]])
+    rounded = rows.groupBy("n").agg(rounded_sum("amount"), rounded_mean("amount", F.count("amount")))
+    assert sorted(rounded.collect()) == [(n, *case[1:]) for n, case in enumerate(cases)]
+
+
 def test_days_are_utc_days_in_any_time_zone(spark):
     instants = table(spark, "at timestamp", [(at("2025-01-01T00:00:00"),), (at("1969-12-31T23:59:59.5"),)])
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):

@@ -1,27 +1,51 @@
-"""Adding and rounding amounts so that a report doesn't change by a cent when its partitioning does."""
+"""Adding and rounding amounts so that a report doesn't change by a cent when its partitioning or its size does.
+
+Fractions add up differently in every order, which decides the rounding of a total that ends in half a cent. So each
+amount is split into whole units, whole millionths and whatever is finer. The first two add up exactly, and ten times
+as fast as decimals. Only the three sums are combined as a decimal.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _MILLION = 1e6
-_LAST_BITS = 2**-50
+# What a double may differ by from the decimal that it stands for, once parsed and multiplied.
+_BINARY_NOISE = 2**-51
 
 
 def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """The sum of a group's or window's non-null amounts as a double, or null if there is none.
+    """The sum of a group's or window's non-null amounts as a double, or null if there is none."""
+    units, millionths, finer = _sums(amount, over)
+    return F.coalesce(_decimal(units, millionths).cast("double"), units) + finer
+
+
+def rounded_sum(amount: Column | str) -> Column:
+    """``money_sum``, rounded once, half up, to two places. A sum too large for a decimal has no cents to round."""
+    units, millionths, finer = _sums(amount)
+    total = _decimal(units, millionths) + finer.cast("decimal(24, 12)")
+    return F.coalesce(F.round(total, 2).cast("double"), units)
+
+
+def rounded_mean(amount: Column | str, count: Column) -> Column:
+    """The sum of amounts that aren't negative, divided by ``count`` and rounded once, half up, to two places."""
+    units, millionths, finer = _sums(amount)
+    total = (_decimal(units, millionths) + finer.cast("decimal(24, 12)")).try_cast("decimal(33, 12)")
+    rough = F.try_divide(units, count)
+    cents = F.when(rough < 1e16, F.call_function("div", 200 * total + count, 2 * count))
+    return F.coalesce((cents * F.lit(Decimal("0.01"))).cast("double"), rough)
+
 
-    Fractions add up differently in every order, which decides the rounding of a total that ends in half a
-    cent. So whole units and whole millionths are added apart, which is exact and ten times as fast as
-    adding decimals. The plain sum takes over if the amounts were too fine or too large for that.
-    """
+def _sums(amount: Column | str, over: WindowSpec | None = None) -> list[Column]:
     amount = F.col(amount) if isinstance(amount, str) else amount
-    whole = F.rint(amount)
-    sums = [F.sum(part) for part in (amount, whole, F.rint((amount - whole) * _MILLION))]
-    plain, units, millionths = sums if over is None else [total.over(over) for total in sums]
-    exact = (units * _MILLION + millionths) / _MILLION
-    return F.when(F.abs(exact - plain) < F.abs(plain) * 1e-10, exact).otherwise(plain)
+    units = F.rint(amount)
+    millionths = F.rint((amount - units) * _MILLION)
+    rest = amount - units - millionths / _MILLION
+    finer = F.when(F.abs(rest).between(F.abs(amount) * _BINARY_NOISE, 1), rest).otherwise(0.0)
+    sums = [F.sum(part) for part in (units, millionths.try_cast("long"), finer)]
+    return sums if over is None else [total.over(over) for total in sums]
 
 
-def round_money(value: Column) -> Column:
-    """Round half up to two places. A value that misses a half cent only in its last bits counts as one."""
-    return F.round(value * (1 + _LAST_BITS), 2)
+def _decimal(units: Column, millionths: Column) -> Column:
+    return units.try_cast("decimal(24, 0)") + millionths.cast("decimal(19, 0)") * F.lit(Decimal("0.000001"))

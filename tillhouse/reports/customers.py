@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
-from tillhouse.functions.money import money_sum, round_money
+from tillhouse.functions.money import rounded_sum
 from tillhouse.operators import scd2
 from tillhouse.operators.windows import with_running_totals
 from tillhouse.session import materialize
@@ -23,7 +23,7 @@ def rfm_measures(sales: DataFrame, today: date) -> DataFrame:
         .agg(
             F.date_diff(F.lit(today), F.max("order_date")).alias("recency_days"),
             F.count("*").alias("frequency"),
-            round_money(money_sum("total_amount")).alias("monetary"),
+            rounded_sum("total_amount").alias("monetary"),
         )
     )
 

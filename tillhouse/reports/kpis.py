@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, round_money
+from tillhouse.functions.money import money_sum, rounded_mean, rounded_sum
 from tillhouse.operators.facts import PERIOD
 
 # Three roll-ups answer all seventeen reports on orders, so publishing them takes three scans of the fact.
@@ -43,8 +43,8 @@ def total_orders(fact: DataFrame) -> DataFrame:
 
 def average_order_value(fact: DataFrame) -> DataFrame:
     """The mean amount of the rows that have one."""
-    mean = F.try_divide(money_sum("total_amount"), _orders(fact))
-    return fact.filter(F.isnotnull("total_amount")).agg(round_money(mean).alias("average_order_value"))
+    mean = rounded_mean("total_amount", _orders(fact))
+    return fact.filter(F.isnotnull("total_amount")).agg(mean.alias("average_order_value"))
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def city_revenue_share(fact: DataFrame) -> DataFrame:
     """Each city's percentage of all revenue. The total is added up from the cities, not from the fact."""
     cities = fact.groupBy("city").agg(_amount())
     share = F.try_divide(100 * F.col("total_amount"), cities.agg(_amount()).scalar())
-    shares = cities.select("city", round_money(share).alias("revenue_percentage"))
+    shares = cities.select("city", F.round(share, 2).alias("revenue_percentage"))
     return _highest_first(shares, "revenue_percentage", "city")
 
 
@@ -168,7 +168,7 @@ def _amount(name: str = "total_amount") -> Column:
 
 
 def _revenue(name: str = "revenue") -> Column:
-    return round_money(money_sum("total_amount")).alias(name)
+    return rounded_sum("total_amount").alias(name)
 
 
 def _orders(fact: DataFrame, name: str = "total_orders") -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import months_from_to
-from tillhouse.functions.money import money_sum, round_money
+from tillhouse.functions.money import money_sum, rounded_sum
 from tillhouse.operators import facts
 from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.joins import lookup, splittable_join
@@ -22,22 +22,38 @@ def revenue_rollup(orders: DataFrame, products: DataFrame, customers: DataFrame)
     ``period_level``, ``all_categories`` and ``all_states`` tell a subtotal's null from a real one.
     A customer lives in one state, so buyers add up across states: only the six combinations of period
     and category need a count per customer, and the subtotals over states come from their results.
+    Orders are first summed per customer, month and category, so the calendar and the categories bound what the
+    guest account weighs. The combinations are made within a customer's partition, and are never shuffled.
     """
-    detailed = facts.with_period(facts.with_customer(facts.with_product(orders, products), customers))
-    buyer = ["customer_id", "state"]
-    sets = [[*buyer, *period, *category] for period in (facts.PERIOD, ["year"], []) for category in (["category"], [])]
-    level = F.when(F.grouping("month") == 0, "month").when(F.grouping("year") == 0, "year").otherwise("all")
-    per_customer = detailed.groupingSets(sets, *buyer, *facts.PERIOD, "category").agg(
-        level.alias("period_level"),
-        (F.grouping("category") == 1).alias("all_categories"),
-        F.count("*").alias("total_orders"),
-        F.lit(1).alias("total_customers"),
-        F.sum("quantity").alias("units"),
-        money_sum("total_amount").alias("revenue"),
-    )
     markers, groups = ["period_level", "all_categories"], [*facts.PERIOD, "category"]
     counts = ["total_orders", "total_customers", "units"]
     totals = [*(F.sum(name).alias(name) for name in counts), money_sum("revenue").alias("revenue")]
+    finest = (
+        facts.with_period(facts.with_product(orders, products))
+        .groupBy("customer_id", *groups)
+        .agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"), money_sum("total_amount").alias("revenue"))
+        .repartition("customer_id")
+        .join(customers.select("customer_id", "state"), "customer_id", "left")
+    )
+    combinations = [
+        F.struct(
+            F.lit(level).alias("period_level"),
+            F.lit(not category).alias("all_categories"),
+            *[F.when(F.lit(name in (*period, *category)), F.col(name)).alias(name) for name in groups],
+        )
+        for level, period in {"month": facts.PERIOD, "year": ["year"], "all": []}.items()
+        for category in (["category"], [])
+    ]
+    per_customer = (
+        finest.select("customer_id", "state", "orders", "units", "revenue", F.inline(F.array(*combinations)))
+        .groupBy("customer_id", "state", *markers, *groups)
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.lit(1).alias("total_customers"),
+            F.sum("units").alias("units"),
+            money_sum("revenue").alias("revenue"),
+        )
+    )
     per_state = per_customer.groupBy(*markers, *groups, "state").agg(*totals)
     return (
         per_state.groupingSets([[*markers, *groups, "state"], [*markers, *groups]], *markers, *groups, "state")
@@ -77,7 +93,7 @@ def top_products_by_state(sales: DataFrame, customers: DataFrame, count: int = 5
     sold = (
         splittable_join(sales.filter(F.isnotnull("order_date")), states, "customer_id", "inner")
         .groupBy("state", F.year("order_date").alias("year"), "product_id", "product_name")
-        .agg(F.sum("quantity").alias("units"), round_money(money_sum("total_amount")).alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), rounded_sum("total_amount").alias("revenue"))
     )
     best = top_per_key(sold, ["state", "year"], [F.desc("revenue"), "product_id"], count, "sales_rank")
     return best.select("state", "year", "sales_rank", "product_id", "product_name", "units", "revenue")
@@ -92,7 +108,7 @@ def abc_classes(orders: DataFrame, products: DataFrame, a_percent: int = 80, b_p
     revenues = (
         products.join(units, "product_id", "left")
         .groupBy("product_id")
-        .agg(round_money(money_sum(F.col("units") * F.col("price"))).alias("revenue"))
+        .agg(rounded_sum(F.col("units") * F.col("price")).alias("revenue"))
         .fillna({"revenue": 0.0})
     )
     cents = F.rint(F.col("revenue") * 100)
