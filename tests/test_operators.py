@@ -22,14 +22,26 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 def test_hot_keys_are_found_and_nulls_are_not(spark):
     key = F.when(F.col("id") < 30_000, "hot").when(F.col("id") >= 60_000, F.col("id").cast("string"))
-    assert find_hot_keys(spark.range(90_000).select(key.alias("key")), "key", min_rows=10_000) == ["hot"]
+    assert rows_of(find_hot_keys(spark.range(90_000).select(key.alias("key")), "key", min_rows=10_000)) == [("hot",)]
 
 
-def test_salting_changes_no_row(spark):
+def test_any_number_of_hot_keys_is_salted(spark):
+    children = spark.range(300 * 50).selectExpr("CAST(id % 300 AS string) AS key", "id")
+    with settings(spark, MANY_PARTITIONS):
+        hot_keys = find_hot_keys(children, "key", min_rows=50)
+        joined = one_to_many(hot_keys, children, "key", "id", hot_keys).select("key", F.spark_partition_id())
+        tasks = Counter(key for key, _ in set(rows_of(joined)))
+    assert len(tasks) == 300 and min(tasks.values()) > 4
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_salting_changes_no_row(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("tillhouse.operators.joins.MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    hot_keys = table(spark, "key string", zip(["many", "one", "none", "orphan"]))
     parents = table(spark, "key string", zip(["many", "one", "none", "cold", "cold and childless"]))
     children = [("many", n) for n in range(3000)] + [("one", 1), ("cold", 2), ("orphan", 3), (None, 4)]
     children = table(spark, "key string, child int", children)
-    salted = one_to_many(parents, children, "key", "child", hot_keys=["many", "one", "none", "orphan"])
+    salted = one_to_many(parents, children, "key", "child", hot_keys)
     assert rows_of(salted) == rows_of(parents.join(children, "key", "left"))
 
 

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan
+from tillhouse.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.operators import queries as operators
 from tillhouse.operators.joins import lookup, one_to_many
 from tillhouse.operators.rows import first_per_key
 from tillhouse.plans.queries import fact_orders
 from tillhouse.quality import queries as quality
-from tillhouse.reports import kpis
+from tillhouse.reports import kpis, sales
 from tillhouse.reports import queries as reports
 from tillhouse.session import settings
+from tillhouse.sources.inputs import read_clean
 
 # No table counts as small, and a few kilobytes count as a skewed partition.
 AS_IF_LARGE = {
@@ -43,7 +45,8 @@ def test_a_hot_key_is_split_between_a_deduplication_and_an_aggregate_on_that_key
 
 
 def test_the_children_of_a_hot_parent_are_spread_over_tasks(skewed):
-    joined = one_to_many(skewed.select("key").distinct(), skewed, "key", "id", hot_keys=[0])
+    parents = skewed.select("key").distinct()
+    joined = one_to_many(parents, skewed, "key", "id", hot_keys=parents.filter("key = 0"))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 90_000 / 20
 
 
@@ -61,6 +64,19 @@ def test_orders_meet_their_payments_without_another_shuffle(spark, medium_data):
     assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)#", plan)) == ["order_id", "order_id", "payment_id"]
 
 
+def test_only_repeated_keys_are_shuffled_with_their_values(spark, medium_data):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(quality.duplicate_keys(spark, medium_data))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_subtotals_per_customer_are_made_without_shuffling_their_expansion(spark, medium_data):
+    tables = [read_clean(spark, medium_data, feed) for feed in (ORDERS, PRODUCTS, CUSTOMERS)]
+    with settings(spark, AS_IF_LARGE):
+        above, _ = final_plan(sales.revenue_rollup(*tables)).split("Generate inline")
+    assert "hashpartitioning(customer_id" not in above
+
+
 def test_a_report_reads_only_its_months_and_columns_of_the_stored_fact(spark, medium_data):
     plan = final_plan(kpis.total_revenue(fact_orders(spark, medium_data).filter("year = 2024")))
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2024", plan)

@@ -4,8 +4,6 @@ Facts carry today's price and address, whatever the order date, and keep rows wh
 unknown. The order fact is built in steps, so a query that needs only some columns can skip the other joins.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ def with_period(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
 
 
-def with_payments(orders: DataFrame, payments: DataFrame, hot_orders: Sequence[str] = ()) -> DataFrame:
+def with_payments(orders: DataFrame, payments: DataFrame, hot_orders: DataFrame | None = None) -> DataFrame:
     """Repeat each order once per payment; an unpaid order stays once.
 
     ``hot_orders``, from ``joins.find_hot_keys``, are ids whose payments are too many for one task.
@@ -52,7 +50,7 @@ def fact_orders(
     products: DataFrame,
     payments: DataFrame,
     run: Run,
-    hot_orders: Sequence[str] = (),
+    hot_orders: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order and payment, each with the order's full amount.
 

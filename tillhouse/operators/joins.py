@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import materialize
+
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 _HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_MAX_HOT_KEYS = 256
 _SALTS = 1024
 _BYTES_PER_HASHED_ROW = 64
 
@@ -41,7 +42,7 @@ def hashed_bytes(*text_columns: str) -> Column:
     return F.zeroifnull(F.sum(row))
 
 
-def measured_join(left: DataFrame, right: DataFrame, on: str, how: str, right_bytes: int) -> DataFrame:
+def measured_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str, right_bytes: int) -> DataFrame:
     """A join that broadcasts ``right`` if its measured ``hashed_bytes`` allow it, and otherwise shuffles.
 
     Left to itself, Spark starts shuffling ``left`` before it learns how small a filtered ``right`` is.
@@ -58,24 +59,28 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     (key,) = keys.columns
     size, least, greatest = keys.agg(hashed_bytes(key), F.min(key), F.max(key)).first()
+    if size > MAX_BROADCAST_BYTES:
+        # It may be one hot key that makes them so many.
+        keys = materialize(keys.distinct())
+        (size,) = keys.agg(hashed_bytes(key)).first()
     in_range = rows.filter((F.col(key) >= least) & (F.col(key) <= greatest))
     return measured_join(in_range, keys, key, "semi", size).select(*rows.columns)
 
 
-def find_hot_keys(rows: DataFrame, key: str, min_rows: int = _HOT_KEY_ROWS) -> list:
-    """The most frequent values of ``key`` that have about ``min_rows`` rows or more.
+def find_hot_keys(rows: DataFrame, key: str, min_rows: int = _HOT_KEY_ROWS) -> DataFrame | None:
+    """All values of ``key`` that have about ``min_rows`` rows or more, or none if there is no such value.
 
     They are estimated from a sample of that one column. The answer only steers how ``one_to_many``
     spreads its work, never what it returns.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    hottest = counts.filter(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return [row[key] for row in hottest]
+    hot_keys = counts.filter(F.col("count") >= min_rows * fraction).select(key)
+    return None if hot_keys.isEmpty() else materialize(hot_keys)
 
 
 def one_to_many(
-    parents: DataFrame, children: DataFrame, on: str, child_id: str, hot_keys: Sequence = ()
+    parents: DataFrame, children: DataFrame, on: str, child_id: str, hot_keys: DataFrame | None = None
 ) -> DataFrame:
     """Left join where a few parents may own a large part of the children.
 
@@ -83,14 +88,14 @@ def one_to_many(
     salted. A parent is copied only to salts that hold a child, so no copy comes out as a childless row.
     Children are at least as many as parents, so they are never broadcast, however well their files compress.
     """
-    if not hot_keys:
+    if hot_keys is None:
         return parents.join(children.hint("merge"), on, "left")
-    is_hot = F.col(on).isin(*hot_keys)
-    salted = children.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(child_id), _SALTS)).otherwise(0))
-    # At most one row per hot key and salt, whatever the size of the tables.
-    salts_in_use = F.broadcast(salted.filter(is_hot).select(on, "_salt").distinct())
-    copies = parents.join(salts_in_use, on, "left").fillna({"_salt": 0})
-    return copies.join(salted.hint("merge"), [on, "_salt"], "left").drop("_salt")
+    (size,) = hot_keys.agg(hashed_bytes(on)).first()
+    marked = measured_join(children, hot_keys.withColumn("_salt", F.lit(_SALTS)), on, "left", size)
+    salted = marked.withColumn("_salt", F.pmod(F.xxhash64(child_id), "_salt"))
+    salts_in_use = salted.select(on, "_salt").dropna().distinct()
+    copies = measured_join(parents, salts_in_use, on, "left", size * _SALTS).fillna({"_salt": 0})
+    return copies.join(salted.fillna({"_salt": 0}).hint("merge"), [on, "_salt"], "left").drop("_salt")
 
 
 def as_of(days: DataFrame, versions: DataFrame, key: str, day: str, since: str) -> DataFrame:

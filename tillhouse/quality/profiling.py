@@ -10,7 +10,9 @@ from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.parsing import PARSERS
 from tillhouse.operators.cleaning import any_null, is_valid, parsed, valid_rows
+from tillhouse.operators.joins import hashed_bytes, measured_join
 from tillhouse.operators.rows import union_all
+from tillhouse.session import materialize
 
 # The sketches of the scan tasks are merged in two levels, so that no task receives them all.
 _SKETCH_MERGERS = 512
@@ -77,6 +79,7 @@ def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The business keys with several raw rows, and in how many variants their values come.
 
     More than one of the ``latest_variants`` means that arrival time alone can't pick the survivor.
+    Most keys occur once, so the keys are counted by themselves first, and only the repeated ones are examined.
     """
 
     def keyed(feed: Feed) -> DataFrame:
@@ -87,9 +90,10 @@ def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
             "arrived_at",
         )
 
+    rows, key = union_all(map(keyed, _feeds_in(raw))).filter(F.isnotnull("business_key")), ["feed", "business_key"]
+    repeated = materialize(rows.groupBy(key).count().filter("count > 1").select(key))
     return (
-        union_all(map(keyed, _feeds_in(raw)))
-        .filter(F.isnotnull("business_key"))
+        measured_join(rows, repeated, key, "semi", repeated.agg(hashed_bytes(*key)).first()[0])
         .groupBy("feed", "business_key", "variant")
         .agg(F.count("*").alias("rows"), F.max("arrived_at").alias("arrived_at"))
         .groupBy("feed", "business_key", "arrived_at")
