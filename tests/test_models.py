@@ -13,7 +13,7 @@ from tillhouse.feeds import ORDERS, PRODUCTS
 from tillhouse.models import queries
 from tillhouse.models.categories import suggest_categories
 from tillhouse.models.customers import repeat_purchases, segments
-from tillhouse.models.demand import forecast_demand
+from tillhouse.models.demand import forecast_demand, total_forecast
 from tillhouse.models.payments import payment_failures
 from tillhouse.models.recommendations import recommend
 from tillhouse.sources.inputs import read_clean
@@ -81,6 +81,22 @@ def test_a_product_without_a_category_gets_one_from_its_latest_name(spark, tmp_p
     assert rows_of(suggested) == [("renamed", None, "Toys"), ("unheard of", "Music", "Home")]
 
 
+def test_the_rarest_of_very_many_words_still_counts(spark, tmp_path):
+    filler = " ".join(f"w{number}" for number in range(270_000))
+    rows = [(f"P{n}", filler, category, "1", None) for n, category in enumerate(["Home", "Toys"])]
+    rows += [("P2", "lamp", "Home", "1", None), ("P3", "kite", "Toys", "1", None), ("new", "Kite", None, "1", None)]
+    suggested = suggest_categories(raw_table(spark, PRODUCTS, rows), at("2025-07-01"), str(tmp_path / "model"))
+    assert rows_of(suggested) == [("new", None, "Toys")]
+
+
+def test_a_shop_that_triples_every_year_is_forecast_to_and_all_its_years_count():
+    totals = {month: 1000 * 3 ** (5 + month // 12) for month in range(-60, 0)}
+    assert total_forecast(totals, 0) == pytest.approx(1000 * 3**5, rel=0.001)
+    assert total_forecast(totals | {-60: 50_000}, 0) != pytest.approx(total_forecast(totals, 0), rel=0.01)
+    assert total_forecast(totals | {-24_000: 1}, 0) == pytest.approx(total_forecast(totals, 0))
+    assert total_forecast({-13: 1, -12: 3, -1: 3}, 0) < 3.1
+
+
 def test_forecast_follows_growth_and_opposite_seasons_without_seeing_the_answer(spark):
     summer = [500, 570, 750, 1000, 1250, 1430, 1500, 1430, 1250, 1000, 750, 570]
     rows = [

@@ -2,9 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, Binarizer, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +13,9 @@ from tillhouse.models.training import fit_and_store
 from tillhouse.operators.cleaning import latest_rows, valid_rows
 from tillhouse.session import materialize
 
+# Imagined sightings per category, spread evenly over all features, so that the width doesn't drown the real ones.
+_SMOOTHING = 4096
+
 
 def with_words(products: DataFrame) -> DataFrame:
     """Add the model's input ``words``: those of the whole name in lower case, and the brand as one more."""
@@ -20,11 +23,12 @@ def with_words(products: DataFrame) -> DataFrame:
     return products.withColumn("words", F.array_append(name_words, F.concat_ws("", F.lit("brand="), "brand")))
 
 
-def suggest_categories(raw_products: DataFrame, cutoff: datetime, model_folder: str) -> DataFrame:
+def suggest_categories(raw_products: DataFrame, cutoff: datetime, model_folder: str, width: int = 2**17) -> DataFrame:
     """Learn from the clean products that last changed before ``cutoff``; predict for every other named one.
 
     ``actual_category`` is null for products that never had a valid row, which are the ones to repair. The
     model is complement naive Bayes, which doesn't let the large categories crowd out the small ones.
+    Every word counts, hashed to one of ``width`` features. The model holds that many numbers per category.
     """
     known = materialize(latest_rows(valid_rows(raw_products, PRODUCTS), PRODUCTS))
     training = known.filter(F.col("arrived_at") < cutoff)
@@ -40,10 +44,13 @@ def suggest_categories(raw_products: DataFrame, cutoff: datetime, model_folder:
     else:
         stages = [
             StringIndexer(inputCol="category", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", binary=True),
-            NaiveBayes(modelType="complement"),
+            HashingTF(inputCol="words", outputCol="hashed", numFeatures=width, binary=True),
+            # Words that no training product has get no weight. They would speak for the smallest category.
+            IDF(inputCol="hashed", outputCol="seen", minDocFreq=1),
+            Binarizer(inputCol="seen", outputCol="features"),
+            NaiveBayes(modelType="complement", smoothing=_SMOOTHING / width),
         ]
-        labels, vocabulary, bayes = fit_and_store(Pipeline(stages=stages), with_words(training), model_folder).stages
-        names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-        predicted = names.transform(bayes.transform(vocabulary.transform(with_words(others))))
+        model = fit_and_store(Pipeline(stages=stages), with_words(training), model_folder)
+        names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels)
+        predicted = names.transform(PipelineModel(model.stages[1:]).transform(with_words(others)))
     return predicted.select("product_id", "actual_category", "predicted_category")

@@ -1,7 +1,7 @@
 """Forecasting each category's monthly units.
 
 A single category's months are too noisy to show trend and seasons. So the total of all categories is
-forecast first, from the same month of earlier years and the growth since. Each category then gets its
+forecast first, from the same month of all earlier years and the growth since. Each category then gets its
 recent share of that total, bent by a yearly wave that is fitted to the category with ridge shrinkage.
 """
 
@@ -10,13 +10,17 @@ from collections.abc import Mapping
 from datetime import date
 from statistics import fmean
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
 from tillhouse.session import materialize
 
-_SEASON_YEARS = 3
+# Each year counts this much of the one after it.
+_YEAR_DECAY = 0.7
+# Growth is measured as if both periods had sold this many units more, so a handful of sales proves little.
+_GROWTH_SHRINKAGE = 100.0
 _SHARE_HALF_LIFE_MONTHS = 24
 # A category needs about twice this many units before its own wave counts half.
 _WAVE_SHRINKAGE = 50.0
@@ -59,12 +63,16 @@ def forecast_demand(sales: DataFrame, first_month: date, months: int = 3) -> Dat
 
 def total_forecast(totals: Mapping[int, int], ahead: int) -> float:
     """The units of all categories in month ``ahead``, from the ``totals`` of the months -1, -2 and so on."""
-    comparable = [month for month in range(-12, 0) if month in totals and month - 12 in totals]
-    growth = sum(totals[m] for m in comparable) / sum(totals[m - 12] for m in comparable) if comparable else 1.0
-    growth = min(max(growth, 0.5), 2.0)
-    years = [year for year in range(1, _SEASON_YEARS + 1) if ahead - 12 * year in totals]
-    if years:
-        return fmean(totals[ahead - 12 * year] * growth**year for year in years)
+    weights = {month: _YEAR_DECAY ** ((-1 - month) // 12) for month in totals if month - 12 in totals}
+    later, earlier = (sum(weight * totals[month - lag] for month, weight in weights.items()) for lag in (0, 12))
+    growth = (later + _GROWTH_SHRINKAGE) / (earlier + _GROWTH_SHRINKAGE)
+    ages = {(ahead - month) // 12: units for month, units in totals.items() if (ahead - month) % 12 == 0}
+    if ages:
+        # Sales are pooled and divided by how small their years were, so a stray ancient order isn't blown up.
+        newest = min(ages)
+        sold = sum(units * _YEAR_DECAY ** (age - newest) for age, units in ages.items())
+        exposure = np.logaddexp.reduce([(age - newest) * math.log(_YEAR_DECAY / growth) for age in ages])
+        return sold * growth ** (1 + ahead // 12) * math.exp(-exposure)
     return fmean([units for month, units in totals.items() if month >= -12] or [0])
 
 
