@@ -36,23 +36,26 @@ def test_load_query_and_report(run, awkward_data, tmp_path):
     landing, warehouse = open_shop(tmp_path / "landing"), tmp_path / "warehouse"
     write_file(landing, "customers/tiers.csv", f"{HEADERS['customers']},tier\nC99,Eve,eve@example.com,Ely,NV,F,gold")
     write_file(landing, "orders/renamed.csv", "id,quantity\nO99,1")
+    write_file(landing, "orders/shouted.CSV", HEADERS["orders"])
     assert "|drifted|1|" in run("check-files", landing, tmp_path / "checks")
     run("adopt-history", f"{awkward_data}/customer_history.parquet", warehouse, "--repair")
-    loaded = run("load", landing, warehouse, "--run-time", "2026-06-01", "--extra-column", "customers", "tier")
+    loaded = run("load", landing, warehouse, "--run-time", "2026-06-01")
     assert "|products|5|2|1|2|PASS|" in loaded
-    assert "header:1," in loaded
+    assert "skipped:2," in loaded
     assert "|C99|" in run("sql", warehouse, "SELECT customer_id FROM customers WHERE tier = 'gold'")
     assert "|true|" in run("sql", warehouse, "SELECT count(*) = count(DISTINCT customer_id) FROM customers")
     assert "|low_stock|3|6.0|" in run("report", warehouse, tmp_path / "reports")
     assert "RECONCILIATION_FAILED" in run("alerts", warehouse, tmp_path / "alerts")
     assert "|fact_orders|7|" in run("status", warehouse)
     assert "|2026|1|1|1|1|1|20.0|" in run("status", warehouse, "--of", "months")
+    run("serve", warehouse)
+    assert "|fact_orders|7|6|7|" in run("status", warehouse, "--of", "served")
     assert "dim_customer_scd2/write=v1-" in run("unused", warehouse, "--keep", 1)
 
 
 def test_ingested_files_are_listed_and_update_the_fact(run, ingested, tmp_path):
     assert "|orders/2026-06-01/batch.csv|orders|2026-06-0100:00:00|9|2|" in run("status", ingested, "--of", "files")
-    assert "2026-06-02T00:00:00.000001" in run("update-fact", ingested, tmp_path)
+    assert "applied:2" in run("update-fact", ingested, tmp_path)
 
 
 def test_a_ready_made_query_runs_on_the_ingested_tables(spark, run, ingested, tmp_path):

@@ -2,12 +2,16 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, at, raw_table, rows_of
+from tests.support import assert_matches_sql, at, final_plan, raw_table, rows_of
+from tillhouse.feeds import ORDERS
 from tillhouse.operators.sql import ORDER_FACT
-from tillhouse.plans.incremental import ORDER_FEEDS, bookmark, last_changes, update_order_fact
+from tillhouse.plans.incremental import ORDER_FEEDS, apply_ingested, bookmark, last_changes, update_order_fact
 from tillhouse.plans.warehouse import FACT_ORDERS
 from tillhouse.run import YEAR_END_RUN as RUN
+from tillhouse.session import settings
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_all_raw
+from tillhouse.sources.intake import Intake
 from tillhouse.sources.tables import Draft, Snapshot
 
 
@@ -55,3 +59,24 @@ def test_the_bookmark_moves_only_with_the_written_fact(spark, small_feeds, tmp_p
         update_order_fact(str(tmp_path), small_feeds, RUN)
     assert bookmark(Snapshot.latest(spark, str(tmp_path))) == at("2025-06-01")
     assert last_changes(update_order_fact(str(tmp_path), small_feeds, RUN)).count() == 4
+
+
+def test_a_file_that_is_ingested_late_reaches_the_fact_without_displacing_newer_rows(spark, small_feeds, tmp_path):
+    intake, root = Intake(spark, str(tmp_path / "warehouse")), str(tmp_path / "fact")
+    intake.adopt(small_feeds)
+    apply_ingested(root, intake, RUN)
+    old_rows = [(order, "C1", "P1", "5", "2024-01", "2024-02-01") for order in ("O1", "O9")]
+    intake.adopt({"orders": raw_table(spark, ORDERS, old_rows)})
+    snapshot = apply_ingested(root, intake, RUN)
+    assert rows_of(last_changes(snapshot)) == [("O9", None, "insert", None, 50.0)]
+    assert apply_ingested(root, intake, RUN) == snapshot
+
+
+def test_the_rows_of_a_small_change_are_found_in_one_scan_without_a_shuffle(spark, small_feeds, tmp_path, monkeypatch):
+    update_order_fact(str(tmp_path), small_feeds, RUN, at("2025-06-01"))
+    plans, store = [], Folder.store
+    monkeypatch.setattr(Folder, "store", lambda folder, rows: plans.append(final_plan(rows)) or store(folder, rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        update_order_fact(str(tmp_path), small_feeds, RUN)
+    (scan,) = (line for plan in plans for line in plan.splitlines() if "FileScan" in line and "total_amount" in line)
+    assert "Exchange" not in plans[0].partition(scan)[0]

@@ -37,6 +37,14 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, root):
     assert (rows_of(before), rows_of(after)) == ([(1,), (2,)], [(10,), (20,)])
 
 
+def test_a_plain_reader_fails_instead_of_adding_up_all_versions(spark, root):
+    for value in range(2):
+        publish_table(numbers(spark, value), "t", root)
+    for folder in (root, f"{root}/t"):
+        with pytest.raises(PySparkException):
+            spark.read.parquet(folder)
+
+
 def test_a_stopped_write_leaves_all_tables_as_they_were(spark, root):
     publish_table(numbers(spark, 1), "t", root)
     draft = Draft.begin(spark, root)

@@ -4,18 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from types import ModuleType
 
 from pyspark.sql import SparkSession
 
-from tillhouse.feeds import FEEDS_BY_NAME
 from tillhouse.models import queries as model_queries
 from tillhouse.operators import queries as operator_queries
-from tillhouse.plans import curate, incremental, publish
+from tillhouse.plans import curate, incremental, publish, serving, watchdog
 from tillhouse.plans import queries as plan_queries
-from tillhouse.plans.load import load_raw_tables, run_load
-from tillhouse.plans.status import fact_coverage, ingested_files, stored_rows
+from tillhouse.plans.load import load_ingested, run_load
+from tillhouse.plans.status import extra_values, fact_coverage, ingested_files, served_rows, stored_rows
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.deliveries import check_folder
@@ -40,7 +39,14 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
 
 QUERIES = _public_functions(operator_queries, plan_queries, quality_queries, report_queries, model_queries)
 STREAMS = _public_functions(stream_jobs)
-SUMMARIES = {"rows": stored_rows, "files": ingested_files, "months": fact_coverage}
+SUMMARIES = {
+    "rows": stored_rows,
+    "files": ingested_files,
+    "months": fact_coverage,
+    "extras": extra_values,
+    "served": served_rows,
+    "waiting": lambda warehouse: watchdog.waiting_rows(warehouse, Run.now().time),
+}
 
 
 def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,37 +56,45 @@ def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the five CSV feed folders into the warehouse. Repeat it with the same --run-time to restart it."""
-    feeds = dict(FEEDS_BY_NAME)
-    for name, column in args.extra_column:
-        feeds[name] = feeds[name].with_columns(column)
-    run, folders = _announced_run(args), feed_folders(args.landing)
-    warehouse = run_load(spark, folders, args.warehouse, run, feeds=list(feeds.values()), archived=args.archived)
+    run, warehouse = _announced_run(args), Warehouse(spark, args.warehouse)
+    before = warehouse.intake.last_batch()
+    run_load(spark, feed_folders(args.landing), warehouse.root, run, archived=args.archived)
     warehouse.reconciliation.read(run.label).show(truncate=False)
-    if skipped := warehouse.skipped_files.read(run.label).count():
-        print(f"Files skipped for their header: {skipped}, listed in {warehouse.skipped_files.path}")
+    log = warehouse.intake.skipped_files
+    if skipped := log.read_numbered(before + 1, warehouse.intake.last_batch()).count():
+        print(f"Files skipped: {skipped}, listed in {log.path}")
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest new CSV files, each once, and load the warehouse after every batch of them."""
-    lines = folder_lines(spark, feed_folders(args.landing), streaming=True)
-    job = arrivals.ingest if args.ingest_only else arrivals.load_on_arrival
+    """Ingest new CSV files, each once, and then load the warehouse."""
+    lines, warehouse = folder_lines(spark, feed_folders(args.landing), streaming=True), Warehouse(spark, args.warehouse)
     with settings(spark, arrivals.small_file_settings(spark)):
-        job(lines, Warehouse(spark, args.warehouse), every=args.every).awaitTermination()
+        if args.ingest_only:
+            arrivals.ingest(lines, warehouse, args.every).awaitTermination()
+        else:
+            arrivals.load_on_arrival(lines, warehouse, args.every)
 
 
 def reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the warehouse from the rows that it has ingested, without reading any CSV file again."""
     run, warehouse = _announced_run(args), Warehouse(spark, args.warehouse)
-    if not Folder(spark, warehouse.raw_folder).exists():
+    if not warehouse.intake.last_batch():
         raise SystemExit(f"{warehouse.root} has ingested no files; a reload would empty its tables")
-    load_raw_tables(warehouse, warehouse.raw_tables(), run).reconciliation.read(run.label).show(truncate=False)
+    load_ingested(warehouse, run).reconciliation.read(run.label).show(truncate=False)
+
+
+def serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """From now on, keep each curated table readable as plain Parquet in the warehouse's folder of its name."""
+    warehouse = Warehouse(spark, args.warehouse)
+    serving.start_serving(warehouse)
+    if "run_id" in warehouse.snapshot().notes:
+        serving.refresh_served_tables(warehouse)
 
 
 def update_fact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Update an order fact in the output folder from the rows that were ingested since its bookmark."""
-    raw = _existing(spark, args.warehouse).raw_tables()
-    snapshot = incremental.update_order_fact(args.output, raw, Run.now(), args.until)
-    print(f"Arrivals before {incremental.bookmark(snapshot).isoformat()} are applied")
+    """Update an order fact in the output folder from the rows that were ingested since its last update."""
+    snapshot = incremental.apply_ingested(args.output, _existing(spark, args.warehouse).intake, Run.now())
+    print(f"Ingested batches applied: {snapshot.notes['batch']}")
 
 
 def adopt_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,13 +120,13 @@ def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def alerts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the failed loads, failed reconciliations and silently dead loads found in the logs."""
-    raised = publish.publish_alerts(_existing(spark, args.warehouse), args.output)
+    """Publish the failed loads, failed reconciliations and loads that died silently or are overdue."""
+    raised = publish.publish_alerts(_existing(spark, args.warehouse), args.output, allowed=timedelta(hours=args.hours))
     raised.orderBy("alert_timestamp", ascending=False).show(truncate=False)
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Sum up what the warehouse holds: rows per table and log, ingested files, or the months of the order fact."""
+    """Sum up what the warehouse holds: rows, ingested files, months, extra columns, served folders, or waiting rows."""
     summary = SUMMARIES[args.of](_existing(spark, args.warehouse))
     summary.orderBy(*summary.columns).show(args.rows, truncate=False)
 
@@ -157,20 +171,20 @@ def build_parser() -> argparse.ArgumentParser:
     command(check_files, "landing", "output")
     loading = command(load, "landing", "warehouse")
     loading.add_argument("--archived", action="store_true", help="files may state source_file and arrived_at")
-    loading.add_argument("--extra-column", **pairs, metavar=("FEED", "COLUMN"), help="also read this column")
     watching = command(watch, "landing", "warehouse")
     watching.add_argument("--every", **every)
     watching.add_argument("--ingest-only", action="store_true", help="fill the raw tables without loading")
     for options in (loading, command(reload, "warehouse")):
         options.add_argument("--run-time", type=_instant, default=Run.now().time, help="ISO time; default now")
         options.add_argument("--job-name", default=JOB_NAME, help="the name in the logs")
-    command(update_fact, "warehouse", "output").add_argument("--until", type=_instant, help="the new bookmark")
+    command(update_fact, "warehouse", "output")
+    command(serve, "warehouse")
     adopting = command(adopt_history, "history", "warehouse")
     adopting.add_argument("--repair", action="store_true", help="mend copies, flags, gaps and overlaps")
     command(report, "warehouse", "output")
     command(sql, "warehouse", "query").add_argument("--rows", **rows)
     command(catalog, "warehouse", "database")
-    command(alerts, "warehouse", "output")
+    command(alerts, "warehouse", "output").add_argument("--hours", type=float, default=1, help="that a load may take")
     summing_up = command(status, "warehouse")
     summing_up.add_argument("--of", choices=SUMMARIES, default="rows")
     summing_up.add_argument("--rows", **rows)

@@ -7,6 +7,18 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 # Every raw row records the file that brought it and when that file arrived.
 DELIVERY_COLUMNS = ("source_file", "arrived_at")
+# The columns that the load itself adds to a feed's rows on their way into the rejects and dimensions.
+_OWN_COLUMNS = (
+    *DELIVERY_COLUMNS,
+    *("batch", "reject_reason", "rejected_timestamp", "processed_timestamp"),
+    *("record_hash", "effective_start_date", "effective_end_date", "current_flag"),
+    *("merge_action", "least_hash", "greatest_hash", "_rank", "_key_hash"),
+)
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark needs it written. Senders may put dots, spaces and backticks into theirs."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 @dataclass(frozen=True)
@@ -57,7 +69,13 @@ class Feed:
         return StructType([*text, StructField("arrived_at", TimestampType())])
 
     def with_columns(self, *names: str) -> "Feed":
-        """This feed with further optional text columns, which pass into its rejects and its dimension."""
+        """This feed with further optional text columns, which pass into its rejects and its dimension.
+
+        Names that are taken already, in any case, are ignored.
+        """
+        taken = {name.lower() for name in (*self.columns, *_OWN_COLUMNS)}
+        spellings = {name.lower(): name for name in sorted(names, reverse=True)}
+        names = tuple(sorted(name for folded, name in spellings.items() if folded not in taken))
         return replace(
             self, columns=self.columns + names, nullable=self.nullable + names, optional=self.optional + names
         )

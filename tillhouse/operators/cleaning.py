@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import DELIVERY_COLUMNS, Feed
+from tillhouse.feeds import DELIVERY_COLUMNS, Feed, quoted
 from tillhouse.functions.parsing import PARSERS
-from tillhouse.operators.rows import first_per_key
+from tillhouse.operators.rows import first_per_key, union_all
 from tillhouse.run import Run
 
 
@@ -57,7 +57,7 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def survivor_order(rows: DataFrame, feed: Feed) -> list[Column]:
     """The latest arrival wins. The smallest values break ties, so input order never matters."""
-    values = [name for name in rows.columns if name not in (feed.key, *DELIVERY_COLUMNS)]
+    values = [quoted(name) for name in rows.columns if name not in (feed.key, *DELIVERY_COLUMNS)]
     return [F.desc("arrived_at"), *map(F.asc_nulls_last, values)]
 
 
@@ -66,6 +66,20 @@ def latest_rows(valid: DataFrame, feed: Feed) -> DataFrame:
     return first_per_key(valid, [feed.key], survivor_order(valid, feed))
 
 
+def winning_rows(raw: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    """The ``latest_rows`` of ``raw`` that are new or beat their key's stored one, which they carry as ``replaced``."""
+    candidates = latest_rows(valid_rows(raw, feed), feed)
+    is_candidate = F.isnull("stored")
+    # Two rows per key at most. The stored one wins a tie, so a mere copy is not written again.
+    duel = Window.partitionBy(feed.key).orderBy(*survivor_order(candidates, feed), is_candidate)
+    return (
+        union_all([candidates, stored.drop("replaced").withColumn("stored", F.struct("*"))])
+        .withColumns({"place": F.row_number().over(duel), "replaced": F.lead("stored").over(duel)})
+        .filter((F.col("place") == 1) & is_candidate)
+        .select(*candidates.columns, "replaced")
+    )
+
+
 def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     """One typed row per business key. Validation comes first, so a bad row never displaces a good one."""
     return latest_rows(valid_rows(raw, feed), feed).drop("arrived_at")

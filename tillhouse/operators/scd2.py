@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, PRODUCTS, Feed
+from tillhouse.feeds import CUSTOMERS, PRODUCTS, Feed, quoted
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.cleaning import survivor_order
 from tillhouse.operators.joins import as_of, lookup
@@ -199,4 +199,4 @@ def _change_type() -> Column:
 
 def _in_stored_order(versions: DataFrame, *extra: str) -> DataFrame:
     trailing = (*VERSION_COLUMNS, *extra)
-    return versions.select(*[name for name in versions.columns if name not in trailing], *trailing)
+    return versions.select(*[quoted(name) for name in versions.columns if name not in trailing], *trailing)

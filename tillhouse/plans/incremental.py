@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, FEEDS_BY_NAME, ORDERS, PAYMENTS, PRODUCTS, Feed
 from tillhouse.operators import facts
-from tillhouse.operators.cleaning import clean, valid_rows
-from tillhouse.operators.joins import MAX_BROADCAST_BYTES, find_hot_keys, hashed_bytes, lookup, rows_with_keys
+from tillhouse.operators.cleaning import latest_rows, valid_rows, winning_rows
+from tillhouse.operators.joins import MAX_BROADCAST_BYTES, find_hot_keys, hashed_bytes, measured_join, rows_with_keys
 from tillhouse.operators.rows import EPOCH, time_range, union_all
 from tillhouse.plans.warehouse import FACT_ORDERS
 from tillhouse.run import Run
 from tillhouse.session import concurrent_map
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.intake import Intake
 from tillhouse.sources.tables import Draft, Snapshot
 from tillhouse.sources.upserts import UpsertTable
 
 ORDER_FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS)
 CHANGES = "fact_orders_changes"
 
-_AFFECTED = "affected_orders"
 # Payments are stored under their order, so that a few orders' payments are found without sorting out all others.
 _CLEAN = {
     "customers": UpsertTable("clean_customers", ("customer_id",)),
@@ -36,11 +37,20 @@ _CLEAN = {
 }
 
 
+def apply_ingested(root: str, intake: Intake, run: Run) -> Snapshot:
+    """Apply the batches that a warehouse has ingested since the last call, whatever times their files have."""
+    draft, last = Draft.begin(intake.spark, root), intake.last_batch()
+    if draft.notes.get("batch") == last:
+        return Snapshot.at(draft.spark, root, draft.version)
+    _apply(draft, intake.tables(after=draft.notes.get("batch", 0), up_to=last), run)
+    return draft.publish(batch=last)
+
+
 def update_order_fact(root: str, raw: Mapping[str, DataFrame], run: Run, until: datetime | None = None) -> Snapshot:
     """Apply the raw rows that arrived from the stored bookmark up to, not including, ``until``.
 
     ``until`` becomes the new bookmark, and by default lies just after the latest arrival. Rows must not
-    turn up later with an earlier time, so leave a margin where feeds are written while the job runs.
+    turn up later with an earlier time; where they can, as with uploaded files, use ``apply_ingested``.
     The first call builds the fact; a call without new rows changes nothing.
     """
     spark = raw[ORDERS.name].sparkSession
@@ -54,15 +64,7 @@ def update_order_fact(root: str, raw: Mapping[str, DataFrame], run: Run, until:
         until = latest + timedelta(microseconds=1) if latest else since or EPOCH
     if since and until <= since:
         return before
-
-    def upsert(name: str) -> DataFrame:
-        return _upsert_clean(draft, raw[name].filter(F.col("arrived_at") < until), FEEDS_BY_NAME[name])
-
-    arrived = concurrent_map(spark, upsert, _CLEAN)
-    if since:
-        _apply_changes(draft, before, arrived, run)
-    else:
-        draft.replace(FACT_ORDERS, _fact_rows(draft, arrived["orders"], arrived["payments"], run), facts.PERIOD)
+    _apply(draft, {name: rows.filter(F.col("arrived_at") < until) for name, rows in raw.items()}, run)
     return draft.publish(bookmark=until.isoformat())
 
 
@@ -83,29 +85,46 @@ def last_changes(snapshot: Snapshot) -> DataFrame:
     return changes.select("key.*", "change_type", *amounts)
 
 
+def _apply(draft: Draft, raw: Mapping[str, DataFrame], run: Run) -> None:
+    arrived = concurrent_map(draft.spark, lambda name: _upsert_clean(draft, raw[name], FEEDS_BY_NAME[name]), _CLEAN)
+    if not draft.has(FACT_ORDERS):
+        draft.replace(FACT_ORDERS, _fact_rows(arrived, run), facts.PERIOD)
+        return
+    stored = draft.read(FACT_ORDERS)
+    with Folder.temporary(draft.spark, "changes") as work:
+        old = work.store(_affected_rows(stored, arrived))
+        order_ids = old.select("order_id").union(arrived["orders"].select("order_id"))
+        draft.replace(CHANGES, _differences(old, _fact_rows(_clean_rows_of(draft, order_ids, work), run)))
+    _rewrite_months(draft, stored, draft.read(CHANGES), run)
+
+
 def _upsert_clean(draft: Draft, raw: DataFrame, feed: Feed) -> DataFrame:
-    """Store a feed's new clean rows. A payment that now names another order is deleted from its old one."""
-    table, rows = _CLEAN[feed.name], clean(raw, feed)
-    if feed is not PAYMENTS or not draft.has(table.name):
+    """Store the rows that beat their key's stored one. A payment that now names another order leaves its old one."""
+    table, raw = _CLEAN[feed.name], raw.select(*feed.raw_schema.names)
+    if not draft.has(table.name):
+        return table.upsert(draft, latest_rows(valid_rows(raw, feed), feed))
+    rows = winning_rows(raw, table.read(draft, matching=raw.select(feed.key)), feed)
+    if feed is not PAYMENTS:
         return table.upsert(draft, rows)
-    replaced = table.read(draft, matching=valid_rows(raw, feed).select(feed.key))
-    moved = replaced.select(*table.key).join(rows, list(table.key), "anti")
+    moved = rows.filter("replaced.order_id != order_id").select("replaced.order_id", "payment_id")
     return table.upsert(draft, union_all([rows, moved]), delete_if=F.isnull("payment_status"))
 
 
-def _fact_rows(draft: Draft, orders: DataFrame, payments: DataFrame, run: Run) -> DataFrame:
-    customers, products = _CLEAN["customers"].read(draft), _CLEAN["products"].read(draft)
-    hot_orders = find_hot_keys(draft.read(_CLEAN["payments"].name), "order_id")
-    return facts.fact_orders(orders, customers, products, payments, run, hot_orders)
+def _fact_rows(clean: Mapping[str, DataFrame], run: Run) -> DataFrame:
+    return facts.fact_orders(**clean, run=run, hot_orders=find_hot_keys(clean["payments"], "order_id"))
 
 
-def _apply_changes(draft: Draft, before: Snapshot, arrived: Mapping[str, DataFrame], run: Run) -> None:
-    stored = before.read(FACT_ORDERS)
-    draft.replace(_AFFECTED, _affected_orders(stored, before, arrived))
-    affected = draft.read(_AFFECTED)
-    orders, payments = (_CLEAN[name].read(draft, matching=affected) for name in ("orders", "payments"))
-    draft.replace(CHANGES, _differences(rows_with_keys(stored, affected), _fact_rows(draft, orders, payments, run)))
-    _rewrite_months(draft, stored, draft.read(CHANGES), run)
+def _clean_rows_of(draft: Draft, order_ids: DataFrame, work: Folder) -> dict[str, DataFrame]:
+    """Just the clean rows that the given orders are built from, by feed name."""
+
+    def read(name: str, keys: DataFrame) -> DataFrame:
+        return _CLEAN[name].read(draft, matching=keys).select(*FEEDS_BY_NAME[name].columns)
+
+    def dimension(name: str) -> DataFrame:
+        return read(name, own["orders"].select(FEEDS_BY_NAME[name].key))
+
+    own = concurrent_map(draft.spark, lambda name: work.store(read(name, order_ids)), ["orders", "payments"])
+    return own | concurrent_map(draft.spark, dimension, ["customers", "products"])
 
 
 def _rewrite_months(draft: Draft, stored: DataFrame, changes: DataFrame, run: Run) -> None:
@@ -126,19 +145,26 @@ def _rewrite_months(draft: Draft, stored: DataFrame, changes: DataFrame, run: Ru
     draft.replace_partitions(FACT_ORDERS, rows, facts.PERIOD, months)
 
 
-def _affected_orders(fact: DataFrame, before: Snapshot, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids of orders that arrived, gained or lost a payment, or whose customer or product changed."""
+def _affected_rows(fact: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of orders that arrived, gained or lost a payment, or whose customer or product changed.
 
-    def changed_keys(feed: Feed, details: tuple[str, ...]) -> DataFrame:
-        new = arrived[feed.name].select(feed.key, *details)
-        old = _CLEAN[feed.name].read(before, matching=new.select(feed.key)).select(*new.columns)
-        return new.subtract(old).select(feed.key, F.lit(True).alias(f"{feed.name}_changed"))
+    This takes one scan of the fact, and no shuffle unless the keys are measured to be too many.
+    """
 
-    references = fact.select("order_id", "customer_id", "product_id")
-    references = lookup(references, changed_keys(CUSTOMERS, facts.CUSTOMER_DETAILS), "customer_id")
-    references = lookup(references, changed_keys(PRODUCTS, facts.PRODUCT_DETAILS), "product_id")
-    restated = references.filter(F.col("customers_changed") | F.col("products_changed"))
-    return union_all(rows.select("order_id") for rows in (arrived["orders"], arrived["payments"], restated)).distinct()
+    def changed(feed: Feed, details: tuple[str, ...]) -> DataFrame:
+        before = F.struct(*[f"replaced.{name}" for name in details])
+        return arrived[feed.name].filter(~F.struct(*details).eqNullSafe(before)).select(feed.key)
+
+    keys = {
+        "order_id": union_all(arrived[name].select("order_id") for name in ("orders", "payments")),
+        "customer_id": changed(CUSTOMERS, facts.CUSTOMER_DETAILS),
+        "product_id": changed(PRODUCTS, facts.PRODUCT_DETAILS),
+    }
+    sizes = concurrent_map(fact.sparkSession, lambda key: keys[key].agg(hashed_bytes(key)).first()[0], keys)
+    marked = fact
+    for key, size in sizes.items():
+        marked = measured_join(marked, keys[key].distinct().withColumn(f"new_{key}", F.lit(True)), key, "left", size)
+    return marked.filter(F.coalesce(*[f"new_{key}" for key in keys])).select(*fact.columns)
 
 
 def _row_key() -> Column:

@@ -1,5 +1,6 @@
 """Serving a warehouse: its tables as SQL views, its reports for dashboards, its alerts for the people on call."""
 
+from datetime import datetime, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,10 @@ from tillhouse.functions.money import money_sum
 from tillhouse.operators import scd2
 from tillhouse.operators.rows import union_all
 from tillhouse.plans.warehouse import CURATED_TABLES, DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_ORDERS, Warehouse
+from tillhouse.plans.watchdog import ALLOWED_DURATION, load_statuses
 from tillhouse.quality.monitoring import run_alerts
 from tillhouse.reports import kpis
+from tillhouse.run import Run
 from tillhouse.session import concurrent_map, materialize
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Draft, Snapshot, publish_table
@@ -73,9 +76,17 @@ def control_totals(reports: Snapshot) -> DataFrame:
     )
 
 
-def publish_alerts(warehouse: Warehouse, alert_folder: str) -> DataFrame:
-    """Write the alerts that the warehouse's logs raise to a folder, from which a notifier can deliver them."""
-    return publish_table(run_alerts(warehouse.audit.read(), warehouse.reconciliation.read()), "alerts", alert_folder)
+def publish_alerts(
+    warehouse: Warehouse, alert_folder: str, now: datetime | None = None, allowed: timedelta = ALLOWED_DURATION
+) -> DataFrame:
+    """Write the alerts that the logs raise, and one for each overdue load, to a folder that a notifier delivers."""
+    logged = run_alerts(warehouse.audit.read(), warehouse.reconciliation.read())
+    overdue = (
+        load_statuses(warehouse, now or Run.now().time, allowed)
+        .filter("status = 'OVERDUE'")
+        .selectExpr("run_id", "job_name", "'LOAD_OVERDUE' AS alert", "started_at AS alert_timestamp")
+    )
+    return publish_table(union_all([logged, overdue]), "alerts", alert_folder)
 
 
 def _select_all(snapshot: Snapshot, table: str) -> str:

@@ -1,15 +1,18 @@
 """The layout of a warehouse folder: four curated tables, the rejects of each feed, and the control logs."""
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.feeds import FEEDS, Feed
+from tillhouse.feeds import Feed
 from tillhouse.run import Run
-from tillhouse.sources.csv_files import SKIPPED_FILES_SCHEMA
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.inputs import input_path
+from tillhouse.sources.intake import Intake
 from tillhouse.sources.logs import AUDIT_SCHEMA, RECONCILIATION_SCHEMA, Log, reject_log
 from tillhouse.sources.tables import Draft, Snapshot
 
@@ -20,9 +23,17 @@ FACT_INVENTORY = "fact_inventory"
 CURATED_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, FACT_INVENTORY)
 
 _STARTED = "_started"
+_INPUTS = "_inputs"
 _TIME_IN_NAME = "%Y%m%dT%H%M%S.%f%z"
 
 
+class RunInput(NamedTuple):
+    """The ingested rows that a run loads: up to ``batch``, and if ``overtaken`` only those that arrived by its time."""
+
+    batch: int
+    overtaken: bool
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse folder. All of its state is in that folder, none in this object."""
@@ -39,34 +50,42 @@ class Warehouse:
         return Draft.begin(self.spark, self.root)
 
     def note_start(self, run: Run) -> None:
-        """Let other loads know of this run."""
-        Folder(self.spark, f"{self.root}/{_STARTED}/{run.id}_{run.time:{_TIME_IN_NAME}}").create()
+        """Let other loads and the watchdog know of this run."""
+        name = f"{run.id}_{run.time:{_TIME_IN_NAME}}_{quote(run.job_name, safe='')}"
+        Folder(self.spark, f"{self.root}/{_STARTED}/{name}").create()
 
     def started_runs(self) -> list[Run]:
         """Every run that was ever started, finished or not, in order of time."""
-        names = (name.split("_") for name in Folder(self.spark, f"{self.root}/{_STARTED}").names())
-        runs = (Run(int(run_id), datetime.strptime(time, _TIME_IN_NAME)) for run_id, time in names)
+        names = (name.split("_", 2) for name in Folder(self.spark, f"{self.root}/{_STARTED}").names())
+        runs = (Run(int(run_id), datetime.strptime(time, _TIME_IN_NAME), unquote(job)) for run_id, time, job in names)
         return sorted(runs, key=lambda run: run.time)
 
     @property
-    def raw_folder(self) -> str:
-        """The raw tables, laid out as the input of the ready-made queries and streams."""
-        return f"{self.root}/raw"
+    def intake(self) -> Intake:
+        """The rows and files that were delivered so far."""
+        return Intake(self.spark, self.root)
 
-    def raw(self, feed: Feed) -> Log:
-        """The rows of a feed that were ingested as their files arrived."""
-        return Log(self.spark, input_path(self.raw_folder, f"raw_{feed.name}"), feed.raw_schema, "parquet")
+    def input_of(self, run: Run) -> RunInput | None:
+        """What ``pinned_rows`` fixed for the run, if it came that far."""
+        inputs = Folder(self.spark, f"{self.root}/{_INPUTS}/{run.label}")
+        return RunInput(*json.loads(inputs.read_text("input.json"))) if inputs.exists() else None
 
-    def raw_tables(self) -> dict[str, DataFrame]:
-        """All ingested rows, by feed name."""
-        return {feed.name: self.raw(feed).read() for feed in FEEDS}
+    def pinned_rows(self, run: Run) -> dict[str, DataFrame]:
+        """The ingested rows by feed name, as they were when the run first asked, whatever has arrived since."""
 
-    def rejects(self, feed: Feed) -> Log:
-        return reject_log(self.spark, self.root, feed)
+        def pin(folder: str) -> None:
+            given = RunInput(self.intake.last_batch(), any(other.time > run.time for other in self.started_runs()))
+            Folder(self.spark, folder).write_text("input.json", json.dumps(given))
 
-    @property
-    def skipped_files(self) -> Log:
-        return Log(self.spark, f"{self.root}/skipped_files", SKIPPED_FILES_SCHEMA)
+        Folder(self.spark, f"{self.root}/{_INPUTS}").add_once(run.label, pin)
+        batch, overtaken = self.input_of(run)
+        in_time = F.col("arrived_at") <= run.time if overtaken else F.lit(True)
+        return {name: rows.filter(in_time) for name, rows in self.intake.tables(up_to=batch).items()}
+
+    def rejects(self, feed: Feed) -> Log:
+        """A feed's quarantined rows, with all the extra columns that were ever delivered."""
+        (widened,) = (known for known in self.intake.feeds() if known.name == feed.name)
+        return reject_log(self.spark, self.root, widened.with_columns(*feed.columns))
 
     @property
     def reconciliation(self) -> Log:

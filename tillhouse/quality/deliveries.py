@@ -35,13 +35,7 @@ def check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.when(is_read, F.sum(ragged)).alias("ragged_lines"),
         )
     )
-    path = F.col("file_path")
-    verdict = (
-        F.when(~path.endswith(".csv"), "not_csv")
-        .when(~csv_files.is_feed_file(path), "unknown_feed")
-        .otherwise(F.coalesce("verdict", F.lit("empty")))
-    )
-    return files.select("file_path").join(with_lines, "file_path", "left").withColumn("verdict", verdict)
+    return csv_files.with_path_verdict(files.select("file_path").join(with_lines, "file_path", "left"))
 
 
 def reconcile_notices(files: DataFrame, notices: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ task's share began) and ``line``. It can be a batch or a stream.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote, urlparse
+from urllib.parse import urlparse
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +24,12 @@ from tillhouse.session import materialize
 from tillhouse.sources.folders import Folder
 
 FILE_COLUMNS = ("feed", "file_path", "arrived_at")
-SKIPPED_FILES_SCHEMA = "feed string, file_path string, arrived_at timestamp, verdict string"
+FILE_VERDICTS_SCHEMA = "feed string, file_path string, arrived_at timestamp, verdict string"
 # A stream takes a backlog in batches of this size, so that a stop loses only so much work.
 BATCH_BYTES = 256 * 2**30
 
+_HELD = "held"
+
 
 def feed_folders(root: str) -> dict[str, str]:
     """The usual layout: each feed is delivered to the folder of its name under ``root``."""
@@ -58,23 +59,33 @@ def folder_lines(
     def lines_of(feed_name: str, folder: str) -> DataFrame:
         reader = spark.readStream.options(**stream_options) if streaming else spark.read
         text = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-        return text.select(
-            F.lit(feed_name).alias("feed"),
-            F.concat(F.lit(f"{feed_name}/"), _path_below(Folder(spark, folder))).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("arrived_at", metadata={"source": "file"}),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.col("value").alias("line"),
-        )
+        offset = F.col("_metadata.file_block_start").alias("offset")
+        return text.select(*_file_columns(feed_name, Folder(spark, folder)), offset, F.col("value").alias("line"))
 
     return _without_blank_lines(union_all(lines_of(name, folder) for name, folder in folders.items()))
 
 
+def folder_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The ``FILE_COLUMNS`` of every file that has a byte, whatever its ending. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return union_all(
+        reader.load(folder).select(*_file_columns(name, Folder(spark, folder))) for name, folder in folders.items()
+    )
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` below ``root`` of every file in Spark's listing, which unlike a scan has the empty ones."""
-    prefix = unquote(urlparse(Folder(spark, root).uri).path).rstrip("/")
-    listing = spark.read.text(root, recursiveFileLookup=True).inputFiles()
-    paths = [unquote(urlparse(uri).path).removeprefix(f"{prefix}/") for uri in listing]
-    return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    """The ``file_path`` below ``root`` of every file. Scans skip empty files, so this takes Spark's own listing."""
+    jvm, listing = spark._jvm, spark.read.text(root, recursiveFileLookup=True)._jdf.inputFiles()
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+    uris = DataFrame(spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()), spark)
+    return uris.select(_path_below(Folder(spark, root), F.col("value")).alias("file_path"))
+
+
+def with_path_verdict(files: DataFrame) -> DataFrame:
+    """Complete the ``verdict`` of ``file_headers`` for files that have none, because no line of theirs was read."""
+    path = F.col("file_path")
+    verdict = F.when(~path.endswith(".csv"), "not_csv").when(~is_feed_file(path), "unknown_feed").otherwise("empty")
+    return files.withColumn("verdict", F.coalesce("verdict", verdict))
 
 
 def text_lines(files: DataFrame) -> DataFrame:
@@ -90,17 +101,17 @@ def text_lines(files: DataFrame) -> DataFrame:
     return _without_blank_lines(lines)
 
 
-def file_headers(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a line: its ``header``, the column ``names`` in it, and a ``verdict``.
 
     The verdict is ``missing_columns`` if the file can't be read, ``drifted`` if its columns are not the
-    usual ones in their usual order, and otherwise ``ok``. ``positions`` maps the columns that the feed knows
+    usual ones in their usual order, and otherwise ``ok``. ``positions`` maps the names
     to their place in the file, and ``header_lines`` counts the lines that equal the header. Lines that
     don't even name the feed's key are no usable header, and collapse before the shuffle.
     """
 
     def by_feed(value_of: Callable[[Feed], str]) -> Column:
-        return F.coalesce(*[F.when(F.col("feed") == feed.name, value_of(feed)) for feed in feeds])
+        return F.coalesce(*[F.when(F.col("feed") == feed.name, value_of(feed)) for feed in FEEDS])
 
     possible_header = F.when(F.col("line").contains(by_feed(lambda feed: feed.key)), F.col("line"))
     headers = (
@@ -117,8 +128,8 @@ def file_headers(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     )
     usual = F.split(by_feed(lambda feed: ",".join(feed.columns)), ",")
     needed = F.split(by_feed(lambda feed: ",".join(feed.header_columns)), ",")
-    known = F.array_intersect("names", F.concat(usual, F.lit(list(DELIVERY_COLUMNS))))
-    positions = F.transform(known, lambda name: F.struct(name, F.array_position("names", name).cast("int")))
+    named = F.array_distinct(F.array_compact("names"))
+    positions = F.transform(named, lambda name: F.struct(name, F.array_position("names", name).cast("int")))
     verdict = (
         F.when(F.size(F.array_except(needed, "names")) > 0, "missing_columns")
         .when(F.col("names") == usual, "ok")
@@ -135,12 +146,14 @@ class FeedLayout:
         header, positions: Those of ``file_headers`` that most of the files have.
         width: How many fields of a line need parsing at most, in any of the files.
         exception_bytes: The size of the list of the feed's files with any other header, readable or not.
+        names: All column names in the readable files.
     """
 
     header: str
     positions: Mapping[str, int]
     width: int
     exception_bytes: int
+    names: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -151,9 +164,20 @@ class Deliveries:
     headers: DataFrame
     layouts: Mapping[str, FeedLayout]
 
-    def skipped_files(self) -> DataFrame:
-        """The files that are not read because their header lacks a column."""
-        return self.headers.filter(~_is_readable()).select(*FILE_COLUMNS, "verdict")
+    def verdicts(self, files: DataFrame | None = None) -> DataFrame:
+        """The verdict on each new file with a line, and on all others in a listing of ``files``."""
+        judged = self.headers.select(*FILE_COLUMNS, "verdict")
+        if files is not None:
+            judged = with_path_verdict(judged.join(files, list(FILE_COLUMNS), "full"))
+        return judged.filter(F.col("verdict") != _HELD)
+
+    def skipped_files(self, files: DataFrame | None = None) -> DataFrame:
+        """Those ``verdicts`` that keep a file from being read."""
+        return self.verdicts(files).filter(~_is_readable())
+
+    def widened(self, feed: Feed) -> Feed:
+        """The feed with the further columns that its readable files name."""
+        return feed.with_columns(*self.layouts[feed.name].names) if feed.name in self.layouts else feed
 
     def rows(self, feed: Feed, archived: bool = False) -> DataFrame:
         """A feed's raw rows. Fields that a line lacks are null; surplus fields and unknown columns are ignored.
@@ -166,7 +190,7 @@ class Deliveries:
         if archived:
             source_file = F.coalesce("values.source_file", source_file)
             arrived_at = F.coalesce(F.col("values.arrived_at").try_cast("timestamp"), arrived_at)
-        values = [f"values.`{name}`" for name in feed.columns]
+        values = [F.col("values")[name].alias(name) for name in feed.columns]
         return rows.select(*values, source_file.alias("source_file"), arrived_at.alias("arrived_at"))
 
     def all_rows(self) -> DataFrame:
@@ -214,9 +238,17 @@ class Deliveries:
         )
 
 
-def read_deliveries(lines: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str | None = None) -> Deliveries:
-    """Check every file's header, and write the list of files and verdicts to ``folder`` or a scratch folder."""
-    headers = materialize(file_headers(lines, feeds), folder)
+def read_deliveries(lines: DataFrame, folder: str | None = None, held: DataFrame | None = None) -> Deliveries:
+    """Check every file's header, and write the list of files and verdicts to ``folder`` or a scratch folder.
+
+    Files that are listed in ``held`` were taken before, and give neither rows nor verdicts.
+    """
+    headers = file_headers(lines)
+    if held is not None:
+        marked = headers.join(held.select(*FILE_COLUMNS, F.lit(_HELD).alias("held")), list(FILE_COLUMNS), "left")
+        unless_held = {"header": F.when(F.isnull("held"), F.col("header")), "verdict": F.coalesce("held", "verdict")}
+        headers = marked.withColumns(unless_held).drop("held")
+    headers = materialize(headers, folder)
     kinds = headers.groupBy("feed", "header", "verdict").agg(
         F.first("positions").alias("positions"), hashed_bytes("file_path", "header").alias("bytes")
     )
@@ -225,8 +257,9 @@ def read_deliveries(lines: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str
         F.max_by(F.struct("header", "positions"), readable_bytes).alias("usual"),
         F.max(F.array_max(F.map_values("positions"))).alias("width"),
         (F.sum("bytes") - F.max(readable_bytes)).alias("exception_bytes"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(_is_readable(), F.map_keys("positions"))))).alias("names"),
     )
-    layouts = {feed: FeedLayout(*usual, *sizes) for feed, usual, *sizes in per_feed.collect() if usual}
+    layouts = {feed: FeedLayout(*usual, *others) for feed, usual, *others in per_feed.collect() if usual}
     return Deliveries(lines, headers, layouts)
 
 
@@ -239,12 +272,19 @@ def _with_fields(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _is_readable() -> Column:
-    return F.col("verdict") != "missing_columns"
+    return F.col("verdict").isin("ok", "drifted")
+
+
+def _file_columns(feed_name: str, folder: Folder) -> list[Column]:
+    return [
+        F.lit(feed_name).alias("feed"),
+        F.concat(F.lit(f"{feed_name}/"), _path_below(folder, F.col("_metadata.file_path"))).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at", metadata={"source": "file"}),
+    ]
 
 
-def _path_below(folder: Folder) -> Column:
+def _path_below(folder: Folder, uri: Column) -> Column:
     prefix = f"{urlparse(folder.uri).path.rstrip('/')}/"
-    uri = F.col("_metadata.file_path")
     encoded = F.substr(uri, F.instr(uri, prefix) + len(prefix))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     # Spark knows that a coalesce isn't null. Otherwise the join would compute each path again to test for it.

@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import materialize, scratch_folder
@@ -55,6 +56,16 @@ class Folder:
         """``materialize`` rows in a new subfolder."""
         return materialize(rows, f"{self.path}/{uuid.uuid4().hex}")
 
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry to a new path on the same store. Another process may get there first."""
+        destination = self._hadoop_path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.exists(destination):
+            with suppress(Py4JJavaError):
+                self._fs.rename(self._at(name), destination)
+        if not self._fs.exists(destination):
+            raise OSError(f"Could not move {self.path}/{name} to {target}")
+
     def add_once(self, name: str, write: Callable[[str], None]) -> bool:
         """Make the subfolder ``name`` appear complete or not at all; false if another writer got there first.
 

@@ -1,11 +1,12 @@
 """Folders that only ever grow: rejects, control logs and raw tables."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.feeds import Feed
+from tillhouse.feeds import Feed, quoted
 from tillhouse.sources.folders import Folder
 
 AUDIT_SCHEMA = (
@@ -37,16 +38,27 @@ class Log:
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Store ``rows``, unless a batch of this name is stored already."""
-        writer = rows.write.format(self.format).options(**_OPTIONS.get(self.format, {}))
-        Folder(self.spark, self.path).add_once(f"batch={batch}", writer.save)
+        Folder(self.spark, self.path).add_once(f"batch={batch}", partial(self.write, rows))
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write rows in the log's format to a new folder, which is to become a batch."""
+        rows.write.format(self.format).options(**_OPTIONS.get(self.format, {})).save(folder)
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The rows of all batches or of the named one; none if they were not appended yet."""
-        path = f"{self.path}/batch={batch}" if batch else self.path
+        return self._load(f"{self.path}/batch={batch}" if batch else self.path, self.schema).drop("batch")
+
+    def read_numbered(self, first: int, last: int, keep_number: bool = False) -> DataFrame:
+        """Of a log whose batches are numbered, the rows of those from ``first`` to ``last``."""
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        rows = self._load(self.path, StructType([*schema]).add("batch", "long"))
+        rows = rows.filter(rows["batch"].between(first, last))
+        return rows if keep_number else rows.drop("batch")
+
+    def _load(self, path: str, schema: StructType | str) -> DataFrame:
         if not Folder(self.spark, path).exists():
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format(self.format).options(**_OPTIONS.get(self.format, {}))
-        return reader.schema(self.schema).load(path).drop("batch")
+            return empty_table(self.spark, schema)
+        return self.spark.read.format(self.format).options(**_OPTIONS.get(self.format, {})).schema(schema).load(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -56,5 +68,5 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def reject_log(spark: SparkSession, root: str, feed: Feed) -> Log:
     """The folder under ``root`` that holds a feed's quarantined rows."""
-    text = ", ".join(f"`{name}` string" for name in (*feed.columns, "source_file", "reject_reason"))
+    text = ", ".join(f"{quoted(name)} string" for name in (*feed.columns, "source_file", "reject_reason"))
     return Log(spark, f"{root}/rejects/{feed.name}", f"{text}, rejected_timestamp timestamp")

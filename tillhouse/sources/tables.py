@@ -1,9 +1,10 @@
 """Replacing Parquet tables safely while they are read, and several of them at once.
 
 Overwriting a Parquet folder deletes it first, so a crash or a reader at the wrong moment finds nothing.
-Here every write goes to a new folder, ``<table>/write=<id>``, and a small numbered manifest says which
+Here every write goes to a new folder, ``_versions/<table>/write=<id>``, and a small numbered manifest says which
 folders make up the tables. Publishing the next manifest is the only step that readers notice, and only one
-of two competing writers can do it. Nothing is ever deleted, so a reader's tables stay as they were.
+of two competing writers can do it. Nothing is ever deleted, so a reader's tables stay as they were. The leading
+underscore hides the versions from plain Parquet readers, which would otherwise add them all up.
 """
 
 import json
@@ -17,11 +18,13 @@ from typing import Self
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.feeds import quoted
 from tillhouse.session import scratch_folder
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.logs import empty_table
 
 _MANIFESTS = "_manifests"
+_VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -74,20 +77,24 @@ class Snapshot:
             for table, folders in snapshot.folders.items()
             for folder in folders
         }
-        written = Folder(self.spark, self.root).names("*/write=v*")
+        written = Folder(self.spark, f"{self.root}/{_VERSIONS}").names("*/write=v*")
         past = [name for name in written if int(re.search(r"/write=v(\d+)", name)[1]) <= self.version]
-        return [f"{self.root}/{name}" for name in past if name not in used]
+        return [f"{self.root}/{_VERSIONS}/{name}" for name in past if name not in used]
 
     def has(self, table: str) -> bool:
         return table in self.schemas
 
+    def home(self, table: str) -> str:
+        """The folder of all the table's versions."""
+        return f"{self.root}/{_VERSIONS}/{table}"
+
     def paths(self, table: str) -> list[str]:
         """The Parquet folders that hold the table."""
-        return [f"{self.root}/{table}/{folder}" for folder in self.folders[table]]
+        return [f"{self.home(table)}/{folder}" for folder in self.folders[table]]
 
     def check_intact(self, table: str) -> None:
         """Fail if files of the table were lost or cut since it was written, which reading may not notice."""
-        home = Folder(self.spark, f"{self.root}/{table}")
+        home = Folder(self.spark, self.home(table))
         for folder, size in self.folders[table].items():
             if not home.exists(folder) or home.size(folder) != size:
                 raise OSError(f"{home.path}/{folder} no longer holds the {size} bytes that were written")
@@ -101,11 +108,11 @@ class Snapshot:
         return self._read_folders(table, self.folders[table])
 
     def _read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
-        home, schema = f"{self.root}/{table}", StructType.fromJson(self.schemas[table])
+        home, schema = self.home(table), StructType.fromJson(self.schemas[table])
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", home)
-        return reader.parquet(*[f"{home}/{folder}" for folder in folders]).select(*schema.names)
+        return reader.parquet(*[f"{home}/{folder}" for folder in folders]).select(*map(quoted, schema.names))
 
 
 class Draft(Snapshot):
@@ -119,7 +126,7 @@ class Draft(Snapshot):
         """
         folder = Folder(spark, root)
         if not folder.exists(_MANIFESTS):
-            unlisted = folder.names("*/write=*") or list(filter(folder.is_file, folder.names("*/*.parquet")))
+            unlisted = folder.names(f"{_VERSIONS}/*") or list(filter(folder.is_file, folder.names("*/*.parquet")))
             # Another writer may have begun meanwhile, and then the tables are its own.
             if unlisted and not folder.exists(_MANIFESTS):
                 raise RuntimeError(f"{root} holds tables, such as {unlisted[0]}, but no {_MANIFESTS} folder")
@@ -165,7 +172,7 @@ class Draft(Snapshot):
             for row in partitions
         }
         levels = "/".join(f"{name}=*" for name in partition_by)
-        home = Folder(self.spark, f"{self.root}/{table}")
+        home = Folder(self.spark, self.home(table))
 
         def partition_folders(folder: str) -> list[str]:
             return [folder] if "/" in folder else home.names(f"{folder}/{levels}")
@@ -196,12 +203,12 @@ class Draft(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=list(partition_by) or None)
+        rows.write.parquet(f"{self.home(table)}/{folder}", partitionBy=list(partition_by) or None)
         self.schemas[table] = rows.schema.jsonValue()
         return folder
 
     def _sizes(self, table: str, folders: list[str]) -> dict[str, int]:
-        home = Folder(self.spark, f"{self.root}/{table}")
+        home = Folder(self.spark, self.home(table))
         return {folder: home.size(folder) for folder in folders}
 
 

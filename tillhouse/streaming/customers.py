@@ -22,10 +22,12 @@ CUSTOMER_VERSIONS = UpsertTable(
     " record_hash string, effective_start_date date, effective_end_date date, current_flag string,"
     " processed_timestamp timestamp",
 )
+# The current versions once more by themselves, so that rows which come in order never scan the closed ones.
+_CURRENT = UpsertTable("current_customers", ("customer_id",), CUSTOMER_VERSIONS.schema)
 _DELIVERIES = AppendTable("customer_deliveries", ("customer_id",))
 
 
-def track_customers(raw_customers: DataFrame, root: str, run: Run, every: str | None = None) -> StreamingQuery:
+def track_customers(raw_customers: DataFrame, root: str, run: Run | None, every: str | None = None) -> StreamingQuery:
     """Keep ``CUSTOMER_VERSIONS`` equal to a replay of all deliveries so far, and quarantine incomplete rows.
 
     Versions are dated by the rows' arrival, never by the clock.
@@ -39,19 +41,19 @@ def _update_versions(batch: DataFrame, draft: Draft) -> None:
     if earliest is None:
         return
     touched = arrived.select(CUSTOMERS.key)
-    stored = CUSTOMER_VERSIONS.read(draft, matching=touched)
     seen_until = datetime.fromisoformat(draft.notes["seen_until"]) if "seen_until" in draft.notes else None
     if seen_until is None or earliest > seen_until:
-        versions = _continued(stored, arrived)
+        versions = _continued(_CURRENT.read(draft, matching=touched), arrived)
     else:
-        versions = _rewritten(stored, _DELIVERIES.read(draft, matching=touched))
-    CUSTOMER_VERSIONS.upsert(draft, versions, delete_if=F.isnull("current_flag"))
+        versions = _rewritten(*(table.read(draft, matching=touched) for table in (CUSTOMER_VERSIONS, _DELIVERIES)))
+    written = CUSTOMER_VERSIONS.upsert(draft, versions, delete_if=F.isnull("current_flag"))
+    _CURRENT.upsert(draft, scd2.current(written))
     draft.notes["seen_until"] = max(latest, seen_until or latest).isoformat()
 
 
 def _continued(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """For rows that come in order, the current version stands in for a customer's whole past."""
-    current = scd2.current(stored).select(*CUSTOMERS.columns, F.col("processed_timestamp").alias("arrived_at"))
+    current = stored.select(*CUSTOMERS.columns, F.col("processed_timestamp").alias("arrived_at"))
     return scd2.replay(current.unionByName(arrived), scd2.CUSTOMER)
 
 

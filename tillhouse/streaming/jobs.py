@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import PRODUCTS
-from tillhouse.run import Run
 from tillhouse.session import materialize
 from tillhouse.sources.inputs import SCHEMAS, input_path, read_clean
 from tillhouse.streaming import customers, orders, payments, stock, triggers
@@ -16,12 +15,12 @@ from tillhouse.streaming.batches import stream_table
 
 def clean_orders(spark: SparkSession, data_dir: str, root: str, every: str | None = None) -> StreamingQuery:
     """Keep each order's latest valid row, and quarantine the incomplete ones."""
-    return orders.upsert_orders(_stream(spark, data_dir, "raw_orders"), root, Run.now(), every)
+    return orders.upsert_orders(_stream(spark, data_dir, "raw_orders"), root, run=None, every=every)
 
 
 def customer_versions(spark: SparkSession, data_dir: str, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the customer dimension, with a version for every change."""
-    return customers.track_customers(_stream(spark, data_dir, "raw_customers"), root, Run.now(), every)
+    return customers.track_customers(_stream(spark, data_dir, "raw_customers"), root, run=None, every=every)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, root: str, every: str | None = None) -> StreamingQuery:

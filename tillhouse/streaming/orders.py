@@ -1,12 +1,12 @@
 """Tables that follow the raw order stream, in whatever order and batches its rows come."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import ORDERS
 from tillhouse.functions.money import money_sum
-from tillhouse.operators.cleaning import latest_rows, survivor_order, valid_rows
+from tillhouse.operators.cleaning import winning_rows
 from tillhouse.operators.facts import with_product
 from tillhouse.operators.rows import union_all
 from tillhouse.run import Run
@@ -23,7 +23,7 @@ _TOTALS = "daily_revenue"
 _TOTALS_SCHEMA = "order_date date, category string, total_orders bigint, units bigint, whole double, fraction double"
 
 
-def upsert_orders(raw_orders: DataFrame, root: str, run: Run, every: str | None = None) -> StreamingQuery:
+def upsert_orders(raw_orders: DataFrame, root: str, run: Run | None, every: str | None = None) -> StreamingQuery:
     """Keep ``CLEAN_ORDERS`` at each order's latest valid row, and quarantine the incomplete rows."""
 
     def step(batch: DataFrame, draft: Draft) -> None:
@@ -61,18 +61,7 @@ def daily_revenue(snapshot: Snapshot) -> DataFrame:
 
 
 def _winners(batch: DataFrame, table: UpsertTable, snapshot: Snapshot) -> DataFrame:
-    """The batch's rows that are new or beat the stored row of their order, which they carry as ``replaced``."""
-    candidates = latest_rows(valid_rows(batch, ORDERS), ORDERS)
-    stored = table.read(snapshot, matching=batch.select(ORDERS.key)).drop("replaced")
-    is_candidate = F.isnull("stored")
-    # Two rows per order at most. The stored one wins a tie, so a mere copy is not written again.
-    duel = Window.partitionBy(ORDERS.key).orderBy(*survivor_order(candidates, ORDERS), is_candidate)
-    return (
-        union_all([candidates, stored.withColumn("stored", F.struct("*"))])
-        .withColumns({"place": F.row_number().over(duel), "replaced": F.lead("stored").over(duel)})
-        .filter((F.col("place") == 1) & is_candidate)
-        .select(*candidates.columns, "replaced")
-    )
+    return winning_rows(batch, table.read(snapshot, matching=batch.select(ORDERS.key)), ORDERS)
 
 
 def _as_totals(orders: DataFrame, sign: int) -> DataFrame:
