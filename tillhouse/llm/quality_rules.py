@@ -166,11 +166,14 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _common_word_uses(words: Column) -> Column:
-    def histogram(ranks: Column) -> Column:
-        return F.transform("common", lambda _, place: _count(ranks) - _count(F.array_remove(ranks, place + 1)))
+    def ranks(longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.length(word) <= longest)
+        return F.array_remove(F.transform(short, lambda word: F.array_position("common", F.lower(word))), 0)
 
-    ranks = F.transform(words, lambda word: F.array_position("common", F.lower(word)).cast("int"))
-    return _with_rest(let(F.array_remove(ranks, 0), histogram), _count(words))
+    def histogram(found: Column) -> Column:
+        return F.transform("common", lambda _, place: _count(found) - _count(F.array_remove(found, place + 1)))
+
+    return _with_rest(let(let(F.array_max(F.transform("common", F.length)), ranks), histogram), _count(words))
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
