@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 # 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -22,10 +22,20 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
+def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """``runs`` of texts by their bytes, which bound a task's working memory.
+
+    What a run has freed goes back to the system. Otherwise a reused worker holds Arrow's peak and NumPy's for good.
+    """
+    for run in runs(byte_sizes(texts), limit):
+        yield run
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the bytes in their ``text`` column, which bounds a task's working memory."""
-    for batch in batches:
-        yield from (batch[run] for run in runs(byte_sizes(batch["text"]), limit))
+    """Cut batches into the ``text_runs`` of their ``text`` column."""
+    return (batch[run] for batch in batches for run in text_runs(batch["text"], limit))
 
 
 def byte_sizes(texts: pa.Array) -> np.ndarray:

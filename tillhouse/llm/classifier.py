@@ -16,12 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import GOLDEN, Words, byte_sizes, hash_strings, hash_windows, runs
+from tillhouse.llm.batches import GOLDEN, Words, hash_strings, hash_windows, text_runs
 from tillhouse.llm.columns import id_and_text
 from tillhouse.operators.rows import first_per_key, spread
 from tillhouse.session import materialize
 
-_SLICE_BYTES = 4 * 2**20
 _SHAPES = {r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
 _EDGE = np.array([1], np.uint64)
 _SAME_WORD_AGAIN = np.uint64(2)
@@ -112,7 +111,7 @@ def follow_the_regularised_leader(rows: list[Features], labels: np.ndarray, sett
 
 def hashed_ngrams(texts: pa.Array, feature_bits: int) -> Iterator[Features]:
     """For each text, the roots of its n-grams' shares, and a constant at place 0."""
-    for run in runs(byte_sizes(texts), _SLICE_BYTES):
+    for run in text_runs(texts):
         words = Words(texts[run])
         all_shapes = _hash_shapes(words.vocabulary)[words.codes]
         all_forms = hash_strings(pc.utf8_lower(words.vocabulary))[words.codes]

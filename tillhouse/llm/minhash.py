@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.batches import GOLDEN, SLICE_BYTES, Words, byte_sizes, hash_strings, hash_windows, runs
+from tillhouse.llm.batches import GOLDEN, Words, hash_strings, hash_windows, text_runs
 
 SAMPLES = 256
 SKETCH_BITS = 512
@@ -35,7 +35,7 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's sorted 64-bit shingle hashes, with A to Z lower-cased. Too few words make a single shingle."""
-        for run in runs(byte_sizes(texts), SLICE_BYTES):
+        for run in text_runs(texts):
             words = Words(pc.ascii_lower(texts[run]))
             for hashes in np.split(hash_strings(words.vocabulary)[words.codes], words.bounds[1:-1]):
                 shingles = np.sort(hash_windows(hashes, min(self.width, len(hashes))))

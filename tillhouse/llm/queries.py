@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import neighbours, quality_rules, warc
+from tillhouse.llm.batches import SLICE_BYTES
 from tillhouse.llm.boilerplate import remove_boilerplate
 from tillhouse.llm.classifier import Classifier, train_classifier
 from tillhouse.llm.columns import fold_of
@@ -33,8 +34,12 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Unless told otherwise, the session from now on hands Python a few megabytes at a time."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(SLICE_BYTES)))
     return spark.read.parquet(input_path(data_dir, name))
 
 
