@@ -25,6 +25,7 @@ _BRANCHES = 19
 
 _HISTORY = 16
 _END = b"\n"
+_FOLDED = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ").lower()
 _PREDICTORS = 5
 _GATES = 10
 _ODDS_STEP = np.float32(1 / 10)
@@ -89,19 +90,20 @@ class Coder:
             text = np.repeat(np.arange(len(streams)), sizes)
             weight_set = text * _GATES + gates
             votes = _votes(self._table, cells)
-            mixed = np.einsum("pdn,pn->dn", votes, weights.take(weight_set, axis=1))
+            mixed = np.einsum("pdn,pn->dn", votes, (weights * _ODDS_STEP).take(weight_set, axis=1, mode="clip"))
 
             # The map knows how sure the mixer is, and makes it more or less so.
             side = np.sign(mixed)
             map_cell = np.minimum(np.abs(mixed) * 2, _MAP_CELLS - 1).astype(np.int8) + text * _MAP_CELLS
-            refined = _logistic(mixed + side * corrections.take(map_cell))
-            nats -= np.bincount(text, np.log(refined).sum(axis=0), len(streams))
+            refined = _logistic(mixed + side * corrections.take(map_cell, mode="clip"))
+            nats -= np.bincount(text, np.log(refined.prod(axis=0)), len(streams))
 
-            gradients = np.einsum("pdn,dn->pn", votes, 1 - _logistic(mixed))
-            pace = _MIXER_RATE / np.sqrt(np.bincount(weight_set, minlength=weights.shape[1]) * 16.0 + end)
+            error = 1 - refined
+            gradients = np.einsum("pdn,dn->pn", votes, error)
+            pace = _MIXER_RATE * _ODDS_STEP / np.sqrt(np.bincount(weight_set, minlength=weights.shape[1]) * 16.0 + end)
             for row, gradient in zip(weights, gradients):
                 row += np.clip(pace * np.bincount(weight_set, gradient, len(row)), -0.25, 0.25)
-            surprise = np.bincount(map_cell.ravel(), (side * (1 - refined)).ravel(), len(corrections))
+            surprise = np.bincount(map_cell.ravel(), (side * error).ravel(), len(corrections))
             corrections += np.clip(_MAP_RATE / np.sqrt(end) * surprise, -0.5, 0.5)
         return nats / np.log(2)
 
@@ -116,7 +118,14 @@ def _steps(size: int) -> Iterator[tuple[int, int]]:
 
 
 def _streams(texts: pa.Array) -> list[bytes]:
-    return [b" " * _HISTORY + b" ".join([*text.lower().split(), _END]) for text in as_bytes(texts)]
+    """Each text in lower case with one space after every word, between blank history and the end mark."""
+    streams = []
+    for text in as_bytes(texts):
+        words = (text.translate(_FOLDED) + b" ").lstrip()
+        while b"  " in words:
+            words = words.replace(b"  ", b" ")
+        streams.append(b" " * _HISTORY + words + _END)
+    return streams
 
 
 def _spellings() -> np.ndarray:
@@ -127,7 +136,16 @@ def _spellings() -> np.ndarray:
     return spellings
 
 
+def _word_places() -> np.ndarray:
+    """By the spaces among the last 16 bytes: the gate, and the shifts that leave just the last one or two words."""
+    spaces_so_far = np.cumsum(np.arange(2**_HISTORY)[:, None] >> np.arange(_HISTORY) & 1, axis=1)
+    in_word, in_pair = (spaces_so_far < 1).sum(axis=1), (spaces_so_far < 2).sum(axis=1)
+    shifts = np.clip([64 - 8 * in_word, 64 - 8 * in_pair, 128 - 8 * in_pair], 0, 64)
+    return np.column_stack([np.minimum(in_word, _GATES - 1), *shifts]).astype(np.uint8)
+
+
 _SPELLINGS = _spellings()
+_WORD_PLACES = _word_places()
 # A nibble's four decisions, as edges of a binary tree that are numbered level by level.
 _PATHS = np.array([[(nibble + 16 >> shift) - 2 for shift in (3, 2, 1, 0)] for nibble in range(16)])
 
@@ -145,33 +163,29 @@ def _decisions(spans: list[bytes], table_bits: int) -> tuple[np.ndarray, np.ndar
     the place within the word.
     """
     data = b"".join([b" " * _HISTORY, *(span.ljust(_HISTORY) for span in spans)])
-    edges = bounds_of([max(len(span), _HISTORY) for span in spans]) + _HISTORY
+    edges = bounds_of([max(len(span), _HISTORY) for span in spans])
     octets = np.frombuffer(data, np.uint8)
-    spelt = _SPELLINGS.take(octets, axis=0)
-    spelt[:_HISTORY] = spelt[edges[:-1, None] + np.arange(_HISTORY)] = -1
+    spelt = _SPELLINGS.take(octets[_HISTORY:], axis=0)
+    spelt[edges[:-1, None] + np.arange(_HISTORY)] = -1
     slots = np.flatnonzero(spelt >= 0)
     at, symbols = slots >> 2, spelt.take(slots).astype(np.int64)
 
-    word_starts = np.flatnonzero(octets == ord(" ")) + 1
-    word = np.cumsum(octets == ord(" ")).take(at - 1) - 1
-    in_word = np.minimum(at - word_starts.take(word), _HISTORY).view(np.uint64)
-    in_pair = np.minimum(at - word_starts.take(word - 1), _HISTORY).view(np.uint64)
+    spaces = (octets == ord(" ")).astype(np.uint16)
+    for distance in (1, 2, 4, 8):
+        spaces = spaces[distance:] | spaces[:-distance] << distance
+    spaces = spaces.take(at, mode="clip").astype(np.int64)
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
-    near, far = eights.take(at - 8), eights.take(at - 16)
-    contexts = (
-        near >> 56,
-        near >> 48,
-        near >> 32,
-        (near >> 64 - 8 * np.minimum(in_word, 8)) + in_word * GOLDEN,
-        (near >> 64 - 8 * np.minimum(in_pair, 8)) + (far >> 128 - 8 * in_pair) * GOLDEN,
-    )
+    near, far = eights[8:].take(at, mode="clip"), eights.take(at, mode="clip")
+    gates, word, near_pair, far_pair = _WORD_PLACES.take(spaces, axis=0, mode="clip").T
+    contexts = near >> 56, near >> 48, near >> 32, near >> word, (near >> near_pair) + (far >> far_pair) * GOLDEN
     cells = np.empty((_PREDICTORS, len(at)), np.int64)
     for row, context, width, first in zip(cells, contexts, *_layout(table_bits)):
         context *= GOLDEN
         context >>= 64 - width
         context <<= 4
-        np.add(context.view(np.int64), symbols + first, out=row)
-    return cells, np.minimum(in_word, _GATES - 1).astype(np.uint8), np.diff(np.searchsorted(at, edges))
+        np.add(context.view(np.int64), symbols, out=row)
+        row += first
+    return cells, gates, np.diff(np.searchsorted(at, edges))
 
 
 def _all_decisions(batches: Iterable[pa.RecordBatch], table_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -211,18 +225,21 @@ def _odds(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iter
 def _lookup_table(chunks: list[bytes]) -> np.ndarray:
     """The odds of each cell's four decisions in one integer, so that a nibble costs a predictor a single lookup."""
     edges = np.concatenate([decompress(chunk, np.int8) for chunk in chunks] or [np.zeros(30, np.int8)])
-    return edges.reshape(-1, 30).take(_PATHS.ravel(), axis=1).view(np.uint32).ravel()
+    return edges.reshape(-1, 30).take(_PATHS.ravel(), axis=1).view("<u4").ravel()
 
 
 def _votes(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """By predictor, decision and nibble: the log odds that were given to the way the decision went."""
-    odds = table.take(cells, mode="clip").view(np.int8).reshape(_PREDICTORS, -1, 4)
-    votes = odds.transpose(0, 2, 1).astype(np.float32, order="C")
-    return np.multiply(votes, _ODDS_STEP, out=votes)
+    """By predictor, decision and nibble: the log odds, in steps, that were given to the way the decision went."""
+    odds = table.take(cells, mode="clip")
+    votes = np.empty((_PREDICTORS, 4, cells.shape[1]), np.float32)
+    for decision in range(4):
+        votes[:, decision] = odds.astype(np.int8)
+        odds >>= 8
+    return votes
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(odds, -15, 15)))
+    return 1 / (1 + np.exp(-np.maximum(odds, -15)))
 
 
 def _starting_weights(texts: DataFrame, left_out: Broadcast, table_bits: int) -> np.ndarray:
@@ -235,12 +252,12 @@ def _starting_weights(texts: DataFrame, left_out: Broadcast, table_bits: int) ->
         table = _lookup_table(left_out.value)
         sums = np.zeros((_GATES, _PREDICTORS + 1, _PREDICTORS))
         for cells, gates in _all_decisions(batches, table_bits):
-            ends = np.cumsum(np.bincount(gates))[:-1]
-            for gate, own in enumerate(np.split(cells.take(np.argsort(gates, kind="stable"), axis=1), ends, axis=1)):
-                votes = _votes(table, own).reshape(_PREDICTORS, -1)
-                error = 1 - _logistic(votes.sum(axis=0) / _PREDICTORS)
-                sums[gate, :-1] += (votes * (error * (1 - error))) @ votes.T
-                sums[gate, -1] += votes @ error
+            odds = table.take(cells, mode="clip").take(np.argsort(gates, kind="stable"), axis=1, mode="clip")
+            for gate, own in enumerate(np.split(odds, np.cumsum(np.bincount(gates))[:-1], axis=1)):
+                votes = own.view(np.int8).astype(np.float32)
+                error = 1 - _logistic(votes.sum(axis=0) * (_ODDS_STEP / _PREDICTORS))
+                sums[gate, :-1] += (votes * (error * (1 - error))) @ votes.T * _ODDS_STEP**2
+                sums[gate, -1] += votes @ error * _ODDS_STEP
         yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
 
     sums = np.zeros((_GATES, _PREDICTORS + 1, _PREDICTORS))
