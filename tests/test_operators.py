@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_any_order, rows_of, table
+from tillhouse.operators import baskets
 from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import as_of, find_hot_keys, one_to_many, rows_with_keys
@@ -136,3 +137,11 @@ def test_transfers_equal_filling_needs_one_unit_at_a_time(spark):
         moves.update((product, giver, receiver) for giver, receiver in zip(givers, receivers))
     schema = "product_id string, warehouse_id string, stock_quantity int, reorder_level int"
     assert rows_of(transfer_plan(table(spark, schema, positions))) == sorted((*move, n) for move, n in moves.items())
+
+
+def test_items_that_are_too_rare_for_a_frequent_pair_are_never_paired(spark, monkeypatch):
+    paired, count_pairs = [], baskets._count_pairs
+    monkeypatch.setattr(baskets, "_count_pairs", lambda rows, size: paired.append(rows) or count_pairs(rows, size))
+    contents = [(basket, item) for basket in range(3) for item in (1, 2, 10 + basket // 2)]
+    assert rows_of(frequent_pairs(table(spark, "basket long, item long", contents), 3)) == [(1, 2, 3)]
+    assert rows_of(paired[0].select("item").distinct()) == [(1,), (2,)]

@@ -11,13 +11,16 @@ from tillhouse.session import materialize
 def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = 256) -> DataFrame:
     """``item_a`` < ``item_b`` and their number of ``shared`` baskets, wherever that reaches ``min_baskets``.
 
-    ``contents`` has distinct rows of ``basket`` and ``item``, and is read several times.
+    ``contents`` has distinct rows of ``basket`` and ``item``, and is read twice. An item in fewer than
+    ``min_baskets`` baskets can be in no such pair, and is left out before any are formed.
 
     A wide basket, one of more than ``block_size`` items, is not expanded into all of its pairs. By the
     prefix filter of set similarity joins, each item may set aside its ``min_baskets - 1`` widest baskets:
     the narrowest basket that a frequent pair shares is then left to both items, and so still proposes the
     pair. The baskets set aside are afterwards looked up for the proposed pairs only.
     """
+    common = contents.groupBy("item").count().filter(F.col("count") >= min_baskets)
+    contents = materialize(splittable_join(contents, common, "item", "semi"))
     wide_baskets = contents.groupBy("basket").agg(F.count("*").alias("width")).filter(F.col("width") > block_size)
     in_wide = materialize(splittable_join(contents, wide_baskets, "basket", "inner"))
     in_narrow = splittable_join(contents, in_wide.select("basket").distinct(), "basket", "anti")
