@@ -101,3 +101,9 @@ def test_no_pairing_no_single_task_no_forced_broadcast_and_no_python(spark, awkw
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(query(spark, awkward_data))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Broadcast|Python", plan)
+
+
+@pytest.mark.parametrize("query", [quality.orphan_keys, quality.misspelled_keys])
+def test_orders_are_cleaned_once_for_both_of_their_references(spark, medium_data, query):
+    plan = final_plan(query(spark, medium_data))
+    assert len(re.findall(r"windowspecdefinition\(order_id#", plan)) == 1

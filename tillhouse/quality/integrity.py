@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PAID, PAYMENTS, PRODUCTS
+from tillhouse.feeds import CUSTOMERS, FEEDS_BY_NAME, INVENTORY, ORDERS, PAID, PAYMENTS, PRODUCTS
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import money_sum
 from tillhouse.operators import facts
@@ -39,25 +39,32 @@ def grain_violations(orders: DataFrame, payments: DataFrame, inventory: DataFram
 
 
 def orphan_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``orphans`` of all relations."""
-    return union_all(orphans(raw, relation) for relation in RELATIONS)
+    """References without a clean parent. ``in_raw_feed`` tells a parent lost in cleaning from one never sent.
 
+    A feed is cleaned once, however many relations it has.
+    """
+    key = ["relation", "missing_key"]
+
+    def reference(relation: str) -> Column:
+        _, parent = RELATIONS[relation]
+        return F.struct(F.lit(relation).alias("relation"), F.col(parent.key).alias("missing_key"))
+
+    def references(name: str) -> DataFrame:
+        own = [reference(relation) for relation, (child, _) in RELATIONS.items() if child.name == name]
+        return clean(raw[name], FEEDS_BY_NAME[name]).select(F.inline(F.array(*own)))
 
-def orphans(raw: Mapping[str, DataFrame], relation: str) -> DataFrame:
-    """References without a clean parent. ``in_raw_feed`` tells a parent lost in cleaning from one never sent."""
-    child, parent = RELATIONS[relation]
-    references = clean(raw[child.name], child).groupBy(parent.key).count()
-    delivered = parsed(raw[parent.name], parent).groupBy(parent.key)
-    parents = delivered.agg((F.count_if(is_valid(parent)) > 0).alias("is_clean"))
+    def delivered(relation: str) -> DataFrame:
+        _, parent = RELATIONS[relation]
+        rows = parsed(raw[parent.name], parent).select(reference(relation), is_valid(parent))
+        return rows.toDF("reference", "is_valid").select("reference.*", "is_valid")
+
+    children = dict.fromkeys(child.name for child, _ in RELATIONS.values())
+    counts = union_all(map(references, children)).groupBy(*key).agg(F.count("*").alias("row_count"))
+    parents = union_all(map(delivered, RELATIONS)).groupBy(*key).agg((F.count_if("is_valid") > 0).alias("is_clean"))
     return (
-        references.join(parents.hint("merge"), parent.key, "left")
+        counts.join(parents.hint("merge"), key, "left")
         .filter(~F.col("is_clean").eqNullSafe(True))
-        .select(
-            F.lit(relation).alias("relation"),
-            F.col(parent.key).alias("missing_key"),
-            F.col("count").alias("row_count"),
-            F.isnotnull("is_clean").alias("in_raw_feed"),
-        )
+        .select(*key, "row_count", F.isnotnull("is_clean").alias("in_raw_feed"))
     )
 
 

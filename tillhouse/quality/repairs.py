@@ -10,7 +10,7 @@ from tillhouse.functions.text import folded
 from tillhouse.operators.cleaning import column_checks, is_valid, parsed, valid_rows
 from tillhouse.operators.joins import splittable_join
 from tillhouse.operators.rows import union_all
-from tillhouse.quality.integrity import RELATIONS, orphans
+from tillhouse.quality.integrity import RELATIONS, orphan_keys
 
 
 def unloaded_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,15 +40,16 @@ def unloaded_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
 def misspelled_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The orphaned references that would find exactly one parent if case and padding didn't matter."""
 
-    def matches(relation: str) -> DataFrame:
+    def loaded_keys(relation: str) -> DataFrame:
         _, parent = RELATIONS[relation]
-        spellings = (
-            valid_rows(raw[parent.name], parent)
-            .groupBy(folded(parent.key).alias("spelling"))
-            .agg(F.min(parent.key).alias("suggested_key"), F.max(parent.key).alias("other_key"))
-            .filter(F.col("suggested_key") == F.col("other_key"))
-        )
-        missing = orphans(raw, relation).withColumn("spelling", folded("missing_key"))
-        return splittable_join(missing, spellings, "spelling", "inner")
-
-    return union_all(map(matches, RELATIONS)).select("relation", "missing_key", "suggested_key", "row_count")
+        return valid_rows(raw[parent.name], parent).select(F.lit(relation), parent.key).toDF("relation", "key")
+
+    spellings = (
+        union_all(map(loaded_keys, RELATIONS))
+        .groupBy("relation", folded("key").alias("spelling"))
+        .agg(F.min("key").alias("suggested_key"), F.max("key").alias("other_key"))
+        .filter(F.col("suggested_key") == F.col("other_key"))
+    )
+    missing = orphan_keys(raw).withColumn("spelling", folded("missing_key"))
+    matches = splittable_join(missing, spellings, ["relation", "spelling"], "inner")
+    return matches.select("relation", "missing_key", "suggested_key", "row_count")
