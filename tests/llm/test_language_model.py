@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -40,6 +41,28 @@ def test_base_score_equals_brute_force_however_many_words_are_broadcast(spark, m
         assert -math.inf < row.score < 0 < row.bits_per_byte
 
 
+def test_cost_equals_that_of_taking_one_decision_after_the_other(model):
+    mixing, contexts, text = context_mixing, model.contexts, f"{prose(7, 120)} zwölf boxkämpfer"
+    (stream,) = mixing._streams(pa.array([text]))
+    table, size = mixing._lookup_table(contexts.odds.value), len(stream) - mixing._HISTORY
+    weights, corrections, expected = contexts.weights.copy(), np.zeros(mixing._MAP_CELLS), 0
+    for start, end in mixing._steps(size):
+        gradients, surprise, uses = np.zeros_like(weights), np.zeros_like(corrections), 0
+        for place in range(start, min(end, size)):
+            cells, by_gate = mixing._decisions([stream[place : place + mixing._HISTORY + 1]], contexts.table_bits)
+            gate, uses = by_gate.argmax(), uses + by_gate
+            for votes in mixing._votes(table, cells).reshape(len(cells), -1).T * mixing._ODDS_STEP:
+                mixed = weights[gate] @ votes
+                cell = np.clip(round(2 * mixed) + mixing._MAP_REACH, 0, len(corrections) - 1)
+                probability = 1 / (1 + math.exp(-mixed - corrections[cell]))
+                expected -= math.log2(probability)
+                gradients[gate] += (1 - probability) * votes
+                surprise[cell] += 1 - probability
+        weights += np.clip(mixing._MIXER_RATE * gradients / np.sqrt(16 * uses + end), -0.25, 0.25)
+        corrections += np.clip(mixing._MAP_RATE * (surprise - surprise[::-1]) / math.sqrt(end), -0.5, 0.5)
+    assert bits(model, ["short", text, prose(8, 400)])[1] == pytest.approx(expected, rel=1e-4)
+
+
 def test_unseen_prose_is_cheaper_than_its_letters_in_disorder(model):
     text = prose(100, 300)
     ordinary, scrambled = bits(model, [text, "".join(random.Random(0).sample(text, len(text)))]) / len(text)

@@ -7,6 +7,8 @@ sum. The predictors' counts come from the whole corpus; weights and map go on le
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,12 @@ _BRANCHES = 19
 _HISTORY = 16
 _END = b"\n"
 _FOLDED = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ").lower()
+_GOLDEN_32 = np.uint32(GOLDEN >> 32)
 _PREDICTORS = 5
 _GATES = 10
 _ODDS_STEP = np.float32(1 / 10)
-_MAP_CELLS = 16
+_MAP_REACH = 15
+_MAP_CELLS = 2 * _MAP_REACH + 1
 _MIXER_RATE = 0.1
 _MAP_RATE = 0.1
 _LONGEST_STEP = 8192
@@ -75,36 +79,41 @@ class Coder:
         streams = _streams(texts)
         sizes = np.array([len(stream) - _HISTORY for stream in streams])
         bits = np.empty(len(streams))
-        by_size = np.argsort(sizes)
+        by_size = np.argsort(-sizes)
         for run in runs(sizes[by_size], _GROUP_BYTES):
             bits[by_size[run]] = self._read_side_by_side([streams[index] for index in by_size[run]])
         return bits, sizes
 
     def _read_side_by_side(self, streams: list[bytes]) -> np.ndarray:
-        """Predict a step of every text, pay for it, and only then learn from it."""
-        weights = np.tile(self._model.weights.T.astype(np.float32), len(streams))
-        corrections = np.zeros(len(streams) * _MAP_CELLS, np.float32)
+        """Predict a step of every text, pay for it, and only then learn from it. The longest texts come first."""
+        weights = np.repeat(self._model.weights.T.astype(np.float32), len(streams), axis=1)
+        corrections = np.zeros((len(streams), _MAP_CELLS), np.float32)
         nats = np.zeros(len(streams))
-        for start, end in _steps(max(map(len, streams)) - _HISTORY):
-            cells, gates, sizes = _decisions([text[start : end + _HISTORY] for text in streams], self._model.table_bits)
-            text = np.repeat(np.arange(len(streams)), sizes)
-            weight_set = text * _GATES + gates
+        for start, end in _steps(len(streams[0]) - _HISTORY):
+            spans = [text[start : end + _HISTORY] for text in streams if len(text) > start + _HISTORY]
+            cells, sizes = _decisions(spans, self._model.table_bits)
+            gate, text = np.nonzero(sizes)
+            sizes, sets = sizes[gate, text], gate * len(streams) + text
+            firsts = bounds_of(sizes)[:-1]
             votes = _votes(self._table, cells)
-            mixed = np.einsum("pdn,pn->dn", votes, (weights * _ODDS_STEP).take(weight_set, axis=1, mode="clip"))
+            chosen = weights.take(sets, axis=1)
+            mixed = np.einsum("pdn,pn->dn", votes, np.repeat(chosen * _ODDS_STEP, sizes, axis=1))
 
             # The map knows how sure the mixer is, and makes it more or less so.
-            side = np.sign(mixed)
-            map_cell = np.minimum(np.abs(mixed) * 2, _MAP_CELLS - 1).astype(np.int8) + text * _MAP_CELLS
-            refined = _logistic(mixed + side * corrections.take(map_cell, mode="clip"))
-            nats -= np.bincount(text, np.log(refined.prod(axis=0)), len(streams))
-
-            error = 1 - refined
-            gradients = np.einsum("pdn,dn->pn", votes, error)
-            pace = _MIXER_RATE * _ODDS_STEP / np.sqrt(np.bincount(weight_set, minlength=weights.shape[1]) * 16.0 + end)
-            for row, gradient in zip(weights, gradients):
-                row += np.clip(pace * np.bincount(weight_set, gradient, len(row)), -0.25, 0.25)
-            surprise = np.bincount(map_cell.ravel(), (side * error).ravel(), len(corrections))
-            corrections += np.clip(_MAP_RATE / np.sqrt(end) * surprise, -0.5, 0.5)
+            sureness = np.rint(2 * mixed).clip(-_MAP_REACH, _MAP_REACH)
+            sureness += np.repeat((text * _MAP_CELLS + _MAP_REACH).astype(np.float32), sizes)
+            map_cell = sureness.astype(np.intp)
+            mixed += corrections.take(map_cell, mode="clip")
+            refined = _logistic(mixed)
+            nats -= np.bincount(text, np.add.reduceat(np.log(refined.prod(axis=0)), firsts), len(streams))
+
+            error = np.subtract(1, refined, out=refined)
+            gradients = np.add.reduceat(np.einsum("pdn,dn->pn", votes, error), firsts, axis=1)
+            gradients *= _MIXER_RATE * _ODDS_STEP / np.sqrt(16 * sizes + end, dtype=np.float32)
+            weights[:, sets] = chosen + gradients.clip(-0.25, 0.25)
+            surprise = np.bincount(map_cell.ravel(), error.ravel(), corrections.size).reshape(corrections.shape)
+            # Opposite odds get opposite corrections, so the two ways of a decision still add up to one.
+            corrections += (_MAP_RATE / np.sqrt(end) * (surprise - surprise[:, ::-1])).clip(-0.5, 0.5)
         return nats / np.log(2)
 
 
@@ -150,42 +159,47 @@ _WORD_PLACES = _word_places()
 _PATHS = np.array([[(nibble + 16 >> shift) - 2 for shift in (3, 2, 1, 0)] for nibble in range(16)])
 
 
-def _layout(table_bits: int) -> tuple[list[int], np.ndarray]:
+@cache
+def _layout(table_bits: int) -> tuple[list[int], list[int]]:
     """Each predictor's hash width, and where its cells begin. A bucket has one cell for each nibble."""
     widths = [min(table_bits, 14), min(table_bits, 16), table_bits, table_bits, table_bits]
-    return widths, bounds_of([16 * (2**width + _BRANCHES) for width in widths])
+    return widths, bounds_of([16 * (2**width + _BRANCHES) for width in widths]).tolist()
 
 
-def _decisions(spans: list[bytes], table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each nibble after the spans' first ``_HISTORY`` bytes, its cell per predictor and its gate; and their number.
+def _decisions(spans: list[bytes], table_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each predictor's cell for every nibble after the spans' first ``_HISTORY`` bytes, and the sizes of their groups.
 
-    The contexts are the last one, two and four bytes, the word so far, and that with the word before it. The gate is
-    the place within the word.
+    The contexts are the last one, two and four bytes, the word so far, and that with the word before it. Nibbles are
+    grouped by gate, which is the place within the word, and then by span. So those that share weights lie together.
     """
-    data = b"".join([b" " * _HISTORY, *(span.ljust(_HISTORY) for span in spans)])
-    edges = bounds_of([max(len(span), _HISTORY) for span in spans])
+    data = b"".join([b" " * _HISTORY, *spans])
+    edges = bounds_of(np.fromiter(map(len, spans), np.int64))
     octets = np.frombuffer(data, np.uint8)
-    spelt = _SPELLINGS.take(octets[_HISTORY:], axis=0)
-    spelt[edges[:-1, None] + np.arange(_HISTORY)] = -1
-    slots = np.flatnonzero(spelt >= 0)
-    at, symbols = slots >> 2, spelt.take(slots).astype(np.int64)
-
     spaces = (octets == ord(" ")).astype(np.uint16)
     for distance in (1, 2, 4, 8):
         spaces = spaces[distance:] | spaces[:-distance] << distance
-    spaces = spaces.take(at, mode="clip").astype(np.int64)
+    places = _WORD_PLACES.take(spaces[:-1], axis=0, mode="clip")
+    places[edges[:-1, None] + np.arange(_HISTORY), 0] = _GATES
+    order = np.argsort(places[:, 0].copy(), kind="stable")[: edges[-1] - _HISTORY * len(spans)]
+
+    spelt = _SPELLINGS.take(octets[_HISTORY:].take(order, mode="clip"), axis=0, mode="clip")
+    slots = np.flatnonzero(spelt >= 0)
+    at, symbols = order.take(slots >> 2, mode="clip"), spelt.take(slots, mode="clip").astype(np.uint32)
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
     near, far = eights[8:].take(at, mode="clip"), eights.take(at, mode="clip")
-    gates, word, near_pair, far_pair = _WORD_PLACES.take(spaces, axis=0, mode="clip").T
-    contexts = near >> 56, near >> 48, near >> 32, near >> word, (near >> near_pair) + (far >> far_pair) * GOLDEN
-    cells = np.empty((_PREDICTORS, len(at)), np.int64)
+    gates, word, near_pair, far_pair = places.take(at, axis=0, mode="clip").T.copy()
+    wide = near, (near >> word) * GOLDEN, ((near >> near_pair) + (far >> far_pair) * GOLDEN) * GOLDEN
+    four, one_word, two_words = ((context >> 32).astype(np.uint32) for context in wide)
+    contexts = (four >> 24) * _GOLDEN_32, (four >> 16) * _GOLDEN_32, four * _GOLDEN_32, one_word, two_words
+    cells = np.empty((_PREDICTORS, len(at)), np.intp)
     for row, context, width, first in zip(cells, contexts, *_layout(table_bits)):
-        context *= GOLDEN
-        context >>= 64 - width
+        context >>= 32 - width
         context <<= 4
-        np.add(context.view(np.int64), symbols, out=row)
-        row += first
-    return cells, gates, np.diff(np.searchsorted(at, edges))
+        context += symbols
+        context += first
+        row[:] = context
+    by_gate = pairwise(gates.searchsorted(np.arange(_GATES + 1, dtype=np.uint8)).tolist())
+    return cells, np.diff([at[start:end].searchsorted(edges) for start, end in by_gate])
 
 
 def _all_decisions(batches: Iterable[pa.RecordBatch], table_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -196,7 +210,7 @@ def _all_decisions(batches: Iterable[pa.RecordBatch], table_bits: int) -> Iterat
             for start in range(0, len(text) - _HISTORY, _LONGEST_STEP)
         ]
         for run in runs(np.array([len(span) for span in spans]), 2 * _LONGEST_STEP):
-            yield _decisions(spans[run], table_bits)[:2]
+            yield _decisions(spans[run], table_bits)
 
 
 def _count(batches: Iterable[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
@@ -239,7 +253,10 @@ def _votes(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.maximum(odds, -15)))
+    """Turn log odds into probabilities, in place."""
+    np.exp(np.negative(odds, out=odds).clip(-30, 15, out=odds), out=odds)
+    odds += 1
+    return np.divide(1, odds, out=odds)
 
 
 def _starting_weights(texts: DataFrame, left_out: Broadcast, table_bits: int) -> np.ndarray:
@@ -247,16 +264,17 @@ def _starting_weights(texts: DataFrame, left_out: Broadcast, table_bits: int) ->
 
     Each decision is predicted without its own sighting, or the rarest contexts would seem infallible.
     """
+    equal_weights = np.full(_PREDICTORS, _ODDS_STEP / _PREDICTORS)
 
     def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _lookup_table(left_out.value)
         sums = np.zeros((_GATES, _PREDICTORS + 1, _PREDICTORS))
-        for cells, gates in _all_decisions(batches, table_bits):
-            odds = table.take(cells, mode="clip").take(np.argsort(gates, kind="stable"), axis=1, mode="clip")
-            for gate, own in enumerate(np.split(odds, np.cumsum(np.bincount(gates))[:-1], axis=1)):
-                votes = own.view(np.int8).astype(np.float32)
-                error = 1 - _logistic(votes.sum(axis=0) * (_ODDS_STEP / _PREDICTORS))
-                sums[gate, :-1] += (votes * (error * (1 - error))) @ votes.T * _ODDS_STEP**2
+        for cells, sizes in _all_decisions(batches, table_bits):
+            odds = table.take(cells, mode="clip").view(np.int8)
+            for gate, (start, end) in enumerate(pairwise(bounds_of(4 * sizes.sum(axis=1)).tolist())):
+                votes = odds[:, start:end].astype(np.float32)
+                error = 1 / (1 + np.exp(equal_weights @ votes))
+                sums[gate, :-1] += (votes * (error - error * error)) @ votes.T * _ODDS_STEP**2
                 sums[gate, -1] += votes @ error * _ODDS_STEP
         yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
 
