@@ -36,9 +36,10 @@ _MAP_REACH = 15
 _MAP_CELLS = 2 * _MAP_REACH + 1
 _MIXER_RATE = 0.1
 _MAP_RATE = 0.1
+_FIRST_STEP = 64
 _LONGEST_STEP = 8192
 _CHUNK_CELLS = 2**16
-_GROUP_BYTES = 2**18
+_BYTES_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,8 @@ class Coder:
         sizes = np.array([len(stream) - _HISTORY for stream in streams])
         bits = np.empty(len(streams))
         by_size = np.argsort(-sizes)
-        for run in runs(sizes[by_size], _GROUP_BYTES):
+        widest_steps = (sizes // 4).clip(_FIRST_STEP, _LONGEST_STEP)
+        for run in runs(widest_steps[by_size], _BYTES_AT_ONCE):
             bits[by_size[run]] = self._read_side_by_side([streams[index] for index in by_size[run]])
         return bits, sizes
 
@@ -121,7 +123,7 @@ def _steps(size: int) -> Iterator[tuple[int, int]]:
     """Byte ranges between two updates. They start short and grow as the weights settle."""
     start = 0
     while start < size:
-        end = start + min(max(64, start // 3), _LONGEST_STEP)
+        end = start + min(max(_FIRST_STEP, start // 3), _LONGEST_STEP)
         yield start, end
         start = end
 
@@ -209,7 +211,7 @@ def _all_decisions(batches: Iterable[pa.RecordBatch], table_bits: int) -> Iterat
             for text in _streams(batch["text"])
             for start in range(0, len(text) - _HISTORY, _LONGEST_STEP)
         ]
-        for run in runs(np.array([len(span) for span in spans]), 2 * _LONGEST_STEP):
+        for run in runs(np.array([len(span) for span in spans]), _BYTES_AT_ONCE):
             yield _decisions(spans[run], table_bits)
 
 
