@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 
 from tillhouse.models import queries as model_queries
 from tillhouse.operators import queries as operator_queries
-from tillhouse.plans import curate, incremental, publish, serving, watchdog
+from tillhouse.plans import curate, erasure, incremental, publish, serving, watchdog
 from tillhouse.plans import queries as plan_queries
 from tillhouse.plans.load import load_ingested, run_load
 from tillhouse.plans.status import extra_values, fact_coverage, ingested_files, served_rows, stored_rows
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import DIM_CUSTOMER, FACT_ORDERS, Warehouse
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.deliveries import check_folder
 from tillhouse.reports import queries as report_queries
@@ -102,6 +102,19 @@ def adopt_history(spark: SparkSession, args: argparse.Namespace) -> None:
     curate.adopt_customer_history(Warehouse(spark, args.warehouse), spark.read.parquet(args.history), args.repair)
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a successor of the warehouse without the details of listed or long-inactive customers."""
+    warehouse = _existing(spark, args.warehouse)
+    if args.ids:
+        ids = spark.read.text(args.ids).select("value").toDF("customer_id")
+    else:
+        versions, orders = map(warehouse.snapshot().read, (DIM_CUSTOMER, FACT_ORDERS))
+        known_before = versions.filter(versions["effective_start_date"] < args.inactive_since)
+        ids = erasure.lapsed_customers(known_before, orders, args.inactive_since)
+    erasure.erase_customers(warehouse, ids, args.successor, Run.now().time)
+    print(f"Load into {args.successor} from now on. {warehouse.root} holds the details until you remove it.")
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the eighteen business reports of the last load."""
     reports = publish.publish_reports(_existing(spark, args.warehouse).snapshot(), args.output)
@@ -181,6 +194,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(serve, "warehouse")
     adopting = command(adopt_history, "history", "warehouse")
     adopting.add_argument("--repair", action="store_true", help="mend copies, flags, gaps and overlaps")
+    erasing = command(erase, "warehouse", "successor").add_mutually_exclusive_group(required=True)
+    erasing.add_argument("--ids", help="a text file with one customer id on each line")
+    erasing.add_argument("--inactive-since", type=date.fromisoformat, help="older customers without an order since")
     command(report, "warehouse", "output")
     command(sql, "warehouse", "query").add_argument("--rows", **rows)
     command(catalog, "warehouse", "database")

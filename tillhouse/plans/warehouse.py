@@ -82,6 +82,14 @@ class Warehouse:
         in_time = F.col("arrived_at") <= run.time if overtaken else F.lit(True)
         return {name: rows.filter(in_time) for name, rows in self.intake.tables(up_to=batch).items()}
 
+    def copy_runs_to(self, target: "Warehouse") -> None:
+        """Give a new warehouse the starts, inputs and control logs of all runs, so that none is repeated or lost."""
+        for run in self.started_runs():
+            target.note_start(run)
+        Folder(self.spark, self.root).copy_texts(f"{_INPUTS}/run-*/input.json", Folder(self.spark, target.root))
+        self.reconciliation.copy_to(target.reconciliation)
+        self.audit.copy_to(target.audit)
+
     def rejects(self, feed: Feed) -> Log:
         """A feed's quarantined rows, with all the extra columns that were ever delivered."""
         (widened,) = (known for known in self.intake.feeds() if known.name == feed.name)

@@ -52,6 +52,11 @@ class Folder:
         with closing(self._fs.create(self._at(name), False)) as stream:
             stream.write(text.encode())
 
+    def copy_texts(self, pattern: str, target: "Folder") -> None:
+        """Copy the small text files that match a glob pattern to the same places in another folder."""
+        for name in self.names(pattern):
+            target.write_text(name, self.read_text(name))
+
     def store(self, rows: DataFrame) -> DataFrame:
         """``materialize`` rows in a new subfolder."""
         return materialize(rows, f"{self.path}/{uuid.uuid4().hex}")

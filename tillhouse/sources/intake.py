@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import FEEDS, Feed
+from tillhouse.feeds import CUSTOMERS, FEEDS, Feed, quoted
+from tillhouse.operators.joins import hashed_bytes, measured_join
 from tillhouse.operators.rows import time_range
 from tillhouse.session import concurrent_map
 from tillhouse.sources import csv_files
@@ -45,6 +46,19 @@ class Intake:
     def skipped_files(self) -> Log:
         return Log(self.spark, f"{self.root}/skipped_files", FILE_VERDICTS_SCHEMA)
 
+    @property
+    def erasures(self) -> Log:
+        """The customers whose details were erased, and whose rows are therefore no longer taken."""
+        return Log(self.spark, f"{self.root}/erasures", "customer_id string, erased_at timestamp", "parquet")
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``customer_id`` is null or was never erased."""
+        if not self.erasures.has("*"):
+            return rows
+        erased = self.erasures.read().select(CUSTOMERS.key)
+        (size,) = erased.agg(hashed_bytes(CUSTOMERS.key)).first()
+        return measured_join(rows, erased, CUSTOMERS.key, "anti", size).select(*map(quoted, rows.columns))
+
     def raw(self, feed: Feed) -> Log:
         return Log(self.spark, input_path(self.raw_folder, f"raw_{feed.name}"), feed.raw_schema, "parquet")
 
@@ -89,6 +103,13 @@ class Intake:
         while not self._accept((last := self.last_batch()) + 1, self.feeds(last), raw):
             continue
 
+    def copy_to(self, target: "Intake") -> None:
+        """Start a new intake with all batches of this one, but for the rows of the customers that it has erased."""
+        logs, copies = self._logs(self.feeds()), target._logs(FEEDS)
+        keep = {CUSTOMERS.name: target.without_erased}
+        concurrent_map(self.spark, lambda name: logs[name].copy_to(copies[name], keep.get(name)), logs)
+        self._batches().copy_texts("[0-9]*/columns.json", target._batches())
+
     def _try_to_ingest(self, lines: DataFrame, files: DataFrame | None, archived: bool, work: Folder) -> bool:
         last = self.last_batch()
         held = self.files.read_numbered(1, last) if last else None
@@ -111,6 +132,7 @@ class Intake:
     def _accept(self, batch: int, feeds: Sequence[Feed], parts: Mapping[str, DataFrame]) -> bool:
         """False if another writer has taken this number, and with it perhaps the same files."""
         logs = self._logs(feeds)
+        parts = {name: self.without_erased(rows) if name == CUSTOMERS.name else rows for name, rows in parts.items()}
 
         def write(folder: str) -> None:
             concurrent_map(self.spark, lambda name: logs[name].write(parts[name], f"{folder}/parts/{name}"), parts)

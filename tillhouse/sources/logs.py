@@ -1,5 +1,6 @@
 """Folders that only ever grow: rejects, control logs and raw tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,11 +51,21 @@ class Log:
 
     def read_numbered(self, first: int, last: int, keep_number: bool = False) -> DataFrame:
         """Of a log whose batches are numbered, the rows of those from ``first`` to ``last``."""
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        rows = self._load(self.path, StructType([*schema]).add("batch", "long"))
+        rows = self._with_batch("long")
         rows = rows.filter(rows["batch"].between(first, last))
         return rows if keep_number else rows.drop("batch")
 
+    def copy_to(self, target: "Log", keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Start a new log with this one's rows, or with those that ``keep`` returns. Each stays in its batch."""
+        if Folder(self.spark, self.path).exists():
+            rows = self._with_batch("string")
+            writer = (keep(rows) if keep else rows).write.partitionBy("batch")
+            writer.format(self.format).options(**_OPTIONS.get(self.format, {})).save(target.path)
+
+    def _with_batch(self, kind: str) -> DataFrame:
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return self._load(self.path, StructType([*schema]).add("batch", kind))
+
     def _load(self, path: str, schema: StructType | str) -> DataFrame:
         if not Folder(self.spark, path).exists():
             return empty_table(self.spark, schema)
