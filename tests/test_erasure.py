@@ -67,3 +67,14 @@ def test_no_successor_appears_over_another_folder_or_while_a_load_starts(spark,
     with pytest.raises(PublishConflict):
         erase_customers(warehouse, ids, str(tmp_path / "new"), at("2026-06-02"))
     assert not (tmp_path / "new").exists()
+
+
+def test_erasing_inactive_customers_spares_one_who_has_just_joined(spark, tmp_path):
+    landing, old, new = open_shop(tmp_path / "landing"), str(tmp_path / "old"), str(tmp_path / "new")
+    run_load(spark, feed_folders(str(landing)), old, Run.at(at("2026-06-01T12:00")))
+    deliver(landing, "customers", ["C7,Flo,flo@example.com,Waco,TX,F"], "2026-06-03")
+    run_load(spark, feed_folders(str(landing)), old, Run.at(at("2026-06-03T12:00")))
+    args = cli.build_parser().parse_args(["erase", old, new, "--inactive-since", "2026-06-02"])
+    args.job(spark, args)
+    # C2 and C3 each have an order without a usable date, which counts as recent.
+    assert rows_of(Warehouse(spark, new).intake.erasures.read().select("customer_id")) == [("C1",)]
