@@ -19,11 +19,29 @@ TRAINING = [f"{prose(seed, 150)} {PHRASE}" for seed in range(60)] + ODD_TEXTS[:5
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(with_clashing_columns(documents(spark, TRAINING)).coalesce(1), table_bits=14)
+    return train_language_model(with_clashing_columns(documents(spark, TRAINING)).coalesce(1))
+
+
+def totals(model):
+    return context_mixing._totals(model.contexts.counts.toArrow())
 
 
 def bits(model, texts):
-    return Coder(model.contexts).measure(pa.array(texts, pa.string()))[0]
+    texts = pa.array(texts, pa.string())
+    odds = context_mixing._odds(*totals(model), context_mixing._count(texts)[0])
+    return Coder(texts, odds).measure(model.contexts.weights)[0]
+
+
+def spelt_out(text):
+    """For each nibble: its five contexts as plain bytes, and its value."""
+    stream = b" " * 16 + "".join(f"{word} " for word in lower_words_in(text)).encode() + b"\n"
+    for place, byte in enumerate(stream[16:]):
+        past = stream[place : place + 16]
+        words = past.split(b" ")
+        contexts = past[-1:], past[-2:], past[-4:], words[-1][-8:], b" ".join(words[-2:])
+        for symbol in context_mixing._SPELLINGS[byte].tolist():
+            if symbol >= 0:
+                yield [(*context, symbol // 16) for context in enumerate(contexts)], symbol % 16
 
 
 @pytest.mark.parametrize("common_words", [3, 2**18])
@@ -44,14 +62,15 @@ def test_base_score_equals_brute_force_however_many_words_are_broadcast(spark, m
 def test_cost_equals_that_of_taking_one_decision_after_the_other(model):
     mixing, contexts, text = context_mixing, model.contexts, f"{prose(7, 120)} zwölf boxkämpfer"
     (stream,) = mixing._streams(pa.array([text]))
-    table, size = mixing._lookup_table(contexts.odds.value), len(stream) - mixing._HISTORY
+    table, size = totals(model), len(stream) - mixing._HISTORY
     weights, corrections, expected = contexts.weights.copy(), np.zeros(mixing._MAP_CELLS), 0
     for start, end in mixing._steps(size):
         gradients, surprise, uses = np.zeros_like(weights), np.zeros_like(corrections), 0
         for place in range(start, min(end, size)):
-            cells, by_gate = mixing._decisions([stream[place : place + mixing._HISTORY + 1]], contexts.table_bits)
+            cells, by_gate = mixing._decisions([stream[place : place + mixing._HISTORY + 1]])
             gate, uses = by_gate.argmax(), uses + by_gate
-            for votes in mixing._votes(table, cells).reshape(len(cells), -1).T * mixing._ODDS_STEP:
+            odds = mixing._odds(*table, cells.ravel()).reshape(cells.shape)
+            for votes in mixing._votes(odds).reshape(len(cells), -1).T * mixing._ODDS_STEP:
                 mixed = weights[gate] @ votes
                 cell = np.clip(round(2 * mixed) + mixing._MAP_REACH, 0, len(corrections) - 1)
                 probability = 1 / (1 + math.exp(-mixed - corrections[cell]))
@@ -63,6 +82,44 @@ def test_cost_equals_that_of_taking_one_decision_after_the_other(model):
     assert bits(model, ["short", text, prose(8, 400)])[1] == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.parametrize("left_out", [0, 1])
+def test_every_context_has_counts_of_its_own(model, left_out):
+    seen = Counter((key, nibble) for text in TRAINING for keys, nibble in spelt_out(text) for key in keys)
+    cells, counts = totals(model)
+    assert sorted(counts.tolist()) == sorted(seen.values())
+
+    def vote(key, nibble, shift):
+        taken, passed = (sum(seen[key, n] for n in range(16) if (n ^ nibble) >> shift == way) for way in (0, 1))
+        return round(10 * math.log((max(taken - left_out, 0) + 0.4) / (passed + 0.4)))
+
+    text = f"{prose(200, 30)} {PHRASE} a\x00 the {ODD_TEXTS[6]} {'ba' * 12}"
+    (stream,) = context_mixing._streams(pa.array([text]))
+    asked = np.hstack([context_mixing._decisions([stream[at : at + 17]])[0] for at in range(len(stream) - 16)])
+    expected = [vote(key, nibble, s) for keys, nibble in spelt_out(text) for key in keys for s in (3, 2, 1, 0)]
+    assert context_mixing._odds(cells, counts, asked.T.ravel(), left_out).view(np.int8).tolist() == expected
+
+
+def test_unrelated_training_text_says_nothing_about_unseen_contexts(spark, monkeypatch):
+    # Made up for the test: random letters, which have very many contexts, and digits, which share none of them.
+    draw = random.Random(0)
+    noise = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=5000)) for _ in range(100)]
+    crowded = train_language_model(documents(spark, noise).coalesce(1))
+    monkeypatch.setattr(context_mixing, "_MAP_RATE", 0)
+    digits = "".join(draw.choices("0123456789", k=1100))
+    short, long = score_texts(documents(spark, [digits[:100], digits]), crowded).orderBy("doc_id").collect()
+    assert long.bits - short.bits == pytest.approx(12 * 1000, abs=0.1)
+
+
+def test_scores_depend_neither_on_blocks_nor_on_shards(spark, model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 5000)
+    monkeypatch.setattr(context_mixing, "_SHARD_BYTES", 9000)
+    sharded = train_language_model(documents(spark, TRAINING).repartition(3))
+    texts = [*ODD_TEXTS, *TRAINING, *[prose(300, 2000)] * 8]
+    rows = score_texts(documents(spark, texts), sharded).orderBy("doc_id").collect()
+    assert sharded.contexts.shards > 4 * model.contexts.shards
+    assert [row.bits for row in rows] == pytest.approx(bits(model, texts), rel=1e-5)
+
+
 def test_unseen_prose_is_cheaper_than_its_letters_in_disorder(model):
     text = prose(100, 300)
     ordinary, scrambled = bits(model, [text, "".join(random.Random(0).sample(text, len(text)))]) / len(text)
@@ -86,7 +143,7 @@ def test_mixer_and_map_each_adapt_within_a_text(model, monkeypatch, rate):
 
 
 def test_probabilities_of_all_short_texts_add_up_to_nearly_one(spark):
-    tiny = train_language_model(documents(spark, ["a", "b", "ab", "a b", ""] * 200).coalesce(1), table_bits=10)
+    tiny = train_language_model(documents(spark, ["a", "b", "ab", "a b", ""] * 200).coalesce(1))
     texts = {" ".join("".join(letters).split()) for letters in product("ab ", repeat=5)}
     assert 0.9 < (2.0 ** -bits(tiny, sorted(texts))).sum() <= 1
 
@@ -94,12 +151,12 @@ def test_probabilities_of_all_short_texts_add_up_to_nearly_one(spark):
 def test_cost_depends_neither_on_other_texts_nor_on_partitions(spark, model):
     texts = [prose(seed, 40 * seed) for seed in range(1, 9)]
     assert bits(model, texts) == pytest.approx([bits(model, [text])[0] for text in texts], rel=1e-6)
-    other = train_language_model(documents(spark, TRAINING).repartition(3), table_bits=14)
+    other = train_language_model(documents(spark, TRAINING).repartition(3))
     assert bits(other, texts) == pytest.approx(bits(model, texts), rel=1e-5)
 
 
 def test_without_training_every_decision_costs_one_bit(spark):
-    untrained = train_language_model(documents(spark, []), table_bits=8)
+    untrained = train_language_model(documents(spark, []))
     (row,) = score_texts(documents(spark, ["tea"]), untrained).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (2, 0, 0, 0)
     assert row.bits == pytest.approx(4 * 4 + 12)

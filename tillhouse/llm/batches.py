@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 
 SLICE_BYTES = 4 * 2**20
 
@@ -75,14 +74,6 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
-def compress(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
-
-
-def decompress(data: bytes, dtype: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), dtype)
-
-
 class Words:
     """The words of several texts, split at ASCII white space, so that work is done once per distinct word.
 

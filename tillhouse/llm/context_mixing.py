@@ -3,22 +3,26 @@
 Each byte is a few binary decisions. Five predictors look each decision up under a hash of their context. Their log
 odds are added with weights from one of several sets, picked by a gate, and an adaptive probability map corrects the
 sum. The predictors' counts come from the whole corpus; weights and map go on learning within each text.
+
+A cell is a context's 60-bit hash followed by the nibble that came next. Every cell ever seen has its own count, in a
+table that is cut into shards by the hash. Texts travel in blocks, and each block asks the shards for the odds of its
+distinct cells. So a frequent context is no hot key, and no process holds the whole model.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import GOLDEN, as_bytes, bounds_of, compress, decompress, runs, text_slices
-from tillhouse.llm.columns import text_or_empty
-from tillhouse.operators.rows import spread
+from tillhouse.llm.batches import GOLDEN, as_bytes, bounds_of, byte_sizes, runs, text_slices
+from tillhouse.llm.columns import id_and_text, text_or_empty
+from tillhouse.session import materialize
+from tillhouse.sources.folders import Folder
 
 # The common bytes of Latin scripts are spelt with one or two nibbles, all others with three, which saves decisions.
 _ONE_NIBBLE = b" etaonirshldcu"
@@ -28,7 +32,6 @@ _BRANCHES = 19
 _HISTORY = 16
 _END = b"\n"
 _FOLDED = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ").lower()
-_GOLDEN_32 = np.uint32(GOLDEN >> 32)
 _PREDICTORS = 5
 _GATES = 10
 _ODDS_STEP = np.float32(1 / 10)
@@ -38,66 +41,106 @@ _MIXER_RATE = 0.1
 _MAP_RATE = 0.1
 _FIRST_STEP = 64
 _LONGEST_STEP = 8192
-_CHUNK_CELLS = 2**16
 _BYTES_AT_ONCE = 2**16
+_CELLS_AT_ONCE = 2**14
+_CELLS_PER_ROW = 2**9
+_BLOCK_BYTES = 2**20
+_SHARD_BYTES = 2**21
+_TALLIES = "block long, shard long, cells binary, counts binary"
+_ANSWERS = "block long, shard long, odds binary"
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' compressed log odds, of at most 30 bytes a bucket, and the weights that each text starts from."""
+    """``counts`` holds every cell of the corpus, and grows with it. Each text starts from the same ``weights``."""
 
-    table_bits: int
-    odds: Broadcast
+    counts: DataFrame
+    shards: int
     weights: np.ndarray
 
 
-def train_context_model(docs: DataFrame, table_bits: int = 18) -> ContextModel:
-    """Learn from every whole ``text``, in two scans whose results don't depend on the partitioning.
+def train_context_model(docs: DataFrame) -> ContextModel:
+    """Learn from every whole ``text``. The result doesn't depend on the partitioning.
 
-    A predictor has up to ``2 ** table_bits`` buckets. Contexts that share one pool their counts; none is dropped.
-    A task needs about ``200 * 2 ** table_bits`` bytes. Without rows, every decision has even odds.
+    No context is dropped or pooled with another, short of an equal hash. Without rows, every decision has even odds.
+    """
+    with Folder.temporary(docs.sparkSession, "contexts") as work:
+        texts, size = _in_blocks(docs.select(text_or_empty()), work)
+        shards = size // _SHARD_BYTES + 1
+        added = work.store(_tallies(texts, shards).groupBy("shard").applyInArrow(_add_up, f"{_TALLIES}, odds binary"))
+        weights = _starting_weights(texts, added.filter(F.isnotnull("block")).select("block", "shard", "odds"))
+        counts = materialize(added.filter(F.isnull("block")).select("shard", "cells", "counts"))
+    return ContextModel(counts, shards, weights)
+
+
+def measure_texts(
+    docs: DataFrame,
+    model: ContextModel,
+    finish: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+    work: Folder,
+) -> DataFrame:
+    """The rows of ``schema`` that ``finish`` makes of batches of doc_id, text, bits and n_bytes.
+
+    They are computed from a table in ``work``, which has to last until they are stored.
     """
-    texts = docs.select(text_or_empty())
-    counts = texts.mapInArrow(lambda batches: _count(batches, table_bits), "chunk long, counts binary")
-    odds = spread(counts, "chunk").groupBy("chunk").applyInArrow(_odds, "chunk long, whole binary, left_out binary")
-    chunks = odds.toArrow().sort_by("chunk")
-    context = docs.sparkSession.sparkContext
-    left_out = context.broadcast(chunks["left_out"].to_pylist())
-    weights = _starting_weights(texts, left_out, table_bits)
-    left_out.destroy()
-    return ContextModel(table_bits, context.broadcast(chunks["whole"].to_pylist()), weights)
+    weights = model.weights
+
+    def measure(block: pa.Table, answers: pa.Table) -> pa.Table:
+        columns = {name: block[name].combine_chunks() for name in ("doc_id", "text")}
+        bits, n_bytes = Coder(columns["text"], _received(answers)).measure(weights)
+        return pa.Table.from_batches(finish(pa.record_batch({**columns, "bits": bits, "n_bytes": n_bytes})))
+
+    texts, size = _in_blocks(id_and_text(docs), work)
+    # A small model is copied, or its few shards would get all the questions of a large corpus.
+    copies = max(size // (model.shards * _SHARD_BYTES), 1)
+    counts = model.counts.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
+    asked = _tallies(texts, model.shards).drop("counts").withColumn("copy", F.pmod(F.xxhash64("block"), copies))
+    answers = asked.groupBy("shard", "copy").cogroup(counts.groupBy("shard", "copy")).applyInArrow(_ask, _ANSWERS)
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(measure, schema)
 
 
 class Coder:
-    """Measures texts within a task. Each text is read on its own, so its cost is the same in any company."""
+    """Reads a block of texts, given the ``odds`` of their distinct cells in rising order.
 
-    def __init__(self, model: ContextModel) -> None:
-        self._model = model
-        self._table = _lookup_table(model.odds.value)
+    Each text is read on its own, so its cost is the same in any company.
+    """
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text costs, and the bytes of its lower-cased, single-spaced form with the end mark."""
+    def __init__(self, texts: pa.Array, odds: np.ndarray) -> None:
         streams = _streams(texts)
-        sizes = np.array([len(stream) - _HISTORY for stream in streams])
-        bits = np.empty(len(streams))
-        by_size = np.argsort(-sizes)
-        widest_steps = (sizes // 4).clip(_FIRST_STEP, _LONGEST_STEP)
-        for run in runs(widest_steps[by_size], _BYTES_AT_ONCE):
-            bits[by_size[run]] = self._read_side_by_side([streams[index] for index in by_size[run]])
-        return bits, sizes
-
-    def _read_side_by_side(self, streams: list[bytes]) -> np.ndarray:
+        self._sizes = np.array([len(stream) - _HISTORY for stream in streams])
+        by_size = np.argsort(-self._sizes)
+        widest_steps = (self._sizes // 4).clip(_FIRST_STEP, _LONGEST_STEP)
+        self._groups = [by_size[run] for run in runs(widest_steps[by_size], _BYTES_AT_ONCE)]
+        self._streams, self._odds = streams, odds
+
+    def measure(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each text costs, and the bytes of its lower-cased, single-spaced form with the end mark."""
+        bits, decisions = np.empty(len(self._streams)), _with_odds(self._step_by_step(), self._odds)
+        for group in self._groups:
+            bits[group] = self._read_side_by_side([self._streams[index] for index in group], weights, decisions)
+        return bits, self._sizes
+
+    def _step_by_step(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for group in self._groups:
+            streams = [self._streams[index] for index in group]
+            for start, end in _steps(len(streams[0]) - _HISTORY):
+                yield _decisions([text[start : end + _HISTORY] for text in streams if len(text) > start + _HISTORY])
+
+    @staticmethod
+    def _read_side_by_side(
+        streams: list[bytes], weights: np.ndarray, decisions: Iterator[tuple[np.ndarray, np.ndarray]]
+    ) -> np.ndarray:
         """Predict a step of every text, pay for it, and only then learn from it. The longest texts come first."""
-        weights = np.repeat(self._model.weights.T.astype(np.float32), len(streams), axis=1)
+        weights = np.repeat(weights.T.astype(np.float32), len(streams), axis=1)
         corrections = np.zeros((len(streams), _MAP_CELLS), np.float32)
         nats = np.zeros(len(streams))
-        for start, end in _steps(len(streams[0]) - _HISTORY):
-            spans = [text[start : end + _HISTORY] for text in streams if len(text) > start + _HISTORY]
-            cells, sizes = _decisions(spans, self._model.table_bits)
+        for _, end in _steps(len(streams[0]) - _HISTORY):
+            odds, sizes = next(decisions)
             gate, text = np.nonzero(sizes)
             sizes, sets = sizes[gate, text], gate * len(streams) + text
             firsts = bounds_of(sizes)[:-1]
-            votes = _votes(self._table, cells)
+            votes = _votes(odds)
             chosen = weights.take(sets, axis=1)
             mixed = np.einsum("pdn,pn->dn", votes, np.repeat(chosen * _ODDS_STEP, sizes, axis=1))
 
@@ -157,18 +200,14 @@ def _word_places() -> np.ndarray:
 
 _SPELLINGS = _spellings()
 _WORD_PLACES = _word_places()
-# A nibble's four decisions, as edges of a binary tree that are numbered level by level.
-_PATHS = np.array([[(nibble + 16 >> shift) - 2 for shift in (3, 2, 1, 0)] for nibble in range(16)])
 
 
-@cache
-def _layout(table_bits: int) -> tuple[list[int], list[int]]:
-    """Each predictor's hash width, and where its cells begin. A bucket has one cell for each nibble."""
-    widths = [min(table_bits, 14), min(table_bits, 16), table_bits, table_bits, table_bits]
-    return widths, bounds_of([16 * (2**width + _BRANCHES) for width in widths]).tolist()
+def _stirred(values: np.ndarray) -> np.ndarray:
+    values = values * GOLDEN
+    return values ^ values >> 32
 
 
-def _decisions(spans: list[bytes], table_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _decisions(spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's cell for every nibble after the spans' first ``_HISTORY`` bytes, and the sizes of their groups.
 
     The contexts are the last one, two and four bytes, the word so far, and that with the word before it. Nibbles are
@@ -186,71 +225,155 @@ def _decisions(spans: list[bytes], table_bits: int) -> tuple[np.ndarray, np.ndar
 
     spelt = _SPELLINGS.take(octets[_HISTORY:].take(order, mode="clip"), axis=0, mode="clip")
     slots = np.flatnonzero(spelt >= 0)
-    at, symbols = order.take(slots >> 2, mode="clip"), spelt.take(slots, mode="clip").astype(np.uint32)
+    at, symbols = order.take(slots >> 2, mode="clip"), spelt.take(slots, mode="clip").astype(np.uint64)
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
     near, far = eights[8:].take(at, mode="clip"), eights.take(at, mode="clip")
     gates, word, near_pair, far_pair = places.take(at, axis=0, mode="clip").T.copy()
-    wide = near, (near >> word) * GOLDEN, ((near >> near_pair) + (far >> far_pair) * GOLDEN) * GOLDEN
-    four, one_word, two_words = ((context >> 32).astype(np.uint32) for context in wide)
-    contexts = (four >> 24) * _GOLDEN_32, (four >> 16) * _GOLDEN_32, four * _GOLDEN_32, one_word, two_words
-    cells = np.empty((_PREDICTORS, len(at)), np.intp)
-    for row, context, width, first in zip(cells, contexts, *_layout(table_bits)):
-        context >>= 32 - width
-        context <<= 4
-        context += symbols
-        context += first
-        row[:] = context
+    one_word = _stirred(near >> word) + word
+    two_words = _stirred(_stirred(far >> far_pair) * GOLDEN + (near >> near_pair)) + near_pair + far_pair
+    branches, nibbles = symbols >> 4 << 32, symbols & 15
+    cells = np.stack([near >> 56, near >> 48, near >> 32, one_word, two_words])
+    for predictor, row in enumerate(cells):
+        row += branches
+        row += predictor * _BRANCHES << 32
+        row *= GOLDEN
+        row &= ~np.uint64(15)
+        row |= nibbles
     by_gate = pairwise(gates.searchsorted(np.arange(_GATES + 1, dtype=np.uint8)).tolist())
     return cells, np.diff([at[start:end].searchsorted(edges) for start, end in by_gate])
 
 
-def _all_decisions(batches: Iterable[pa.RecordBatch], table_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in text_slices(batches):
-        spans = [
-            text[start : start + _LONGEST_STEP + _HISTORY]
-            for text in _streams(batch["text"])
-            for start in range(0, len(text) - _HISTORY, _LONGEST_STEP)
-        ]
-        for run in runs(np.array([len(span) for span in spans]), _BYTES_AT_ONCE):
-            yield _decisions(spans[run], table_bits)
+def _all_decisions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    spans = [
+        text[start : start + _BYTES_AT_ONCE + _HISTORY]
+        for text in _streams(texts)
+        for start in range(0, len(text) - _HISTORY, _BYTES_AT_ONCE)
+    ]
+    for run in runs(np.array([len(span) for span in spans]), _BYTES_AT_ONCE):
+        yield _decisions(spans[run])
+
+
+def _in_blocks(texts: DataFrame, work: Folder) -> tuple[DataFrame, int]:
+    """The rows with the number of their ``block``, stored so that it never changes, and the bytes of all texts."""
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, batch in enumerate(text_slices(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+            yield batch.append_column("block", pa.array(np.full(len(batch), block)))
+
+    stored = work.store(texts.mapInArrow(number, f"{texts.schema.toDDL()}, block long"))
+    return stored, stored.agg(F.zeroifnull(F.sum(F.octet_length("text") + len(_END)))).first()[0]
+
+
+def _count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' distinct cells in rising order, and how often each occurs."""
+    cells = np.concatenate([cells.ravel() for cells, _ in _all_decisions(texts)])
+    cells.sort()
+    firsts = _firsts(cells)
+    return cells[firsts], np.diff(firsts, append=len(cells))
+
+
+def _tallies(texts: DataFrame, shards: int) -> DataFrame:
+    """Each block's ``_count``, cut into shards. A shard is a range of hashes, so the cells stay in order."""
+
+    def tally(block: pa.Table) -> pa.Table:
+        cells, counts = _count(block["text"].combine_chunks())
+        shard = ((cells >> 32) * shards >> 32).astype(np.int64)
+        firsts = _firsts(shard)
+        keys = {"block": pa.repeat(block["block"][0], len(firsts)), "shard": shard[firsts]}
+        return pa.table({**keys, "cells": _packed(cells, firsts), "counts": _packed(counts, firsts)})
+
+    return texts.select("block", "text").groupBy("block").applyInArrow(tally, _TALLIES)
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def _packed(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The bytes of the values, cut into rows at ``firsts``."""
+    offsets = pa.array(np.append(firsts, len(values)) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def _unpacked(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_numpy()), dtype)
+
+
+def _totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' distinct cells in rising order, with the sums of their counts."""
+    cells = _unpacked(rows["cells"], np.uint64)
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    firsts = _firsts(cells)
+    return cells[firsts], np.add.reduceat(_unpacked(rows["counts"], np.int64)[order], firsts)
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    """A shard's totals, in rows without a block, and each block's odds with one sighting left out."""
+    cells, counts = _totals(tallies)
+    firsts = np.arange(0, len(cells), _CELLS_PER_ROW)
+    keys = {"block": pa.nulls(len(firsts), pa.int64()), "shard": pa.repeat(tallies["shard"][0], len(firsts))}
+    totals = pa.table({**keys, "cells": _packed(cells, firsts), "counts": _packed(counts, firsts)})
+    odds = _odds(cells, counts, _unpacked(tallies["cells"], np.uint64), left_out=1)
+    return pa.concat_tables([totals, _answers(tallies, odds)], promote_options="default")
+
+
+def _ask(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    asked = _unpacked(questions["cells"], np.uint64)
+    return _answers(questions, _odds(*_totals(shard), asked) if len(shard) else np.zeros(len(asked), "<u4"))
 
 
-def _count(batches: Iterable[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
-    """One task's counts, in chunks of cells. However frequent a context is, it takes one cell in the shuffle."""
-    counts = np.zeros(_layout(table_bits)[1][-1], np.uint32)
-    for cells, _ in _all_decisions(batches, table_bits):
-        np.add.at(counts, cells.ravel(), np.uint32(1))
-    for start in range(0, len(counts), _CHUNK_CELLS):
-        yield pa.record_batch({"chunk": [start], "counts": [compress(counts[start : start + _CHUNK_CELLS])]})
+def _answers(questions: pa.Table, odds: np.ndarray) -> pa.Table:
+    firsts = bounds_of(byte_sizes(questions["cells"]) // 8)[:-1]
+    return questions.select(["block", "shard"]).append_column("odds", _packed(odds, firsts))
 
 
-def _odds(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a chunk's counts and give the log odds of every edge: as counted, and with one sighting left out."""
-    parts = (decompress(part.as_py(), np.uint32) for batch in batches for part in batch["counts"])
-    counts = sum(part.astype(np.int64) for part in parts).reshape(-1, 16)
-    taken = np.hstack([counts.reshape(len(counts), edges, -1).sum(axis=2) for edges in (2, 4, 8, 16)])
-    passed = taken[:, np.arange(30) ^ 1]
+def _received(answers: pa.Table) -> np.ndarray:
+    return _unpacked(answers.sort_by("shard")["odds"], np.uint32)
 
-    def packed(sightings: np.ndarray) -> list[bytes]:
-        odds = np.log((sightings + 0.4) / (passed + 0.4))
-        return [compress(np.clip(np.rint(odds / _ODDS_STEP), -127, 127).astype(np.int8))]
 
-    yield pa.record_batch({"chunk": [key[0]], "whole": packed(taken), "left_out": packed(np.maximum(taken - 1, 0))})
+def _odds(cells: np.ndarray, counts: np.ndarray, asked: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """The log odds of each asked cell's four decisions in one integer. They are even in a context never seen."""
+    firsts = _firsts(cells >> 4)
+    contexts, so_far = cells[firsts] >> 4, bounds_of(counts)
+    # One bit for each nibble that a context has. The bits below a nibble tell how many cells lie before it.
+    present = np.bitwise_or.reduceat(1 << (cells.astype(np.uint32) & 15), firsts)
+    odds = np.empty((len(asked), 4), np.int8)
+    for start in range(0, len(asked), _CELLS_AT_ONCE):
+        run = slice(start, start + _CELLS_AT_ONCE)
+        context, nibble = asked[run] >> 4, asked[run].astype(np.uint32) & 15
+        at = contexts.searchsorted(context).clip(max=len(contexts) - 1)
+        first, nibbles = firsts[at], present[at] * (contexts[at] == context)
+        reached = so_far[first + np.bitwise_count(nibbles)] - so_far[first]
+        for decision, shift in enumerate((3, 2, 1, 0)):
+            low = nibble >> shift << shift
+            below, through = (first + np.bitwise_count(nibbles & (1 << edge) - 1) for edge in (low, low + 2**shift))
+            taken = so_far[through] - so_far[below]
+            ratio = (np.maximum(taken - left_out, 0) + 0.4) / (reached - taken + 0.4)
+            odds[run, decision] = np.rint(np.log(ratio) / _ODDS_STEP).clip(-127, 127)
+            reached = taken
+    return odds.view("<u4").ravel()
 
 
-def _lookup_table(chunks: list[bytes]) -> np.ndarray:
-    """The odds of each cell's four decisions in one integer, so that a nibble costs a predictor a single lookup."""
-    edges = np.concatenate([decompress(chunk, np.int8) for chunk in chunks] or [np.zeros(30, np.int8)])
-    return edges.reshape(-1, 30).take(_PATHS.ravel(), axis=1).view("<u4").ravel()
+def _with_odds(
+    decisions: Iterable[tuple[np.ndarray, np.ndarray]], odds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All ``_decisions`` of a block with odds in place of cells, given those of its distinct cells in rising order."""
+    cells, groups = zip(*decisions)
+    cells = pa.chunked_array([part.ravel() for part in cells]).dictionary_encode()
+    table = np.empty_like(odds)
+    table[np.argsort(cells.chunks[-1].dictionary.to_numpy())] = odds
+    for part, sizes in zip(cells.chunks, groups, strict=True):
+        yield table.take(part.indices.to_numpy()).reshape(_PREDICTORS, -1), sizes
 
 
-def _votes(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _votes(odds: np.ndarray) -> np.ndarray:
     """By predictor, decision and nibble: the log odds, in steps, that were given to the way the decision went."""
-    odds = table.take(cells, mode="clip")
-    votes = np.empty((_PREDICTORS, 4, cells.shape[1]), np.float32)
+    votes = np.empty((_PREDICTORS, 4, odds.shape[1]), np.float32)
     for decision in range(4):
         votes[:, decision] = odds.astype(np.int8)
-        odds >>= 8
+        odds = odds >> 8
     return votes
 
 
@@ -261,27 +384,27 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
     return np.divide(1, odds, out=odds)
 
 
-def _starting_weights(texts: DataFrame, left_out: Broadcast, table_bits: int) -> np.ndarray:
+def _starting_weights(texts: DataFrame, left_out: DataFrame) -> np.ndarray:
     """One Newton step per gate from equal weights, over all decisions of the corpus.
 
     Each decision is predicted without its own sighting, or the rarest contexts would seem infallible.
     """
     equal_weights = np.full(_PREDICTORS, _ODDS_STEP / _PREDICTORS)
 
-    def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _lookup_table(left_out.value)
+    def moments(block: pa.Table, answers: pa.Table) -> pa.Table:
         sums = np.zeros((_GATES, _PREDICTORS + 1, _PREDICTORS))
-        for cells, sizes in _all_decisions(batches, table_bits):
-            odds = table.take(cells, mode="clip").view(np.int8)
+        for packed, sizes in _with_odds(_all_decisions(block["text"].combine_chunks()), _received(answers)):
+            odds = packed.view(np.int8)
             for gate, (start, end) in enumerate(pairwise(bounds_of(4 * sizes.sum(axis=1)).tolist())):
                 votes = odds[:, start:end].astype(np.float32)
                 error = 1 / (1 + np.exp(equal_weights @ votes))
                 sums[gate, :-1] += (votes * (error - error * error)) @ votes.T * _ODDS_STEP**2
                 sums[gate, -1] += votes @ error * _ODDS_STEP
-        yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
+        return pa.table({"place": np.arange(sums.size), "value": sums.ravel()})
 
     sums = np.zeros((_GATES, _PREDICTORS + 1, _PREDICTORS))
-    totals = texts.mapInArrow(moments, "place long, value double").groupBy("place").agg(F.sum("value"))
+    parts = texts.groupBy("block").cogroup(left_out.groupBy("block")).applyInArrow(moments, "place long, value double")
+    totals = parts.groupBy("place").agg(F.sum("value"))
     for place, value in totals.collect():
         sums.flat[place] = value
     curvature, gradient = sums[:, :-1] + 100 * np.eye(_PREDICTORS), sums[:, -1]
