@@ -2,7 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -64,19 +64,18 @@ def test_cost_equals_that_of_taking_one_decision_after_the_other(model):
     (stream,) = mixing._streams(pa.array([text]))
     table, size = totals(model), len(stream) - mixing._HISTORY
     weights, corrections, expected = contexts.weights.copy(), np.zeros(mixing._MAP_CELLS), 0
-    for start, end in mixing._steps(size):
+    for place, end in pairwise(range(size + 1)):
         gradients, surprise, uses = np.zeros_like(weights), np.zeros_like(corrections), 0
-        for place in range(start, min(end, size)):
-            cells, by_gate = mixing._decisions([stream[place : place + mixing._HISTORY + 1]])
-            gate, uses = by_gate.argmax(), uses + by_gate
-            odds = mixing._odds(*table, cells.ravel()).reshape(cells.shape)
-            for votes in mixing._votes(odds).reshape(len(cells), -1).T * mixing._ODDS_STEP:
-                mixed = weights[gate] @ votes
-                cell = np.clip(round(2 * mixed) + mixing._MAP_REACH, 0, len(corrections) - 1)
-                probability = 1 / (1 + math.exp(-mixed - corrections[cell]))
-                expected -= math.log2(probability)
-                gradients[gate] += (1 - probability) * votes
-                surprise[cell] += 1 - probability
+        cells, by_gate, _ = mixing._decisions([stream[place : place + mixing._HISTORY + 1]])
+        gate, uses = by_gate.argmax(), uses + by_gate
+        odds = mixing._odds(*table, cells.ravel()).reshape(cells.shape)
+        for votes in mixing._votes(odds).reshape(len(cells), -1).T * mixing._ODDS_STEP:
+            mixed = weights[gate] @ votes
+            cell = np.clip(round(2 * mixed) + mixing._MAP_REACH, 0, len(corrections) - 1)
+            probability = 1 / (1 + math.exp(-mixed - corrections[cell]))
+            expected -= math.log2(probability)
+            gradients[gate] += (1 - probability) * votes
+            surprise[cell] += 1 - probability
         weights += np.clip(mixing._MIXER_RATE * gradients / np.sqrt(16 * uses + end), -0.25, 0.25)
         corrections += np.clip(mixing._MAP_RATE * (surprise - surprise[::-1]) / math.sqrt(end), -0.5, 0.5)
     assert bits(model, ["short", text, prose(8, 400)])[1] == pytest.approx(expected, rel=1e-4)
@@ -142,6 +141,13 @@ def test_mixer_and_map_each_adapt_within_a_text(model, monkeypatch, rate):
     assert bits(model, [foreign]) < frozen - 1000
 
 
+@pytest.mark.parametrize("rate", ["_MIXER_RATE", "_MAP_RATE"])
+def test_mixer_and_map_learn_even_within_a_short_text(model, monkeypatch, rate):
+    learning = bits(model, ["zwölf " * 8])
+    monkeypatch.setattr(context_mixing, rate, 0)
+    assert learning < bits(model, ["zwölf " * 8])
+
+
 def test_probabilities_of_all_short_texts_add_up_to_nearly_one(spark):
     tiny = train_language_model(documents(spark, ["a", "b", "ab", "a b", ""] * 200).coalesce(1))
     texts = {" ".join("".join(letters).split()) for letters in product("ab ", repeat=5)}

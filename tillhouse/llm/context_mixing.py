@@ -2,7 +2,7 @@
 
 Each byte is a few binary decisions. Five predictors look each decision up under a hash of their context. Their log
 odds are added with weights from one of several sets, picked by a gate, and an adaptive probability map corrects the
-sum. The predictors' counts come from the whole corpus; weights and map go on learning within each text.
+sum. The predictors' counts come from the whole corpus; weights and map go on learning after each byte of a text.
 
 A cell is a context's 60-bit hash followed by the nibble that came next. Every cell ever seen has its own count, in a
 table that is cut into shards by the hash. Texts travel in blocks, and each block asks the shards for the odds of its
@@ -39,8 +39,6 @@ _MAP_REACH = 15
 _MAP_CELLS = 2 * _MAP_REACH + 1
 _MIXER_RATE = 0.1
 _MAP_RATE = 0.1
-_FIRST_STEP = 64
-_LONGEST_STEP = 8192
 _BYTES_AT_ONCE = 2**16
 _CELLS_AT_ONCE = 2**14
 _CELLS_PER_ROW = 2**9
@@ -49,6 +47,8 @@ _SHARD_BYTES = 2**21
 _TALLIES = "block long, shard long, cells binary, counts binary"
 _ANSWERS = "block long, shard long, odds binary"
 
+_Decisions = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ContextModel:
@@ -109,66 +109,57 @@ class Coder:
     def __init__(self, texts: pa.Array, odds: np.ndarray) -> None:
         streams = _streams(texts)
         self._sizes = np.array([len(stream) - _HISTORY for stream in streams])
-        by_size = np.argsort(-self._sizes)
-        widest_steps = (self._sizes // 4).clip(_FIRST_STEP, _LONGEST_STEP)
-        self._groups = [by_size[run] for run in runs(widest_steps[by_size], _BYTES_AT_ONCE)]
-        self._streams, self._odds = streams, odds
+        self._by_size = np.argsort(-self._sizes)
+        self._streams, self._odds = [streams[index] for index in self._by_size], odds
 
     def measure(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text costs, and the bytes of its lower-cased, single-spaced form with the end mark."""
-        bits, decisions = np.empty(len(self._streams)), _with_odds(self._step_by_step(), self._odds)
-        for group in self._groups:
-            bits[group] = self._read_side_by_side([self._streams[index] for index in group], weights, decisions)
-        return bits, self._sizes
-
-    def _step_by_step(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for group in self._groups:
-            streams = [self._streams[index] for index in group]
-            for start, end in _steps(len(streams[0]) - _HISTORY):
-                yield _decisions([text[start : end + _HISTORY] for text in streams if len(text) > start + _HISTORY])
-
-    @staticmethod
-    def _read_side_by_side(
-        streams: list[bytes], weights: np.ndarray, decisions: Iterator[tuple[np.ndarray, np.ndarray]]
-    ) -> np.ndarray:
-        """Predict a step of every text, pay for it, and only then learn from it. The longest texts come first."""
-        weights = np.repeat(weights.T.astype(np.float32), len(streams), axis=1)
-        corrections = np.zeros((len(streams), _MAP_CELLS), np.float32)
-        nats = np.zeros(len(streams))
-        for _, end in _steps(len(streams[0]) - _HISTORY):
-            odds, sizes = next(decisions)
-            gate, text = np.nonzero(sizes)
-            sizes, sets = sizes[gate, text], gate * len(streams) + text
-            firsts = bounds_of(sizes)[:-1]
-            votes = _votes(odds)
-            chosen = weights.take(sets, axis=1)
-            mixed = np.einsum("pdn,pn->dn", votes, np.repeat(chosen * _ODDS_STEP, sizes, axis=1))
-
-            # The map knows how sure the mixer is, and makes it more or less so.
-            sureness = np.rint(2 * mixed).clip(-_MAP_REACH, _MAP_REACH)
-            sureness += np.repeat((text * _MAP_CELLS + _MAP_REACH).astype(np.float32), sizes)
-            map_cell = sureness.astype(np.intp)
-            mixed += corrections.take(map_cell, mode="clip")
-            refined = _logistic(mixed)
-            nats -= np.bincount(text, np.add.reduceat(np.log(refined.prod(axis=0)), firsts), len(streams))
-
-            error = np.subtract(1, refined, out=refined)
-            gradients = np.add.reduceat(np.einsum("pdn,dn->pn", votes, error), firsts, axis=1)
-            gradients *= _MIXER_RATE * _ODDS_STEP / np.sqrt(16 * sizes + end, dtype=np.float32)
-            weights[:, sets] = chosen + gradients.clip(-0.25, 0.25)
-            surprise = np.bincount(map_cell.ravel(), error.ravel(), corrections.size).reshape(corrections.shape)
-            # Opposite odds get opposite corrections, so the two ways of a decision still add up to one.
-            corrections += (_MAP_RATE / np.sqrt(end) * (surprise - surprise[:, ::-1])).clip(-0.5, 0.5)
-        return nats / np.log(2)
-
-
-def _steps(size: int) -> Iterator[tuple[int, int]]:
-    """Byte ranges between two updates. They start short and grow as the weights settle."""
-    start = 0
-    while start < size:
-        end = start + min(max(_FIRST_STEP, start // 3), _LONGEST_STEP)
-        yield start, end
-        start = end
+        """The bits that each text costs, and the bytes of its lower-cased, single-spaced form with the end mark.
+
+        The texts are read side by side: predict a byte of each, pay for it, and only then learn from it.
+        """
+        count = len(self._streams)
+        weights = np.repeat(weights.astype(np.float32), count, axis=0)
+        corrections, surprise = np.zeros((2, count * _MAP_CELLS), np.float32)
+        nats = np.zeros(count)
+        for odds, sizes, places in _with_odds(self._windows(), self._odds):
+            gate, text = (np.repeat(index.ravel(), sizes.ravel()) for index in np.indices(sizes.shape))
+            order = np.argsort(places * count + text, kind="stable")
+            places, text, sets = places[order], text[order], (gate * count + text)[order]
+            votes = np.multiply(_votes(odds.take(order, axis=1)).T, _ODDS_STEP, order="C")
+            middles = np.repeat(text * _MAP_CELLS + _MAP_REACH, 4).reshape(-1, 4)
+            firsts = _firsts(places * count + text)
+            read, nibbles = places[firsts] + 1, np.diff(firsts, append=len(text))
+            rates = _MIXER_RATE / np.sqrt(16 * nibbles + read, dtype=np.float32)[:, None]
+            steps, edges = [*_firsts(read).tolist(), len(firsts)], [*_firsts(places).tolist(), len(text)]
+            refined = np.empty((len(text), 4), np.float32)
+            for done, ((first, last), (start, end)) in enumerate(zip(pairwise(steps), pairwise(edges)), int(read[0])):
+                step, middle, heads = votes[start:end], middles[start:end], firsts[first:last]
+                mixed = np.einsum("ndp,np->nd", step, weights.take(sets[start:end], axis=0))
+
+                # The map knows how sure the mixer is, and makes it more or less so.
+                sureness = _within(np.rint(2 * mixed), _MAP_REACH).astype(np.intp)
+                cell, opposite = middle + sureness, middle - sureness
+                correction = corrections.take(cell)
+                refined[start:end] = probability = _logistic(mixed + correction)
+
+                error = 1 - probability
+                gradients = np.add.reduceat(np.einsum("ndp,nd->np", step, error), heads - start)
+                weights[sets[heads]] += _within(gradients * rates[first:last], 0.25)
+                np.add.at(surprise, cell.ravel(), error.ravel())
+                correction += _within(_MAP_RATE / done**0.5 * (surprise.take(cell) - surprise.take(opposite)), 0.5)
+                # Opposite odds get opposite corrections, so the two ways of a decision still add up to one.
+                corrections[cell], corrections[opposite], surprise[cell] = correction, -correction, 0
+            nats -= np.bincount(self._by_size[text], np.log(refined).sum(axis=1), count)
+        return nats / np.log(2), self._sizes
+
+    def _windows(self) -> Iterator[_Decisions]:
+        """The decisions of the same stretch of all texts that reach it, with their places counted from the start."""
+        start, streams = 0, self._streams
+        while streams := [text for text in streams if len(text) > start + _HISTORY]:
+            end = start + max(_BYTES_AT_ONCE // len(streams), _HISTORY)
+            cells, sizes, places = _decisions([text[start : end + _HISTORY] for text in streams])
+            yield cells, sizes, places + start
+            start = end
 
 
 def _streams(texts: pa.Array) -> list[bytes]:
@@ -207,8 +198,8 @@ def _stirred(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 32
 
 
-def _decisions(spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's cell for every nibble after the spans' first ``_HISTORY`` bytes, and the sizes of their groups.
+def _decisions(spans: list[bytes]) -> _Decisions:
+    """For the nibbles after the spans' ``_HISTORY``: each predictor's cells, the groups' sizes, and the bytes' places.
 
     The contexts are the last one, two and four bytes, the word so far, and that with the word before it. Nibbles are
     grouped by gate, which is the place within the word, and then by span. So those that share weights lie together.
@@ -240,10 +231,11 @@ def _decisions(spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         row &= ~np.uint64(15)
         row |= nibbles
     by_gate = pairwise(gates.searchsorted(np.arange(_GATES + 1, dtype=np.uint8)).tolist())
-    return cells, np.diff([at[start:end].searchsorted(edges) for start, end in by_gate])
+    sizes = np.diff([at[start:end].searchsorted(edges) for start, end in by_gate])
+    return cells, sizes, at - np.repeat(np.tile(edges[:-1] + _HISTORY, _GATES), sizes.ravel())
 
 
-def _all_decisions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _all_decisions(texts: pa.Array) -> Iterator[_Decisions]:
     spans = [
         text[start : start + _BYTES_AT_ONCE + _HISTORY]
         for text in _streams(texts)
@@ -260,13 +252,15 @@ def _in_blocks(texts: DataFrame, work: Folder) -> tuple[DataFrame, int]:
         for block, batch in enumerate(text_slices(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
             yield batch.append_column("block", pa.array(np.full(len(batch), block)))
 
-    stored = work.store(texts.mapInArrow(number, f"{texts.schema.toDDL()}, block long"))
+    # A block takes as many steps as its longest text has bytes, so texts of like length go together.
+    by_length = texts.sortWithinPartitions(F.octet_length("text"))
+    stored = work.store(by_length.mapInArrow(number, f"{texts.schema.toDDL()}, block long"))
     return stored, stored.agg(F.zeroifnull(F.sum(F.octet_length("text") + len(_END)))).first()[0]
 
 
 def _count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' distinct cells in rising order, and how often each occurs."""
-    cells = np.concatenate([cells.ravel() for cells, _ in _all_decisions(texts)])
+    cells = np.concatenate([cells.ravel() for cells, *_ in _all_decisions(texts)])
     cells.sort()
     firsts = _firsts(cells)
     return cells[firsts], np.diff(firsts, append=len(cells))
@@ -356,16 +350,14 @@ def _odds(cells: np.ndarray, counts: np.ndarray, asked: np.ndarray, left_out: in
     return odds.view("<u4").ravel()
 
 
-def _with_odds(
-    decisions: Iterable[tuple[np.ndarray, np.ndarray]], odds: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _with_odds(decisions: Iterable[_Decisions], odds: np.ndarray) -> Iterator[_Decisions]:
     """All ``_decisions`` of a block with odds in place of cells, given those of its distinct cells in rising order."""
-    cells, groups = zip(*decisions)
+    cells, *layouts = zip(*decisions)
     cells = pa.chunked_array([part.ravel() for part in cells]).dictionary_encode()
     table = np.empty_like(odds)
     table[np.argsort(cells.chunks[-1].dictionary.to_numpy())] = odds
-    for part, sizes in zip(cells.chunks, groups, strict=True):
-        yield table.take(part.indices.to_numpy()).reshape(_PREDICTORS, -1), sizes
+    for part, *layout in zip(cells.chunks, *layouts, strict=True):
+        yield table.take(part.indices.to_numpy()).reshape(_PREDICTORS, -1), *layout
 
 
 def _votes(odds: np.ndarray) -> np.ndarray:
@@ -377,6 +369,11 @@ def _votes(odds: np.ndarray) -> np.ndarray:
     return votes
 
 
+def _within(values: np.ndarray, reach: float) -> np.ndarray:
+    """Clip in place. On the few values of one step, ``np.clip`` spends most of its time on checks."""
+    return np.minimum(np.maximum(values, -reach, out=values), reach, out=values)
+
+
 def _logistic(odds: np.ndarray) -> np.ndarray:
     """Turn log odds into probabilities, in place."""
     np.exp(np.negative(odds, out=odds).clip(-30, 15, out=odds), out=odds)
@@ -393,7 +390,7 @@ def _starting_weights(texts: DataFrame, left_out: DataFrame) -> np.ndarray:
 
     def moments(block: pa.Table, answers: pa.Table) -> pa.Table:
         sums = np.zeros((_GATES, _PREDICTORS + 1, _PREDICTORS))
-        for packed, sizes in _with_odds(_all_decisions(block["text"].combine_chunks()), _received(answers)):
+        for packed, sizes, _ in _with_odds(_all_decisions(block["text"].combine_chunks()), _received(answers)):
             odds = packed.view(np.int8)
             for gate, (start, end) in enumerate(pairwise(bounds_of(4 * sizes.sum(axis=1)).tolist())):
                 votes = odds[:, start:end].astype(np.float32)
