@@ -36,6 +36,14 @@ def test_copies_may_count_once(spark):
     assert rows_of(remove_boilerplate(docs, count_copies=False)) == rows_of(docs)
 
 
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_a_footer_on_a_few_percent_of_a_large_site_goes(spark, count_copies):
+    bodies = [f"page {number}" + "\na quotation" * (number < 5) for number in range(500)]
+    texts = [body + "\nFooter" * (number % 50 == 0) for number, body in enumerate(bodies)]
+    cleaned = remove_boilerplate(documents(spark, texts), count_copies=count_copies)
+    assert [text for _, text in rows_of(cleaned.select("doc_id", "text"))] == bodies
+
+
 def test_sites_may_come_from_urls(spark):
     pages = [(f"https://{host}/{n}", f"Top\n{n}") for n, host in enumerate(["a.test", "A.test", "a.test", "b.test"])]
     cleaned = remove_boilerplate(table(spark, "url string, text string", pages), site=host_of(F.col("url")))
@@ -53,7 +61,7 @@ def test_query_equals_brute_force_and_shuffles_no_text(spark, medium_data):
     docs = queries.read_table(spark, medium_data, "documents").collect()
     pages = Counter(doc.source for doc in docs)
     seen = Counter((doc.source, line) for doc in docs for line in {line.strip() for line in doc.text.split("\n")})
-    common = {key for key, count in seen.items() if key[1] and count >= 3 and count / pages[key[0]] > 0.05}
+    common = {key for key, count in seen.items() if key[1] and count >= 3 and count / pages[key[0]] > 0.01}
     kept = {d.doc_id: [line for line in d.text.split("\n") if (d.source, line.strip()) not in common] for d in docs}
     result = queries.documents_without_boilerplate(spark, medium_data)
     plan = final_plan(result)

@@ -15,7 +15,7 @@ _BYTES_PER_KEY = 128
 def remove_boilerplate(
     docs: DataFrame,
     site: Column | str = "source",
-    max_ratio: float = 0.05,
+    max_ratio: float = 0.01,
     min_pages: int = 3,
     count_copies: bool = True,
     removed_column: str | None = None,
