@@ -175,3 +175,18 @@ def test_query_learns_only_from_documents_that_are_not_held_out(spark, medium_da
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
     held_out = sorted(row.bits_per_byte for row in rows if row.held_out)
     assert held_out[len(held_out) // 2] < 2.6
+
+
+def test_odds_are_worked_out_once_for_a_cell_that_many_blocks_share(spark, monkeypatch):
+    blocks = documents(spark, [PHRASE] * 6).withColumnRenamed("doc_id", "block")
+    tallies, odds, worked_out = context_mixing._tallies(blocks, 1).toArrow(), context_mixing._odds, []
+
+    def counting(cells, counts, asked, left_out=0):
+        worked_out.append(len(asked))
+        return odds(cells, counts, asked, left_out)
+
+    monkeypatch.setattr(context_mixing, "_odds", counting)
+    cells, counts = context_mixing._count(pa.array([PHRASE] * 6))
+    for left_out, answers in enumerate([context_mixing._ask(tallies, tallies), context_mixing._add_up(tallies)]):
+        assert answers["odds"].drop_null().to_pylist() == [odds(cells, counts, cells, left_out).tobytes()] * 6
+    assert worked_out == [len(cells)] * 2
