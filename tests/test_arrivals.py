@@ -12,6 +12,7 @@ from tillhouse.plans.load import run_load
 from tillhouse.plans.status import extra_values
 from tillhouse.plans.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, Warehouse
 from tillhouse.run import Run
+from tillhouse.session import settings
 from tillhouse.sources.csv_files import feed_folders, folder_lines
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.intake import Intake
@@ -100,3 +101,15 @@ def test_two_jobs_that_ingest_at_once_store_each_file_once(landing, warehouse, m
     monkeypatch.setattr(Intake, "_accept", overtaken)
     warehouse.intake.ingest_folders(folders)
     assert [rows.count() for rows in warehouse.intake.tables().values()] == [5, 5, 9, 5, 5]
+
+
+def test_many_small_files_are_read_by_few_tasks_and_looked_up_by_none(spark, landing, warehouse, monkeypatch):
+    for number in range(3000):
+        write_file(landing, f"orders/{number}.csv", f"{HEADERS['orders']}\nN{number},C1,P1,1,2026-01-15")
+    tasks, context = [], spark.sparkContext
+    monkeypatch.setattr(Intake, "ingest", lambda _, lines: tasks.append(lines.rdd.getNumPartitions()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m", **arrivals.small_file_settings()}):
+        query = arrivals.ingest(stream(spark, landing), warehouse)
+        query.awaitTermination()
+    assert 0 < sum(tasks) < 30 + context.defaultParallelism
+    assert not context.statusTracker().getJobIdsForGroup(str(query.runId))

@@ -68,7 +68,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest new CSV files, each once, and then load the warehouse."""
     lines, warehouse = folder_lines(spark, feed_folders(args.landing), streaming=True), Warehouse(spark, args.warehouse)
-    with settings(spark, arrivals.small_file_settings(spark)):
+    with settings(spark, arrivals.small_file_settings()):
         if args.ingest_only:
             arrivals.ingest(lines, warehouse, args.every).awaitTermination()
         else:
