@@ -3,11 +3,13 @@
 import pytest
 
 from tests.support import assert_matches_sql, at, final_plan, raw_table, rows_of
-from tillhouse.feeds import ORDERS
+from tillhouse.feeds import ORDERS, PRODUCTS
+from tillhouse.operators import facts
 from tillhouse.operators.sql import ORDER_FACT
 from tillhouse.plans.incremental import ORDER_FEEDS, apply_ingested, bookmark, last_changes, update_order_fact
 from tillhouse.plans.warehouse import FACT_ORDERS
 from tillhouse.run import YEAR_END_RUN as RUN
+from tillhouse.run import Run
 from tillhouse.session import settings
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_all_raw
@@ -80,3 +82,25 @@ def test_the_rows_of_a_small_change_are_found_in_one_scan_without_a_shuffle(spar
         update_order_fact(str(tmp_path), small_feeds, RUN)
     (scan,) = (line for plan in plans for line in plan.splitlines() if "FileScan" in line and "total_amount" in line)
     assert "Exchange" not in plans[0].partition(scan)[0]
+
+
+def test_a_new_price_restates_stored_rows_without_building_their_orders_again(
+    spark, small_feeds, tmp_path, monkeypatch
+):
+    late = {
+        "products": raw_table(spark, PRODUCTS, [("P1", "Lamp", "Home", "12", None, "2025-08-01")]),
+        "orders": raw_table(spark, ORDERS, [("O4", "C1", "P2", "1", "2024-1")]),
+    }
+    raw = small_feeds | {name: small_feeds[name].union(rows) for name, rows in late.items()}
+    update_order_fact(str(tmp_path), raw, Run.at(at("2025-07-01")), at("2025-07-01"))
+    built, build = [], facts.fact_orders
+    monkeypatch.setattr(facts, "fact_orders", lambda **given: built.append(given["orders"].count()) or build(**given))
+    after = update_order_fact(str(tmp_path), raw, RUN)
+    assert sum(built) == 0
+    assert rows_of(last_changes(after)) == [
+        (order, payment, "update", 10.0, 12.0) for order, payment in [("O1", None), ("O2", "Y1"), ("O3", None)]
+    ]
+    assert rows_of(after.read(FACT_ORDERS).select("order_id", "total_amount", "processed_timestamp")) == [
+        *[(order, 12.0, RUN.time) for order in ("O1", "O2", "O3")],
+        ("O4", None, at("2025-07-01")),
+    ]

@@ -1,9 +1,9 @@
 """Keeping the order fact up to date from the rows that arrived since a bookmark.
 
 Beside the fact, the job keeps the clean rows of its four feeds, because a new row has to meet old ones: a
-payment may precede its order, and a new price restates every order of the product. Only orders that a new
-row can affect are built again, and only months in which something changed are rewritten. Tables and
-bookmark are published together.
+payment may precede its order, and a new price restates every order of the product. Only orders with a new
+row or payment are built again. New customer and product details are put into the other rows where they lie, and
+only months in which something changed are rewritten. Tables and bookmark are published together.
 """
 
 from collections.abc import Mapping
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, FEEDS_BY_NAME, ORDERS, PAYMENTS, PRODUCTS, Feed
 from tillhouse.operators import facts
 from tillhouse.operators.cleaning import latest_rows, valid_rows, winning_rows
-from tillhouse.operators.joins import MAX_BROADCAST_BYTES, find_hot_keys, hashed_bytes, measured_join, rows_with_keys
+from tillhouse.operators.joins import MAX_BROADCAST_BYTES, find_hot_keys, measured_join, rows_with_keys, table_bytes
 from tillhouse.operators.rows import EPOCH, time_range, union_all
+from tillhouse.plans.curate import store_order_fact
 from tillhouse.plans.warehouse import FACT_ORDERS
 from tillhouse.run import Run
 from tillhouse.session import concurrent_map
@@ -35,6 +36,7 @@ _CLEAN = {
     "orders": UpsertTable("clean_orders", ("order_id",)),
     "payments": UpsertTable("clean_payments", ("order_id", "payment_id")),
 }
+_DETAILS = {"customers": facts.CUSTOMER_DETAILS, "products": facts.PRODUCT_DETAILS}
 
 
 def apply_ingested(root: str, intake: Intake, run: Run) -> Snapshot:
@@ -88,14 +90,21 @@ def last_changes(snapshot: Snapshot) -> DataFrame:
 def _apply(draft: Draft, raw: Mapping[str, DataFrame], run: Run) -> None:
     arrived = concurrent_map(draft.spark, lambda name: _upsert_clean(draft, raw[name], FEEDS_BY_NAME[name]), _CLEAN)
     if not draft.has(FACT_ORDERS):
-        draft.replace(FACT_ORDERS, _fact_rows(arrived, run), facts.PERIOD)
+        store_order_fact(draft, _fact_rows(arrived, run))
         return
     stored = draft.read(FACT_ORDERS)
+    marked = _with_new_details(stored, arrived)
     with Folder.temporary(draft.spark, "changes") as work:
-        old = work.store(_affected_rows(stored, arrived))
+        affected = work.store(_affected_rows(marked, arrived))
+        old = affected.filter("is_rebuilt").select(*stored.columns)
         order_ids = old.select("order_id").union(arrived["orders"].select("order_id"))
         draft.replace(CHANGES, _differences(old, _fact_rows(_clean_rows_of(draft, order_ids, work), run)))
-    _rewrite_months(draft, stored, draft.read(CHANGES), run)
+        rebuilt = draft.read(CHANGES)
+        restated = _restated(affected.filter(F.isnull("is_rebuilt")).withColumn("old", _values(stored)), run)
+        updates = restated.withColumns({"key": _row_key(), "new": _values(stored), "change_type": F.lit("update")})
+        # The union gives the updates the table's schema, in which either side of a change may be null.
+        draft.append(CHANGES, rebuilt.limit(0).unionByName(updates.select(*rebuilt.columns)))
+    _rewrite_months(draft, _restated(marked, run).select(*stored.columns), rebuilt, run)
 
 
 def _upsert_clean(draft: Draft, raw: DataFrame, feed: Feed) -> DataFrame:
@@ -121,23 +130,30 @@ def _clean_rows_of(draft: Draft, order_ids: DataFrame, work: Folder) -> dict[str
         return _CLEAN[name].read(draft, matching=keys).select(*FEEDS_BY_NAME[name].columns)
 
     def dimension(name: str) -> DataFrame:
-        return read(name, own["orders"].select(FEEDS_BY_NAME[name].key))
+        return work.store(read(name, own["orders"].select(FEEDS_BY_NAME[name].key)))
 
     own = concurrent_map(draft.spark, lambda name: work.store(read(name, order_ids)), ["orders", "payments"])
     return own | concurrent_map(draft.spark, dimension, ["customers", "products"])
 
 
-def _rewrite_months(draft: Draft, stored: DataFrame, changes: DataFrame, run: Run) -> None:
-    """Rewrite the months with a change. Unless too many rows go, those that stay are copied without a shuffle."""
-    old_rows, new_rows = (changes.filter(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
-    months = old_rows.unionByName(new_rows).select(*facts.PERIOD).distinct().collect()
+def _rewrite_months(draft: Draft, stored: DataFrame, rebuilt: DataFrame, run: Run) -> None:
+    """Rewrite the months with a change: their ``stored`` rows, with the changes of the ``rebuilt`` orders applied.
+
+    Unless too many rows go, those that stay are copied without a shuffle.
+    """
+
+    def sides(changes: DataFrame) -> list[DataFrame]:
+        return [changes.filter(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new")]
+
+    old_rows, new_rows = sides(rebuilt)
+    months = union_all(sides(draft.read(CHANGES))).select(*facts.PERIOD).distinct().collect()
     if not months:
         return
     in_months = F.concat_ws("-", *facts.PERIOD).isin([f"{year}-{month}" if year else "" for year, month in months])
     candidates, outgoing = stored.filter(in_months), old_rows.select(_row_key().alias("key"))
     incoming = new_rows.withColumn("processed_timestamp", F.lit(run.time))
     is_outgoing = _row_key() == F.col("key")
-    if old_rows.agg(hashed_bytes("order_id", "payment_id")).first()[0] <= MAX_BROADCAST_BYTES:
+    if table_bytes(old_rows.select("order_id", "payment_id")) <= MAX_BROADCAST_BYTES:
         staying = candidates.join(F.broadcast(outgoing), is_outgoing, "anti")
         rows = staying.unionByName(incoming.hint("rebalance", *facts.PERIOD))
     else:
@@ -145,26 +161,47 @@ def _rewrite_months(draft: Draft, stored: DataFrame, changes: DataFrame, run: Ru
     draft.replace_partitions(FACT_ORDERS, rows, facts.PERIOD, months)
 
 
-def _affected_rows(fact: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of orders that arrived, gained or lost a payment, or whose customer or product changed.
+def _with_new_details(fact: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the structs ``customers`` and ``products``, which hold a row's new details and are null without a change."""
+    for name, details in _DETAILS.items():
+        key, now = FEEDS_BY_NAME[name].key, F.struct(*details)
+        changed = arrived[name].filter(~now.eqNullSafe(F.struct(*[f"replaced.{detail}" for detail in details])))
+        size = table_bytes(changed.select(key, *details))
+        fact = measured_join(fact, changed.select(key, now.alias(name)), key, "left", size)
+    return fact
 
-    This takes one scan of the fact, and no shuffle unless the keys are measured to be too many.
-    """
 
-    def changed(feed: Feed, details: tuple[str, ...]) -> DataFrame:
-        before = F.struct(*[f"replaced.{name}" for name in details])
-        return arrived[feed.name].filter(~F.struct(*details).eqNullSafe(before)).select(feed.key)
+def _has_new_details() -> Column:
+    return F.isnotnull("customers") | F.isnotnull("products")
+
 
-    keys = {
-        "order_id": union_all(arrived[name].select("order_id") for name in ("orders", "payments")),
-        "customer_id": changed(CUSTOMERS, facts.CUSTOMER_DETAILS),
-        "product_id": changed(PRODUCTS, facts.PRODUCT_DETAILS),
+def _restated(marked: DataFrame, run: Run) -> DataFrame:
+    """Rows from ``_with_new_details``, with those details in place of the old ones."""
+    renewed = {
+        detail: F.when(F.isnotnull(name), F.col(name)[detail]).otherwise(F.col(detail))
+        for name, details in _DETAILS.items()
+        for detail in details
     }
-    sizes = concurrent_map(fact.sparkSession, lambda key: keys[key].agg(hashed_bytes(key)).first()[0], keys)
-    marked = fact
-    for key, size in sizes.items():
-        marked = measured_join(marked, keys[key].distinct().withColumn(f"new_{key}", F.lit(True)), key, "left", size)
-    return marked.filter(F.coalesce(*[f"new_{key}" for key in keys])).select(*fact.columns)
+    processed = F.when(_has_new_details(), F.lit(run.time)).otherwise(F.col("processed_timestamp"))
+    return facts.with_amount(marked.withColumns(renewed | {"processed_timestamp": processed}))
+
+
+def _affected_rows(marked: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with new details and, marked ``is_rebuilt``, those of orders that arrived or gained or lost a payment.
+
+    This takes one scan of the fact, and no shuffle unless the keys are measured to be too many. Orders that arrive
+    for the first time are most of the keys, and are left out because they have no rows yet.
+    """
+    first_time = arrived["orders"].filter(F.isnull("replaced")).select("order_id")
+    named = union_all(arrived[name].select("order_id") for name in ("orders", "payments")).distinct()
+    keys = named.join(first_time.hint("merge"), "order_id", "anti").withColumn("is_rebuilt", F.lit(True))
+    rows = measured_join(marked, keys, "order_id", "left", table_bytes(keys))
+    return rows.filter(F.col("is_rebuilt") | _has_new_details())
+
+
+def _values(fact: DataFrame) -> Column:
+    """The columns in which a difference counts as a change."""
+    return F.struct(*[name for name in fact.columns if name != "processed_timestamp"])
 
 
 def _row_key() -> Column:
@@ -174,8 +211,7 @@ def _row_key() -> Column:
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ``key``, ``old`` row, ``new`` row and ``change_type`` wherever two sets of fact rows differ."""
-    values = F.struct(*[name for name in old.columns if name != "processed_timestamp"])
-    key = _row_key().alias("key")
+    key, values = _row_key().alias("key"), _values(old)
     both = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), "key", "full")
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return both.filter(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change_type", change_type)
