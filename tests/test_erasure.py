@@ -15,7 +15,7 @@ from tillhouse.plans.serving import served_path, start_serving
 from tillhouse.plans.warehouse import DIM_CUSTOMER, FACT_ORDERS, Warehouse
 from tillhouse.run import Run
 from tillhouse.sources.csv_files import feed_folders
-from tillhouse.sources.tables import PublishConflict
+from tillhouse.sources.tables import Draft, PublishConflict
 from tillhouse.streaming.arrivals import owed_run
 
 
@@ -78,3 +78,17 @@ def test_erasing_inactive_customers_spares_one_who_has_just_joined(spark, tmp_pa
     args.job(spark, args)
     # C2 and C3 each have an order without a usable date, which counts as recent.
     assert rows_of(Warehouse(spark, new).intake.erasures.read().select("customer_id")) == [("C1",)]
+
+
+def test_the_orders_of_other_customers_are_copied_without_a_shuffle(spark, tmp_path, monkeypatch):
+    folders = feed_folders(str(open_shop(tmp_path / "landing")))
+    warehouse = run_load(spark, folders, str(tmp_path / "old"), Run.at(at("2026-06-01T12:00")))
+    written, write = {}, Draft._write
+
+    def recording(draft, name, rows, partition_by):
+        written[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(draft, name, rows, partition_by)
+
+    monkeypatch.setattr(Draft, "_write", recording)
+    erase_customers(warehouse, table(spark, "customer_id string", [("C2",)]), str(tmp_path / "new"), at("2026-06-02"))
+    assert "Exchange" not in written[FACT_ORDERS].partition("FileScan")[0]

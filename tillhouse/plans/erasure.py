@@ -81,7 +81,7 @@ def _copy_without_erased(warehouse: Warehouse, successor: Warehouse) -> None:
         snapshot.check_intact(table)
         rows = snapshot.read(table)
         if table == FACT_ORDERS:
-            draft.replace(table, _anonymous_where_erased(rows, intake), PERIOD)
+            draft.replace(table, _anonymous_where_erased(rows, intake), PERIOD, rebalance=False)
         else:
             draft.replace(table, intake.without_erased(rows) if table == DIM_CUSTOMER else rows)
 
@@ -99,7 +99,10 @@ def _copy_without_erased(warehouse: Warehouse, successor: Warehouse) -> None:
 
 
 def _anonymous_where_erased(fact: DataFrame, intake: Intake) -> DataFrame:
-    """A customer with two current versions had every order twice. Without any version, each is there once."""
+    """A customer with two current versions had every order twice. Without any version, each is there once.
+
+    The other customers' rows are read month by month, and are copied as they lie.
+    """
     blank = {name: F.lit(None).cast("string") for name in CUSTOMER_DETAILS}
     erased = rows_with_keys(fact, intake.erasures.read().select("customer_id"))
-    return intake.without_erased(fact).unionByName(erased.withColumns(blank).distinct())
+    return intake.without_erased(fact).unionByName(erased.withColumns(blank).distinct().hint("rebalance", *PERIOD))
