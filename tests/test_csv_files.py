@@ -1,5 +1,7 @@
 """Reading delivered CSV files. The damaged files are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from tests.shop import HEADERS, write_file
@@ -9,6 +11,7 @@ from tillhouse.quality.deliveries import check_folder
 from tillhouse.session import settings
 from tillhouse.sources.csv_files import feed_folders, folder_lines, read_deliveries
 from tillhouse.sources.inputs import read_raw
+from tillhouse.sources.intake import Intake
 
 HEADER = HEADERS["payments"]
 
@@ -85,3 +88,15 @@ def test_every_file_in_a_landing_folder_gets_a_verdict(spark, tmp_path):
     for path, (content, *_) in files.items():
         write_file(tmp_path, path, content)
     assert rows_of(check_folder(spark, str(tmp_path))) == [(path, *found) for path, (_, *found) in files.items()]
+
+
+@pytest.mark.parametrize("archived", [True, False])
+def test_only_archives_may_be_compressed(spark, tmp_path, archived):
+    (tmp_path / "payments").mkdir()
+    text = f"{HEADER},source_file,arrived_at\nY1,O1,SUCCESS,CARD,payments/old.csv,2025-03-01T00:00:00Z"
+    (tmp_path / "payments/a.csv.gz").write_bytes(gzip.compress(text.encode()))
+    intake = Intake(spark, str(tmp_path / "warehouse"))
+    intake.ingest_folders({"payments": str(tmp_path / "payments")}, archived)
+    row = ("Y1", "O1", "SUCCESS", "CARD", "payments/old.csv", at("2025-03-01"))
+    assert rows_of(intake.tables()["payments"]) == ([row] if archived else [])
+    assert rows_of(intake.skipped_files.read().select("verdict")) == ([] if archived else [("not_csv",)])
