@@ -7,7 +7,7 @@ from tillhouse.operators.cleaning import latest_rows
 from tillhouse.operators.rows import union_all
 from tillhouse.quality import deliveries, identity, integrity, monitoring, profiling, repairs
 from tillhouse.sources.csv_files import text_lines
-from tillhouse.sources.inputs import read_all_raw, read_clean, read_input, read_raw, read_valid
+from tillhouse.sources.inputs import read_all_raw, read_clean, read_input, read_raw, read_valid, sized_for
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.operators import facts
 from tillhouse.reports import customers, kpis, payments, sales, sketches, stock
 from tillhouse.run import YEAR_END_RUN
-from tillhouse.sources.inputs import read_clean, read_order_payments, read_sales, read_valid
+from tillhouse.sources.inputs import read_clean, read_order_payments, read_sales, read_valid, sized_for
 from tillhouse.sources.tables import publish_table
 
 TODAY = YEAR_END_RUN.date
@@ -114,6 +114,7 @@ def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replace the dashboard extract in ``folder``, by default a new one, and read it back."""
+    spark = sized_for(spark, data_dir, (ORDERS, PRODUCTS, CUSTOMERS))
     tables = (read_clean(spark, data_dir, feed) for feed in (ORDERS, PRODUCTS, CUSTOMERS))
     return publish_table(sales.revenue_rollup(*tables), "revenue_rollup", folder)
 

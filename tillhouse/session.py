@@ -50,6 +50,14 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for these settings. They hold whenever its tables are computed, and for no other."""
+    session = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - session.conf.getAll.items()), *values.items()]:
+        session.conf.set(name, value)
+    return session
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -9,6 +9,7 @@ from tillhouse.feeds import FEEDS, ORDERS, PAYMENTS, PRODUCTS, Feed
 from tillhouse.operators import facts
 from tillhouse.operators.cleaning import clean, valid_rows
 from tillhouse.operators.joins import find_hot_keys
+from tillhouse.session import session_with
 from tillhouse.sources.logs import AUDIT_SCHEMA, RECONCILIATION_SCHEMA
 
 SCHEMAS = {
@@ -24,6 +25,10 @@ SCHEMAS = {
     "arrival_notices": "notice_id bigint, noticed_at timestamp, payload string",
 }
 
+# A raw row takes about seven bytes in a Parquet file, and twenty times that in the hash table of an aggregate.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+_PARTITIONS_PER_SCAN_TASK = 3
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -44,6 +49,14 @@ def read_all_raw(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...] = F
     return {feed.name: read_raw(spark, data_dir, feed) for feed in feeds}
 
 
+def sized_for(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> SparkSession:
+    """A session for jobs that group these feeds by nearly unique keys: more rows make more tasks, not larger ones."""
+    session, partitions = session_with(spark, _SMALL_TASKS), "spark.sql.shuffle.partitions"
+    scan_tasks = sum(read_raw(session, data_dir, feed).rdd.getNumPartitions() for feed in feeds)
+    session.conf.set(partitions, max(int(spark.conf.get(partitions)), _PARTITIONS_PER_SCAN_TASK * scan_tasks))
+    return session
+
+
 def read_valid(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's usable rows, parsed, before one is picked per key."""
     return valid_rows(read_raw(spark, data_dir, feed), feed)
