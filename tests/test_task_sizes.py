@@ -15,6 +15,7 @@ from tillhouse.sources.inputs import input_path, read_raw
 ORDER_FILES = 40
 QUERIES = [
     reports.revenue_rollup,
+    models.product_recommendations,
 ]
 
 

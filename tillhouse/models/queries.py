@@ -13,7 +13,7 @@ from tillhouse.operators.facts import with_product
 from tillhouse.reports.customers import rfm_measures
 from tillhouse.run import YEAR_END_RUN
 from tillhouse.session import scratch_folder
-from tillhouse.sources.inputs import read_clean, read_order_payments, read_raw, read_sales
+from tillhouse.sources.inputs import read_clean, read_order_payments, read_raw, read_sales, sized_for
 from tillhouse.sources.tables import publish_table
 
 LAST_HALF_YEAR = date(2025, 7, 1)
@@ -63,4 +63,5 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR, folder: str | None = None
 ) -> DataFrame:
     """Recommend ten new products to everyone who ordered before the cutoff."""
+    spark = sized_for(spark, data_dir, (ORDERS, PRODUCTS))
     return publish_table(recommendations.recommend(read_sales(spark, data_dir), cutoff), "recommendations", folder)
