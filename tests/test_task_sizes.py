@@ -16,6 +16,7 @@ ORDER_FILES = 40
 QUERIES = [
     reports.revenue_rollup,
     models.product_recommendations,
+    quality.misspelled_keys,
 ]
 
 

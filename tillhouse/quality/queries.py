@@ -71,7 +71,7 @@ def unloaded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misspelled_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the parent of each orphaned reference that differs from it only in case or padding."""
-    return repairs.misspelled_keys(read_all_raw(spark, data_dir))
+    return repairs.misspelled_keys(read_all_raw(sized_for(spark, data_dir), data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
