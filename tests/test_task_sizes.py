@@ -17,6 +17,7 @@ QUERIES = [
     reports.revenue_rollup,
     models.product_recommendations,
     quality.misspelled_keys,
+    quality.orphan_keys,
 ]
 
 

@@ -61,7 +61,7 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers, products and orders that are referred to but not loaded."""
-    return integrity.orphan_keys(read_all_raw(spark, data_dir))
+    return integrity.orphan_keys(read_all_raw(sized_for(spark, data_dir), data_dir))
 
 
 def unloaded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
