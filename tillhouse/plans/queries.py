@@ -16,7 +16,7 @@ from tillhouse.plans import controls, curate, incremental, publish
 from tillhouse.plans.load import load_raw_tables
 from tillhouse.plans.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_ORDERS, Warehouse
 from tillhouse.run import YEAR_END_RUN, Run
-from tillhouse.session import concurrently, scratch_folder
+from tillhouse.session import concurrently, materialize, scratch_folder
 from tillhouse.sources.inputs import read_all_raw, read_clean, read_input, read_raw, read_valid
 from tillhouse.sources.tables import publish_table
 
@@ -102,7 +102,7 @@ def fact_orders(spark: SparkSession, data_dir: str, run: Run = YEAR_END_RUN) ->
     """Store every clean order with its customer, product and payments, by year and month."""
     draft = _new_warehouse(spark).begin()
     orders, payments = read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, PAYMENTS)
-    customers, products = read_clean(spark, data_dir, CUSTOMERS), read_clean(spark, data_dir, PRODUCTS)
+    customers, products = (materialize(read_clean(spark, data_dir, feed)) for feed in (CUSTOMERS, PRODUCTS))
     curate.build_order_fact(draft, orders, payments, customers, products, run)
     return draft.publish().read(FACT_ORDERS)
 
