@@ -18,6 +18,7 @@ QUERIES = [
     models.product_recommendations,
     quality.misspelled_keys,
     quality.orphan_keys,
+    quality.unloaded_keys,
 ]
 
 

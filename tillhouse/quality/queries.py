@@ -66,7 +66,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unloaded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that never came in a usable row, with the file and the columns to ask their sender about."""
-    return repairs.unloaded_keys(read_all_raw(spark, data_dir))
+    return repairs.unloaded_keys(read_all_raw(sized_for(spark, data_dir), data_dir))
 
 
 def misspelled_keys(spark: SparkSession, data_dir: str) -> DataFrame:
