@@ -19,6 +19,7 @@ QUERIES = [
     quality.misspelled_keys,
     quality.orphan_keys,
     quality.unloaded_keys,
+    quality.row_disposition,
 ]
 
 

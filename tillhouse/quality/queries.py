@@ -39,7 +39,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row as loaded, superseded, incomplete, unparsable or out of range."""
-    return profiling.row_disposition(read_all_raw(spark, data_dir))
+    return profiling.row_disposition(read_all_raw(sized_for(spark, data_dir), data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
