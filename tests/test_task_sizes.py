@@ -3,13 +3,14 @@
 import shutil
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import data_folder
 from tillhouse.feeds import FEEDS, ORDERS
 from tillhouse.models import queries as models
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
-from tillhouse.session import settings
+from tillhouse.session import session_with, settings
 from tillhouse.sources.inputs import input_path, read_raw
 
 ORDER_FILES = 40
@@ -43,3 +44,8 @@ def test_tasks_grow_in_number_with_the_input_and_the_session_stays_as_it_was(spa
     assert read_raw(used, many_files, ORDERS).rdd.getNumPartitions() >= ORDER_FILES / 2
     assert int(used.conf.get("spark.sql.shuffle.partitions")) >= ORDER_FILES
     assert used.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
+def test_a_derived_session_keeps_settings_that_only_a_builder_may_make(spark):
+    built = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), {"spark.executor.memory": "3g"})
+    assert session_with(built, {}).conf.get("spark.executor.memory") == "3g"

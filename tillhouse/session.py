@@ -52,8 +52,9 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 def session_with(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
     """A session like ``spark`` but for these settings. They hold whenever its tables are computed, and for no other."""
-    session = spark.newSession()
-    for name, value in [*(spark.conf.getAll.items() - session.conf.getAll.items()), *values.items()]:
+    # A new session would lack what was set since the start, and Spark refuses to set some of that again.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in values.items():
         session.conf.set(name, value)
     return session
 
