@@ -12,7 +12,7 @@ _OWN_COLUMNS = (
     *DELIVERY_COLUMNS,
     *("batch", "reject_reason", "rejected_timestamp", "processed_timestamp"),
     *("record_hash", "effective_start_date", "effective_end_date", "current_flag"),
-    *("merge_action", "least_hash", "greatest_hash", "_rank", "_key_hash"),
+    *("merge_action", "least_hash", "greatest_hash", "_rank", "_key_hash", "_replaces"),
 )
 
 

@@ -4,6 +4,7 @@ A stored history may be damaged: a key can have several current versions or none
 such rows. No operator needs all versions of a key together in one task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, PRODUCTS, Feed, quoted
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.cleaning import survivor_order
-from tillhouse.operators.joins import as_of, lookup
+from tillhouse.operators.joins import as_of, lookup, measured_join, table_bytes
 from tillhouse.operators.rows import first_per_key, union_all
 from tillhouse.run import Run
 
@@ -20,6 +21,9 @@ START = "effective_start_date"
 END = "effective_end_date"
 VERSION_COLUMNS = ("record_hash", START, END, "current_flag", "processed_timestamp")
 
+# Computes a table once, and gives it back in a form that is cheap to read again.
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -87,23 +91,33 @@ def change_set(history: DataFrame, snapshot: DataFrame, dimension: Dimension) ->
     )
 
 
-def merge_actions(history: DataFrame, snapshot: DataFrame, dimension: Dimension, run: Run) -> DataFrame:
+def merge_actions(
+    history: DataFrame, snapshot: DataFrame, dimension: Dimension, run: Run, store: Store | None = None
+) -> DataFrame:
     """The rows of ``merge``, each with the ``merge_action`` that produced it.
 
     ``kept`` rows are as they were, ``closed`` rows were current until now, ``changed`` rows are their
     successors, and ``new`` rows belong to keys that had no current version. Versions that were closed
-    before, the bulk of an old dimension, pass through without a shuffle.
+    before, the bulk of an old dimension, pass through without a shuffle. With a ``store`` for the opened
+    versions the current ones do too, if the changed keys are measured to be few enough to broadcast.
     """
     key = dimension.key
+    digests = current(history).groupBy(key).agg(*_current_hash_range(), F.lit(True).alias("_replaces"))
     opened = (
         initial_load(snapshot, dimension, run)
-        .join(current(history).groupBy(key).agg(*_current_hash_range()), key, "left")
+        .join(digests, key, "left")
         .withColumn("merge_action", _change_type())
         .filter(F.col("merge_action") != "unchanged")
         .drop("least_hash", "greatest_hash")
     )
+    if store:
+        opened = store(opened)
+        successors = opened.filter("_replaces").select(key, "merge_action")
+        compared = measured_join(current(history), successors, key, "left", table_bytes(successors))
+    else:
+        compared = lookup(current(history), opened.select(key, "merge_action"), key)
     has_successor = F.col("merge_action").isNotNull()
-    carried_over = lookup(current(history), opened.select(key, "merge_action"), key).withColumns(
+    carried_over = compared.withColumns(
         {
             END: F.when(has_successor, F.lit(run.date)).otherwise(F.col(END)),
             "current_flag": F.when(has_successor, "N").otherwise("Y"),
@@ -111,15 +125,17 @@ def merge_actions(history: DataFrame, snapshot: DataFrame, dimension: Dimension,
         }
     )
     past = history.filter(~is_current()).withColumn("merge_action", F.lit("kept"))
-    return _in_stored_order(union_all([past, carried_over, opened]), "merge_action")
+    return _in_stored_order(union_all([past, carried_over, opened.drop("_replaces")]), "merge_action")
 
 
-def merge(history: DataFrame, snapshot: DataFrame, dimension: Dimension, run: Run) -> DataFrame:
+def merge(
+    history: DataFrame, snapshot: DataFrame, dimension: Dimension, run: Run, store: Store | None = None
+) -> DataFrame:
     """The history after a snapshot: changed keys get a new version, and absent keys stay current.
 
     A column that is new in the snapshot is null in older versions. Merging twice changes nothing.
     """
-    return merge_actions(history, snapshot, dimension, run).drop("merge_action")
+    return merge_actions(history, snapshot, dimension, run, store).drop("merge_action")
 
 
 def replay(valid: DataFrame, dimension: Dimension, daily: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from tillhouse.operators.scd2 import CUSTOMER
 from tillhouse.plans.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_ORDERS, Warehouse
 from tillhouse.run import Run
 from tillhouse.session import settings
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Draft
 
 # A task widens its rows and then sorts them by month. So every large partition is split, not only an outlier.
@@ -41,7 +42,8 @@ def merge_customers(draft: Draft, raw_customers: DataFrame, run: Run) -> None:
     snapshot = clean(raw_customers, CUSTOMERS)
     if draft.has(DIM_CUSTOMER):
         draft.check_intact(DIM_CUSTOMER)
-        draft.replace(DIM_CUSTOMER, scd2.merge(draft.read(DIM_CUSTOMER), snapshot, CUSTOMER, run))
+        with Folder.temporary(draft.spark, "versions") as work:
+            draft.replace(DIM_CUSTOMER, scd2.merge(draft.read(DIM_CUSTOMER), snapshot, CUSTOMER, run, work.store))
     else:
         draft.replace(DIM_CUSTOMER, scd2.initial_load(snapshot, CUSTOMER, run))
 
