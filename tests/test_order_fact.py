@@ -33,3 +33,11 @@ def test_fact_rows_are_never_shuffled_with_customer_details(
     (plan,) = written_plans
     assert "Exchange" not in plan[: re.search(r"Join.*customer_id", plan).start()]
     assert plan.count("BroadcastHashJoin") == broadcasts
+
+
+def test_year_and_month_are_not_carried_through_the_shuffles_of_joins(spark, medium_data, written_plans, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins.MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        fact_orders(spark, medium_data)
+    (plan,) = written_plans
+    assert not re.search(r"(year|month)#", plan[plan.index("Exchange") :])

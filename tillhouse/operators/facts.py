@@ -60,21 +60,21 @@ def fact_orders(
 
     Payments are joined first, while the orders are narrow and still partitioned by their id. The dimensions should be
     cheap to read twice: they are measured, and the small ones are joined after the last shuffle, which thus doesn't
-    carry their details. If both are small, that shuffle gathers the rows by month.
+    carry their details. If both are small, that shuffle gathers the rows by month. No other carries year and month.
     """
-    rows = with_period(with_payments(orders.select(*ORDERS.columns), payments, hot_orders))
+    rows = with_payments(orders.select(*ORDERS.columns), payments, hot_orders)
     dimensions = {
         "product_id": products.select("product_id", *PRODUCT_DETAILS),
         "customer_id": customers.select("customer_id", *CUSTOMER_DETAILS),
     }
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     if not large:
-        rows = rows.hint("rebalance", *PERIOD)
+        rows = with_period(rows).hint("rebalance", *PERIOD)
     for key in large:
         rows = lookup(rows, dimensions.pop(key), key)
     for key, dimension in dimensions.items():
         rows = rows.join(F.broadcast(dimension), key, "left")
-    return with_amount(rows).select(
+    return with_amount(with_period(rows)).select(
         "order_id",
         "customer_id",
         *CUSTOMER_DETAILS,
