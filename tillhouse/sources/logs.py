@@ -26,7 +26,8 @@ CODEC = "zstd"
 _OPTIONS = {
     # By default Spark's JSON drops null fields, which are the point of a reject, and cuts times to milliseconds.
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
-    "parquet": {"compression": CODEC},
+    # A scan can't split a row group, and one of the default size holds more raw rows than a task can sort in memory.
+    "parquet": {"compression": CODEC, "parquet.block.size": 4 * 2**20},
 }
 
 
