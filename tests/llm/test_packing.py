@@ -1,17 +1,20 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashing_columns, words_in
 from tests.support import rows_of, table
 from tillhouse.llm import queries
 from tillhouse.llm.packing import assemble, best_fit_decreasing, pack
-from tillhouse.llm.tokenizing import cut_into_pieces, tokenizer_file
+from tillhouse.llm.tokenizing import _Encoder, cut_into_pieces, tokenizer_file
 
 PIECES = "doc_id long, piece int, length long"
 
@@ -96,3 +99,17 @@ def test_query_packs_all_documents_tightly(spark, medium_data):
     ids = {doc.doc_id: np.array([*tokenizer.encode(doc.text or "").ids, 0], "<u4") for doc in docs}
     assert sum(row.length for row in rows) == sum(map(len, ids.values()))
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in rows)
+
+
+def test_new_words_share_calls_to_the_tokenizer_and_keep_their_ids():
+    # Made up for the test: words that grow, shrink, split or vanish when they are normalized.
+    texts = [prose(2, 20_000), "a \u00a0 bc\u00a0İİİİ e\u0301 !İ \u212a \x01 </w>", *ODD_TEXTS]
+    encoder = _Encoder(tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8"))
+    expected = [encoder._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    ids, bounds = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    assert len(encoder._tokenizer.mock_calls) < len(set(texts[0].split())) / 10
+    for text in texts[1:]:
+        for words in (pa.array(part, pa.string()) for part in pairwise(words_in(text))):
+            assert encoder._encode_together(words) == encoder._encode_each(words)

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import Words, bounds_of, ranges, text_slices
+from tillhouse.llm.batches import Words, bounds_of, byte_sizes, lists, ranges, runs, text_slices
 from tillhouse.llm.columns import id_and_text
 
 _REMEMBERED_BYTES = 16 * 2**20
+_BYTES_PER_CALL = 2**12
+_OFTEN_REWRITTEN = r"[\pZ\pM\pC]"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -49,7 +51,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        model = json.loads(definition)["model"]
+        self._by_word = bool(model.get("end_of_word_suffix"))
+        # Where tokens stand in for text or carry a prefix, their spelling doesn't tell how much of it they cover.
+        literal = self._by_word and not any(map(model.get, ("unk_token", "byte_fallback", "continuing_subword_prefix")))
+        self._token_sizes = _token_sizes(self._tokenizer, model["end_of_word_suffix"]) if literal else None
         self._words = pa.array([], pa.string())
         self._ids = self._encode_each(self._words)
 
@@ -67,18 +73,49 @@ class _Encoder:
             self._words, self._ids = self._words[:0], self._ids[:0]
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unseen = np.flatnonzero(places < 0)
+        # Words that are likely to need calls of their own go last, where they don't hold up the others.
+        unseen = unseen[pc.sort_indices(pc.match_substring_regex(words.take(unseen), _OFTEN_REWRITTEN)).to_numpy()]
         places[unseen] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, words.take(unseen)])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(words.take(unseen))])
+        new = words.take(unseen)
+        encoded = [self._encode_together(new[run]) for run in runs(byte_sizes(new), _BYTES_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so the words share one, and the ids are cut where each word's bytes end.
+
+        If more than their case is changed, or the tokens don't add up to them, each word gets a call of its own.
+        """
+        text, normalizer = " ".join(words.to_numpy(zero_copy_only=False)), self._tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        if self._token_sizes is None or normal not in (text, text.lower()):
+            return self._encode_each(words)
+        ids = np.array(self._ids_of(text), np.uint32)
+        spaces = np.flatnonzero(np.frombuffer(f" {normal} ".encode(), np.uint8) == ord(" "))
+        word_bounds, token_bounds = spaces - np.arange(len(spaces)), bounds_of(self._token_sizes[ids])
+        cuts = token_bounds.searchsorted(word_bounds)
+        if cuts[-1] != len(ids) or (token_bounds[cuts] != word_bounds).any():
+            return self._encode_each(words)
+        return lists(cuts, ids)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         ids, bounds = [], [0]
         for text in texts.to_numpy(zero_copy_only=False):
-            ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids += self._ids_of(text)
             bounds.append(len(ids))
         return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _token_sizes(tokenizer: Tokenizer, suffix: str) -> np.ndarray:
+    """By id, the characters of each token without the mark of a word's end. In a byte vocabulary they are bytes."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+    sizes[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
+    return sizes
+
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
