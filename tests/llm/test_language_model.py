@@ -190,3 +190,12 @@ def test_odds_are_worked_out_once_for_a_cell_that_many_blocks_share(spark, monke
     for left_out, answers in enumerate([context_mixing._ask(tallies, tallies), context_mixing._add_up(tallies)]):
         assert answers["odds"].drop_null().to_pylist() == [odds(cells, counts, cells, left_out).tobytes()] * 6
     assert worked_out == [len(cells)] * 2
+
+
+@pytest.mark.parametrize("shards", [1, 9])
+def test_tallies_are_exact_in_less_than_half_their_plain_size(spark, shards):
+    texts = [prose(1, 20_000), None]
+    tallies = context_mixing._tallies(documents(spark, texts).withColumnRenamed("doc_id", "block"), shards).toArrow()
+    cells, counts = context_mixing._count(pa.array(texts))
+    assert [part.tolist() for part in context_mixing._totals(tallies)] == [cells.tolist(), counts.tolist()]
+    assert tallies.nbytes < (cells.nbytes + counts.nbytes) / 2
