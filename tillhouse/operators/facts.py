@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import INVENTORY, ORDERS, PAID, PAYMENTS
-from tillhouse.operators.joins import fits_broadcast, lookup, one_to_many, splittable_join
+from tillhouse.operators.joins import fits_broadcast, lookup, most_referenced, one_to_many, splittable_join
 from tillhouse.operators.rows import first_per_key
 from tillhouse.run import Run
 
@@ -55,12 +55,16 @@ def fact_orders(
     payments: DataFrame,
     run: Run,
     hot_orders: DataFrame | None = None,
+    demand: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order and payment, each with the order's full amount.
 
     Payments are joined first, while the orders are narrow and still partitioned by their id. The dimensions should be
     cheap to read twice: they are measured, and the small ones are joined after the last shuffle, which thus doesn't
     carry their details. If both are small, that shuffle gathers the rows by month. No other carries year and month.
+
+    If both are large, the orders of the best sellers in ``demand`` are still not shuffled by product. That is any table
+    with about one ``product_id`` per order, such as the raw feed. It steers the work, never the result.
     """
     rows = with_payments(orders.select(*ORDERS.columns), payments, hot_orders)
     dimensions = {
@@ -70,10 +74,13 @@ def fact_orders(
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     if not large:
         rows = with_period(rows).hint("rebalance", *PERIOD)
-    for key in large:
-        rows = lookup(rows, dimensions.pop(key), key)
-    for key, dimension in dimensions.items():
-        rows = rows.join(F.broadcast(dimension), key, "left")
+    if len(large) == len(dimensions):
+        rows = _with_large_dimensions(rows, dimensions["product_id"], dimensions["customer_id"], demand)
+    else:
+        for key in large:
+            rows = lookup(rows, dimensions.pop(key), key)
+        for key, dimension in dimensions.items():
+            rows = rows.join(F.broadcast(dimension), key, "left")
     return with_amount(with_period(rows)).select(
         "order_id",
         "customer_id",
@@ -89,6 +96,21 @@ def fact_orders(
     )
 
 
+def _with_large_dimensions(
+    rows: DataFrame, products: DataFrame, customers: DataFrame, demand: DataFrame | None
+) -> DataFrame:
+    """Orders of best sellers get their product's details after the shuffle by customer, all others before it."""
+    best_sellers = None if demand is None else most_referenced(products, demand, "product_id")
+    if best_sellers is None:
+        return lookup(lookup(rows, products, "product_id"), customers, "customer_id")
+    keys = F.broadcast(best_sellers.select("product_id"))
+    others = lookup(rows.join(keys, "product_id", "anti"), products, "product_id")
+    rows = others.unionByName(rows.join(keys, "product_id", "semi"), allowMissingColumns=True)
+    details = F.broadcast(best_sellers.select("product_id", *[F.col(n).alias(f"_{n}") for n in PRODUCT_DETAILS]))
+    joined = lookup(rows, customers, "customer_id").join(details, "product_id", "left")
+    return joined.withColumns({name: F.coalesce(name, f"_{name}") for name in PRODUCT_DETAILS})
+
+
 def fact_inventory(inventory: DataFrame, products: DataFrame, run: Run) -> DataFrame:
     """One row per inventory id, with its product's details."""
     details = products.select("product_id", *PRODUCT_DETAILS)

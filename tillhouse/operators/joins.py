@@ -11,6 +11,7 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 
 _HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_SAMPLED_REFERENCES = 0.05
 _SALTS = 1024
 _BYTES_PER_HASHED_ROW = 64
 
@@ -44,7 +45,7 @@ def hashed_bytes(*text_columns: str) -> Column:
 
 def table_bytes(rows: DataFrame) -> int:
     """Measure the ``hashed_bytes`` of a table with all its text columns."""
-    return rows.agg(hashed_bytes(*[name for name, kind in rows.dtypes if kind == "string"])).first()[0]
+    return rows.agg(hashed_bytes(*_text_columns(rows))).first()[0]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -89,6 +90,25 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = _HOT_KEY_ROWS) -> D
     return None if hot_keys.isEmpty() else materialize(hot_keys)
 
 
+def most_referenced(dimension: DataFrame, references: DataFrame, key: str) -> DataFrame | None:
+    """The dimension's rows for the keys that are most frequent in ``references``; none if no row qualifies.
+
+    They are few enough that they and a list of their keys together fit one broadcast. A key has all of its rows there
+    or none. The frequencies are estimated from a sample, and a histogram of their logarithms gives the cut.
+    """
+    sampled = references.select(key).dropna().sample(_SAMPLED_REFERENCES, seed=0)
+    # Very many keys have equal small counts, which a hash spreads over several levels.
+    level = F.floor(8 * F.log2(F.count("*") + F.pmod(F.xxhash64(key), 8) / 8)).alias("_level")
+    ranked = materialize(dimension.join(sampled.groupBy(key).agg(level), key))
+    sizes = ranked.groupBy("_level").agg(hashed_bytes(*_text_columns(dimension)) + hashed_bytes(key))
+    room, lowest = MAX_BROADCAST_BYTES, None
+    for cut, size in sorted(sizes.collect(), reverse=True):
+        if size > room:
+            break
+        room, lowest = room - size, cut
+    return None if lowest is None else ranked.filter(F.col("_level") >= lowest).drop("_level")
+
+
 def one_to_many(
     parents: DataFrame, children: DataFrame, on: str, child_id: str, hot_keys: DataFrame | None = None
 ) -> DataFrame:
@@ -122,3 +142,7 @@ def as_of(days: DataFrame, versions: DataFrame, key: str, day: str, since: str)
     so_far = Window.partitionBy(key).orderBy(day, is_day).rowsBetween(Window.unboundedPreceding, 0)
     carried = timeline.withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
     return carried.filter(is_day).select(*days.columns, "_in_force.*")
+
+
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]

@@ -44,7 +44,7 @@ PRICE = Dimension(PRODUCTS, tracked=("price",))
 
 def with_record_hash(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """Add the SHA-256 digest of the tracked columns, joined by ``||`` with nulls skipped."""
-    return rows.withColumn("record_hash", F.sha2(F.concat_ws("||", *dimension.tracked), 256))
+    return rows.withColumn("record_hash", _digest(dimension))
 
 
 def is_current() -> Column:
@@ -110,15 +110,19 @@ def merge_actions(
         .filter(F.col("merge_action") != "unchanged")
         .drop("least_hash", "greatest_hash")
     )
+    # A digest hardly compresses and is half of a version's bytes, so it travels only if the row doesn't give it back.
+    digest, stored = _digest(dimension), F.col("record_hash")
+    versions = current(history).withColumn("record_hash", F.when(~stored.eqNullSafe(digest), F.array(stored)))
     if store:
-        opened = store(opened)
+        opened = with_record_hash(store(opened.drop("record_hash")), dimension)
         successors = opened.filter("_replaces").select(key, "merge_action")
-        compared = measured_join(current(history), successors, key, "left", table_bytes(successors))
+        compared = measured_join(versions, successors, key, "left", table_bytes(successors))
     else:
-        compared = lookup(current(history), opened.select(key, "merge_action"), key)
+        compared = lookup(versions, opened.select(key, "merge_action"), key)
     has_successor = F.col("merge_action").isNotNull()
     carried_over = compared.withColumns(
         {
+            "record_hash": F.when(stored.isNull(), digest).otherwise(stored[0]),
             END: F.when(has_successor, F.lit(run.date)).otherwise(F.col(END)),
             "current_flag": F.when(has_successor, "N").otherwise("Y"),
             "merge_action": F.when(has_successor, "closed").otherwise("kept"),
@@ -197,6 +201,10 @@ def _chained(openings: DataFrame, dimension: Dimension) -> DataFrame:
     return _in_stored_order(versions.drop("previous", "mid_day").withColumn("current_flag", flag))
 
 
+def _digest(dimension: Dimension) -> Column:
+    return F.sha2(F.concat_ws("||", *dimension.tracked), 256)
+
+
 def _current_hash_range() -> list[Column]:
     """Aggregates that tell whether all of a key's current versions have one given digest."""
     digest = F.when(is_current(), F.col("record_hash"))

@@ -64,7 +64,8 @@ def build_order_fact(
 ) -> None:
     """Replace the order fact, partitioned by year and month."""
     orders, payments = clean(raw_orders, ORDERS), clean(raw_payments, PAYMENTS)
-    fact = facts.fact_orders(orders, customers, products, payments, run, find_hot_keys(raw_payments, "order_id"))
+    hot_orders = find_hot_keys(raw_payments, "order_id")
+    fact = facts.fact_orders(orders, customers, products, payments, run, hot_orders, demand=raw_orders)
     store_order_fact(draft, fact)
 
 
